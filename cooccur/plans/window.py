@@ -358,3 +358,131 @@ SELECT p.probe_id, s.item_id, coalesce(sh.n_both, 0) AS n_both,
        p.n_p + s.n - coalesce(sh.n_both, 0) AS n_union,
        CAST(coalesce(sh.n_both, 0) AS DOUBLE) / (p.n_p + s.n - coalesce(sh.n_both, 0)) AS jaccard
 FROM probes p CROSS JOIN sizes s LEFT JOIN shared sh ON sh.probe_id = p.probe_id AND sh.item_id = s.item_id""")
+
+
+# --- shelves and recommendations ---------------------------------------------
+
+SHELF_SQL = """
+shelf AS (
+  SELECT DISTINCT * FROM (SELECT
+    CASE WHEN uid IS NOT NULL AND uid NOT IN ('', '0', '-1') THEN uid
+         WHEN appudid IS NOT NULL AND appudid NOT IN ('', '0', '-1') THEN appudid END AS user_id,
+    CASE WHEN gid IS NOT NULL AND gid NOT IN ('', '0', '-1') THEN 'i_' || gid END AS item_id
+  FROM shelf_entries) WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+)"""
+
+USER_SHELVES_SQL = "WITH " + SHELF_SQL + """
+SELECT user_id, list_sort(list(item_id)) AS items, count(*) AS n_items FROM shelf GROUP BY user_id"""
+
+
+def user_shelves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reader's distinct shelf books."""
+    from ..sources.shelves import user_shelves as shelves_of
+
+    return shelves_of(read_table(spark, tables_dir, "shelf_entries"))
+
+
+SHELF_RECOMMENDATIONS_SQL = _with(EDGES_SQL + "," + SHELF_SQL + """,
+p AS (SELECT item_a, item_b, CAST(n_both * 1000000000 // n_union AS BIGINT) AS w FROM jac WHERE item_a <> item_b),
+c AS (
+  SELECT sh.user_id, p.item_b AS item_id, CAST(sum(p.w) AS BIGINT) AS score
+  FROM shelf sh JOIN p ON p.item_a = sh.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM shelf o WHERE o.user_id = sh.user_id AND o.item_id = p.item_b)
+  GROUP BY 1, 2
+)
+SELECT user_id, item_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id ASC) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 10""")
+
+
+def shelf_recommendations(
+    spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, min_users: int = 10, n: int = 10
+) -> DataFrame:
+    """Up to ``n`` new books per reader from the shelf and the window's
+    item similarities."""
+    from ..operators import recommend as rec
+    from ..sources.shelves import shelf_edges
+
+    scored = sim.item_jaccard(window_interactions(spark, tables_dir, as_of, days), min_users, self_pairs=False)
+    shelves = shelf_edges(read_table(spark, tables_dir, "shelf_entries"))
+    return rec.recommend_from_pairs(shelves, rec.count_weights(scored), n)
+
+
+# --- dictionaries ---------------------------------------------------------------
+
+DISTINCT_IDS_SQL = _with("""
+x AS (SELECT 1)
+SELECT DISTINCT 'user' AS kind, user_id AS id FROM interactions
+UNION ALL SELECT DISTINCT 'item', item_id FROM interactions""")
+
+
+def distinct_ids(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Distinct readers and books of the window's interactions."""
+    from ..operators import dictionary as dic
+
+    return dic.distinct_ids(window_interactions(spark, tables_dir, as_of, days))
+
+
+def build_id_dictionary(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Dense reader and book numbers for the window: ``(kind, key, idx)``."""
+    from ..operators import dictionary as dic
+
+    return dic.build_id_dictionary(window_interactions(spark, tables_dir, as_of, days))
+
+
+def encode_interactions(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """``(ds, user_idx, item_idx)``: interactions through the dictionaries
+    of the same run."""
+    from ..operators import dictionary as dic
+
+    inter_ = window_interactions(spark, tables_dir, as_of, days)
+    return dic.encode_interactions(inter_, dic.build_id_dictionary(inter_))
+
+
+# --- ingest reports ---------------------------------------------------------------
+
+DAILY_INGEST_SUMMARY_SQL = (
+    "WITH window_lines AS (SELECT value, ds FROM read_log)," + PARSED_SQL + """,
+c AS (
+  SELECT ds, value, 'short' AS k, NULL AS user_id, NULL AS item_id FROM parsed WHERE len(f) < 23
+  UNION ALL SELECT ds, value,
+    CASE WHEN user_id IS NULL THEN 'no_user' WHEN item_id IS NULL THEN 'no_item' ELSE 'ok' END, user_id, item_id
+  FROM ided
+)
+SELECT ds, count(*) AS n_lines, count(DISTINCT value) AS n_distinct_lines,
+  count(*) FILTER (WHERE k = 'short') AS n_short,
+  count(*) FILTER (WHERE k = 'no_user') AS n_no_user,
+  count(*) FILTER (WHERE k = 'no_item') AS n_no_item,
+  count(*) FILTER (WHERE k = 'ok') AS n_interactions,
+  count(DISTINCT user_id) FILTER (WHERE k = 'ok') AS n_users,
+  count(DISTINCT item_id) FILTER (WHERE k = 'ok') AS n_items
+FROM c GROUP BY ds"""
+)
+
+
+def daily_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily partition of the whole log: lines, rejections by reason,
+    interactions and distinct readers and books."""
+    classified = inter.classify_lines(read_log(spark, tables_dir))
+    ok = F.col("reason").isNull()
+    return classified.groupBy("ds").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("value").alias("n_distinct_lines"),
+        F.count(F.when(F.col("reason") == "short_line", 1)).alias("n_short"),
+        F.count(F.when(F.col("reason") == "no_user", 1)).alias("n_no_user"),
+        F.count(F.when(F.col("reason") == "no_item", 1)).alias("n_no_item"),
+        F.count(F.when(ok, 1)).alias("n_interactions"),
+        F.count_distinct(F.when(ok, F.col("user_id"))).alias("n_users"),
+        F.count_distinct(F.when(ok, F.col("item_id"))).alias("n_items"),
+    )
+
+
+def reject_event_lines(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Window lines that yield no interaction, with the first failed rule,
+    written to a quarantine table partitioned by ``ds``."""
+    from .common import work_dir
+
+    rejected = inter.reject_event_lines(window_lines(spark, tables_dir, as_of, days))
+    out = work_dir(spark, "event-quarantine", out_dir)
+    rejected.write.mode("overwrite").partitionBy("ds").parquet(out)
+    return spark.read.parquet(out).select("ds", "value", "reason")
