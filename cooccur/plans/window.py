@@ -486,3 +486,26 @@ def reject_event_lines(spark: SparkSession, tables_dir: str, as_of=None, days: i
     out = work_dir(spark, "event-quarantine", out_dir)
     rejected.write.mode("overwrite").partitionBy("ds").parquet(out)
     return spark.read.parquet(out).select("ds", "value", "reason")
+
+
+# --- similarity of other interaction sources ---------------------------------------
+
+
+def jaccard_from_id_table(ids: DataFrame, as_of, days: int = 30, min_users: int = 10) -> DataFrame:
+    """Item similarity of any table of raw identities ``(ds, uid, gid)``
+    (``appudid`` optional) under the log's rules: sentinel and null IDs
+    dropped, books prefixed ``i_``, the window applied on ``ds``."""
+    cols = ids.columns
+    dev = F.col("appudid") if "appudid" in cols else F.lit(None).cast("string")
+    windowed = ids.where(rl.window_predicate(as_of, days)).select("ds", "uid", dev.alias("appudid"), "gid")
+    inter_ = inter.identify(windowed).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return sim.item_jaccard(inter_, min_users)
+
+
+def log_lines_item_jaccard(lines: DataFrame, as_of=None, days: int = 30, min_users: int = 10) -> DataFrame:
+    """Item similarity of raw log lines ``(value, ds)`` from any producer;
+    the run date defaults to the newest ``ds``."""
+    from ..sources.tables import latest_day
+
+    day = latest_day(lines) if as_of is None else as_of
+    return sim.item_jaccard(inter.valid_interactions(rl.scan_daily_window(lines, day, days)), min_users)

@@ -29,7 +29,10 @@ def _norm(v):
             return "NaN"
         return v
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        if set(v) == {"item_id", "jaccard"}:
+            # a DuckDB struct of a list entry, compared as its field values
+            return tuple(_norm(x) for x in v.values())
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
