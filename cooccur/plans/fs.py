@@ -68,3 +68,8 @@ def mark_done(spark: SparkSession, folder: str) -> None:
 
 def is_done(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_COMPLETE")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -36,7 +36,7 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
+    if not fs.is_directory(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder).select("value", "ds")
     return reader.parquet(path).select("value", "ds")
