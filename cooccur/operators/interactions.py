@@ -16,8 +16,7 @@ from ..functions.ids import item_key, reader_id
 from ..sources.read_log import (
     INTERACTION_FIELDS,
     MIN_FIELDS,
-    param_tokens,
-    param_value,
+    param_text,
     parse_event_log,
     select_event_fields,
     split_line,
@@ -47,23 +46,47 @@ def identify(fields: DataFrame) -> DataFrame:
     return normalize_item_id(resolve_user_id(fields))
 
 
-def valid_interactions(lines: DataFrame) -> DataFrame:
-    """``(ds, user_id, item_id)`` for every line with a reader and a book.
+def keep_rows(df: DataFrame, condition, columns) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Written as a generator (one row or none per input row) rather than a
+    ``where``: the optimizer pushes a plain filter below the projections
+    it refers to and evaluates the parsing expressions once more inside
+    the predicate, while a generator keeps the test on the computed
+    columns."""
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    return df.select(F.inline(F.when(condition, one)))
 
-    Only the three parameters the identities need are extracted, straight
-    from the parameter tokens, so no per-line map is built."""
+
+def _identities(lines: DataFrame) -> DataFrame:
+    # ds, the original columns, the field count and the three parameters,
+    # each parsed once per line.
     f = split_line("value")
-    parsed = lines.select("ds", f.alias("_f")).where(F.size("_f") >= MIN_FIELDS)
-    tok = parsed.select("ds", param_tokens(F.col("_f")[21]).alias("_t"))
-    # The three names exist only as parameters; a missing one reads as ''.
-    vals = tok.select(
-        "ds",
-        F.coalesce(param_value(F.col("_t"), "uid"), F.lit("")).alias("uid"),
-        F.coalesce(param_value(F.col("_t"), "appudid"), F.lit("")).alias("appudid"),
-        F.coalesce(param_value(F.col("_t"), "gid"), F.lit("")).alias("gid"),
+    parsed = lines.select(*lines.columns, f.alias("_f"))
+    raw = parsed.select(*lines.columns, F.size("_f").alias("_n"), F.get(F.col("_f"), 21).alias("_p"))
+    vals = raw.select(
+        *lines.columns, "_n",
+        param_text("_p", "uid").alias("_uid"),
+        param_text("_p", "appudid").alias("_dev"),
+        param_text("_p", "gid").alias("_gid"),
+    )
+    return vals.select(
+        *lines.columns,
+        (F.col("_n") >= MIN_FIELDS).alias("_ok"),
+        reader_id("_uid", "_dev").alias("user_id"),
+        item_key("_gid").alias("item_id"),
     )
-    out = vals.select("ds", reader_id("uid", "appudid").alias("user_id"), item_key("gid").alias("item_id"))
-    return out.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+
+
+def valid_interactions(lines: DataFrame) -> DataFrame:
+    """``(ds, user_id, item_id)`` for every line with a reader and a book.
+
+    Only the three parameters the identities need are extracted, each with
+    one regular expression over the parameter field, so no per-line map or
+    array of entries is built."""
+    ids = _identities(lines.select("value", "ds"))
+    ok = F.col("_ok") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    return keep_rows(ids, ok, ["ds", "user_id", "item_id"])
 
 
 def window_interactions(log: DataFrame, as_of: dt.date | str, days: int = 30) -> DataFrame:
@@ -99,7 +122,8 @@ def filter_region(fields: DataFrame, area_tiers: DataFrame, tier: int = 3) -> Da
     region table is tiny and fixed in size (one row per region code), so it
     is broadcast; codes match as exact text."""
     codes = area_tiers.where(F.col("tier") == tier).select("userarea").distinct()
-    kept = fields.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    both = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    kept = keep_rows(fields, both, fields.columns)
     return kept.join(F.broadcast(codes), "userarea", "left_semi")
 
 
@@ -115,31 +139,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Adds ``user_id``, ``item_id`` and ``reason``: ``short_line`` for fewer
     than 23 fields, else ``no_user``, else ``no_item``, else null (the line
     is an interaction)."""
-    f = split_line("value")
-    base = lines.withColumn("_f", f)
-    tok = base.withColumn("_t", param_tokens(F.get(F.col("_f"), 21)))
-    ok = F.size("_f") >= MIN_FIELDS
-    uid = F.coalesce(param_value(F.col("_t"), "uid"), F.lit(""))
-    appudid = F.coalesce(param_value(F.col("_t"), "appudid"), F.lit(""))
-    gid = F.coalesce(param_value(F.col("_t"), "gid"), F.lit(""))
-    ided = tok.select(
-        *[c for c in lines.columns],
-        ok.alias("_ok"),
-        F.when(ok, reader_id(uid, appudid)).alias("user_id"),
-        F.when(ok, item_key(gid)).alias("item_id"),
-    )
+    ids = _identities(lines)
     reason = (
         F.when(~F.col("_ok"), F.lit("short_line"))
         .when(F.col("user_id").isNull(), F.lit("no_user"))
         .when(F.col("item_id").isNull(), F.lit("no_item"))
     )
-    return ided.withColumn("reason", reason).drop("_ok")
+    user = F.when(F.col("_ok"), F.col("user_id"))
+    item = F.when(F.col("_ok"), F.col("item_id"))
+    return ids.select(*lines.columns, user.alias("user_id"), item.alias("item_id"), reason.alias("reason"))
 
 
 def reject_event_lines(lines: DataFrame) -> DataFrame:
     """``(ds, value, reason)`` for every line occurrence that yields no
     interaction, tagged with the first rule it fails."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select("ds", "value", "reason")
+    return keep_rows(classify_lines(lines), F.col("reason").isNotNull(), ["ds", "value", "reason"])
 
 
 def heaviest_readers(interactions: DataFrame, n: int = 100) -> DataFrame:

@@ -32,9 +32,15 @@ PARAMS_FIELD = 21
 SERVER_TIME_FIELD = 22
 MIN_FIELDS = 23
 
-FIELD_SEP = r"\x01"
-ENTRY_SEP = r"\x02"
-KEY_VALUE_SEP = r"\x03"
+# Separators as literal one-character patterns, which Spark splits on
+# without running the regex engine.
+FIELD_SEP = "\x01"
+ENTRY_SEP = "\x02"
+KEY_VALUE_SEP = "\x03"
+
+# Characters a parameter key can be trimmed of: everything up to U+0020
+# except the three separators, which cannot occur inside a key.
+_KEY_PAD = r"[\x00\x04-\x20]*"
 
 # The parameters the similarity jobs ask every event for, in order.
 INTERACTION_FIELDS = ("uid", "appudid", "gid", "appid", "userarea")
@@ -119,6 +125,30 @@ def expand_event_params(events: DataFrame) -> DataFrame:
     return events.withColumn("params", params_map("raw_params"))
 
 
+def _param_pattern(name: str) -> str:
+    # The last entry whose trimmed key is `name`: a greedy prefix makes the
+    # match start at the last such entry; group 1 is the second token.
+    key = "".join("\\" + ch if not ch.isalnum() else ch for ch in name)
+    return (
+        r"(?s)^.*(?:^|\x02)" + _KEY_PAD + key + _KEY_PAD
+        + r"(?:\x03([^\x02\x03]*)[^\x02]*)?(?:\x02|$)"
+    )
+
+
+def param_text(raw_params: Column | str, name: str) -> Column:
+    """Value of parameter ``name`` in the raw parameter text, '' when the
+    parameter is absent or has no value; the last entry wins.  One
+    generated-code regex per name, with no per-entry arrays or lambdas."""
+    raw = F.col(raw_params) if isinstance(raw_params, str) else raw_params
+    return F.regexp_extract(raw, _param_pattern(name), 1)
+
+
+def param_present(raw_params: Column | str, name: str) -> Column:
+    """True when some parameter entry has the (trimmed) key ``name``."""
+    raw = F.col(raw_params) if isinstance(raw_params, str) else raw_params
+    return raw.rlike(_param_pattern(name))
+
+
 def param_value(tokens: Column, name: str) -> Column:
     """Value of parameter ``name`` from :func:`param_tokens` output, or null
     when no entry has that (trimmed) key; the last entry wins.  Cheaper than
@@ -128,24 +158,24 @@ def param_value(tokens: Column, name: str) -> Column:
     return F.when(last.isNotNull(), _token_value(last))
 
 
-def field_value(events: DataFrame, tokens: Column, name: str) -> Column:
+def field_value(events: DataFrame, name: str) -> Column:
     """One requested field: the parameter of that name if present (even when
     empty), else the header field of that name, else ''.  ``server_time``
     always reads field 22."""
     name = name.strip("".join(chr(c) for c in range(0x21)))
     if name == "server_time":
         return F.col("server_time")
-    header = F.col(name) if name in HEADER_FIELDS and name in events.columns else F.lit(None)
-    return F.coalesce(param_value(tokens, name), header, F.lit(""))
+    if name in HEADER_FIELDS and name in events.columns:
+        return F.when(param_present("raw_params", name), param_text("raw_params", name)).otherwise(F.col(name))
+    return param_text("raw_params", name)
 
 
 def select_event_fields(events: DataFrame, names=INTERACTION_FIELDS, keep=("ds",)) -> DataFrame:
     """Project ``keep`` columns plus one string column per requested name,
     in request order; see :func:`field_value` for the lookup rule."""
-    with_tokens = events.withColumn("_tokens", param_tokens("raw_params"))
     cols = [F.col(k) for k in keep]
-    cols += [field_value(events, F.col("_tokens"), n).alias(n.strip()) for n in names]
-    return with_tokens.select(*cols)
+    cols += [field_value(events, n).alias(n.strip()) for n in names]
+    return events.select(*cols)
 
 
 def list_event_keys(events: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import similarity as sim
-from ..operators.interactions import classify_lines
+from ..operators.interactions import classify_lines, keep_rows, valid_interactions
 from ..plans import fs
 from ..plans.common import work_dir
 from ..sources.read_log import parse_event_log
@@ -70,8 +70,8 @@ def stream_valid_interactions(spark: SparkSession, tables_dir: str, run_dir: str
     exactly one of them.  Returns the interaction table."""
     root = work_dir(spark, "stream-interactions", run_dir)
     classified = classify_lines(log_stream(spark, table_path(tables_dir, LOG_TABLE)))
-    good = classified.where(F.col("reason").isNull()).select("ds", "user_id", "item_id")
-    bad = classified.where(F.col("reason").isNotNull()).select("ds", "value", "reason")
+    good = keep_rows(classified, F.col("reason").isNull(), ["ds", "user_id", "item_id"])
+    bad = keep_rows(classified, F.col("reason").isNotNull(), ["ds", "value", "reason"])
     q1 = _file_sink(good, root + "/interactions", root + "/_checkpoint_interactions", ["ds"])
     q2 = _file_sink(bad, root + "/quarantine", root + "/_checkpoint_quarantine", ["ds"])
     _run(q1)
@@ -79,11 +79,6 @@ def stream_valid_interactions(spark: SparkSession, tables_dir: str, run_dir: str
     return spark.read.parquet(root + "/interactions").select("ds", "user_id", "item_id")
 
 
-def _interactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = classify_lines(log_stream(spark, table_path(tables_dir, LOG_TABLE)))
-    return classified.where(F.col("reason").isNull()).select("ds", "user_id", "item_id")
-
-
 class VersionedState:
     """State tables written once per batch under ``<root>/<name>/batch=<n>``,
     each finished version marked complete."""
@@ -162,9 +157,8 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
         state.write(merged, "counts", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
-    classified = classify_lines(src).where(F.col("reason").isNull()).select("ds", "user_id", "item_id")
     q = (
-        classified.writeStream.foreachBatch(per_batch)
+        valid_interactions(src).writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", root + "/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -236,9 +230,8 @@ def stream_item_jaccard(spark: SparkSession, tables_dir: str, run_dir: str | Non
         state.write(sizes, "sizes", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE))
-    classified = classify_lines(src).where(F.col("reason").isNull()).select("ds", "user_id", "item_id")
     q = (
-        classified.writeStream.foreachBatch(per_batch)
+        valid_interactions(src).writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", root + "/_checkpoint")
         .trigger(availableNow=True)
         .start()
