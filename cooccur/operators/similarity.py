@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lineage import materialize
+
 # Books per reader above which the reader's books are split into buckets
 # before the self-join (see the module docstring).
 DEFAULT_CHUNK = 1000
@@ -76,8 +78,7 @@ def eligible_item_count(interactions: DataFrame, min_users: int = 10) -> DataFra
     return sizes.where(F.col("n_users") >= min_users).agg(F.count(F.lit(1)).alias("n_items"))
 
 
-def _bucketed(edges: DataFrame, user: str, item: str, chunk: int) -> DataFrame:
-    deg = edges.groupBy(user).agg(F.count(F.lit(1)).alias("_d"))
+def _bucketed(edges: DataFrame, deg: DataFrame, user: str, item: str, chunk: int) -> DataFrame:
     e = edges.join(deg, user)
     s = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(chunk))).cast("int")
     return e.withColumn("_s", s).withColumn("_b", F.pmod(F.xxhash64(item), F.col("_s")).cast("int"))
@@ -95,9 +96,19 @@ def co_occurrence_upper(
 
     ``edges`` must be distinct ``(user, item)`` pairs; ``carry`` names
     per-item columns (such as ``n_users``) copied to both sides with ``_a``
-    and ``_b`` suffixes.  Heavy users are split into bucket pairs (module
-    docstring)."""
-    b = _bucketed(edges, user, item, chunk)
+    and ``_b`` suffixes.  The largest user degree is fetched first (one
+    scalar); only when some user exceeds ``chunk`` items are users split into
+    bucket pairs (module docstring)."""
+    keys = ["item_a", "item_b", *[c + "_a" for c in carry], *[c + "_b" for c in carry]]
+    deg = edges.groupBy(user).agg(F.count(F.lit(1)).alias("_d"))
+    max_degree = deg.agg(F.max("_d")).first()[0] or 0
+    if max_degree <= chunk:
+        # No heavy user in this data: a plain self-join on the user.
+        left = edges.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), *[F.col(c).alias(c + "_a") for c in carry])
+        right = edges.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *[F.col(c).alias(c + "_b") for c in carry])
+        joined = left.join(right, "_u").where(F.col("item_a") < F.col("item_b"))
+        return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_both"))
+    b = _bucketed(edges, deg, user, item, chunk)
     rep = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
     left = b.select(
         F.col(user).alias("_u"), F.col("_b").alias("_i"), rep.alias("_j"),
@@ -108,7 +119,6 @@ def co_occurrence_upper(
         F.col(item).alias("item_b"), *[F.col(c).alias(c + "_b") for c in carry],
     )
     joined = left.join(right, ["_u", "_i", "_j"]).where(F.col("item_a") < F.col("item_b"))
-    keys = ["item_a", "item_b", *[c + "_a" for c in carry], *[c + "_b" for c in carry]]
     return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_both"))
 
 
@@ -156,7 +166,8 @@ def item_jaccard(
     """Jaccard similarity of every ordered pair of books with at least
     ``min_users`` readers that share a reader, self pairs included:
     ``(item_a, item_b, n_both, n_union, jaccard)``."""
-    return pair_scores_from_edges(distinct_edges(interactions), min_users, chunk=chunk, self_pairs=self_pairs)
+    edges = materialize(distinct_edges(interactions))
+    return pair_scores_from_edges(edges, min_users, chunk=chunk, self_pairs=self_pairs)
 
 
 def candidate_pairs(interactions: DataFrame, min_users: int = 10, chunk: int = DEFAULT_CHUNK) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import lineage
 from ..operators.interactions import valid_interactions
 from ..sources.read_log import scan_daily_window
 from ..sources.tables import latest_day, read_table, to_date
@@ -49,21 +49,8 @@ def work_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local temporary folder
-    only in local mode when none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-    if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write state")
-        current = tempfile.mkdtemp(prefix="cooccur-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return _strip_scheme_local(current)
+    """The session's checkpoint folder, as a path usable for outputs."""
+    return _strip_scheme_local(lineage.checkpoint_dir(spark))
 
 
 def _strip_scheme_local(path: str) -> str:
