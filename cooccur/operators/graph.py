@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lineage import materialize
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    # Reliable checkpoint: written to spark.checkpoint.dir, survives the
-    # loss of executors, and truncates the lineage of the loop.
-    return df.checkpoint(eager=True)
+    # A written table under spark.checkpoint.dir: survives the loss of
+    # executors and truncates the lineage of the loop.
+    return materialize(df)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -72,46 +74,56 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 5e-6,
     max_iter: int = 500,
+    check_every: int = 10,
 ) -> DataFrame:
-    """``(id, rank)``: weighted PageRank with uniform teleport and the mass
-    of vertices without out-edges spread uniformly.
+    """``(id, rank)``: weighted PageRank with uniform teleport, the mass of
+    vertices without out-edges spread uniformly.
 
     ``edges`` holds ``(src, dst, weight)`` with positive weights; each
-    vertex's out-weights are scaled to sum to 1.  Power iteration stops when
-    the largest relative change of a rank falls below ``tol``."""
-    v = _cut(vertices.select(F.col("id")).distinct())
+    vertex's out-weights are scaled to sum to 1.  Because both the teleport
+    and the dangling mass are spread uniformly, the ranks are proportional
+    to the fixed point of ``y = 1/N + damping * W^T y``, which needs no
+    global sum inside the iteration; ``y`` is normalised once at the end.
+    Power iteration runs ``check_every`` steps per job and stops when the
+    largest relative change of one step falls below ``tol``."""
+    v = materialize(vertices.select(F.col("id")).distinct())
     n = v.count()
     if n == 0:
         return v.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_tot"))
-    w = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_tot")).alias("w")))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
-    r = _cut(v.join(has_out, "id", "left").select("id", F.coalesce("_has_out", F.lit(False)).alias("_has_out"),
-                                                   F.lit(1.0 / n).alias("rank")))
-    base = (1.0 - damping) / n
-    dangling = r.where(~F.col("_has_out")).agg(F.sum("rank").alias("d")).first()["d"] or 0.0
-    for _ in range(max_iter):
-        contrib = w.join(r.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
+    w = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_tot")).alias("w")))
+    y = v.select("id", F.lit(1.0 / n).alias("y"))
+    zero = v.select("id", F.lit(0.0).alias("c"))
+
+    def step(cur: DataFrame) -> DataFrame:
+        # Every vertex gets a zero row so it keeps its teleport share even
+        # without in-edges; ``cur`` is referenced once, so unrolled steps
+        # form a chain rather than a tree.
+        sent = w.join(cur.select(F.col("id").alias("src"), "y"), "src").select(
+            F.col("dst").alias("id"), (F.col("y") * F.col("w")).alias("c")
         )
-        nxt = r.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "_has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("_prev"),
+        total = zero.unionByName(sent).groupBy("id").agg(F.sum("c").alias("c"))
+        return total.select("id", (F.lit(1.0 / n) + F.lit(damping) * F.col("c")).alias("y"))
+
+    done = 0
+    while done < max_iter:
+        for _ in range(max(0, min(check_every, max_iter - done) - 1)):
+            y = step(y)
+            done += 1
+        prev = materialize(y)
+        y = materialize(step(prev))
+        done += 1
+        change = (
+            y.join(prev.withColumnRenamed("y", "_p"), "id")
+            .agg(F.max(F.abs(F.col("y") - F.col("_p")) / F.col("y")).alias("c"))
+            .first()["c"]
         )
-        nxt = _cut(nxt)
-        # One pass gives both the convergence test and the next dangling mass.
-        stats = nxt.agg(
-            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("c"),
-            F.sum(F.when(~F.col("_has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
-        ).first()
-        r = nxt.drop("_prev")
-        dangling = stats["d"] or 0.0
-        if stats["c"] is not None and stats["c"] < tol:
+        if change is not None and change < tol:
             break
-    return r.select("id", "rank")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:

@@ -128,3 +128,35 @@ def test_label_propagation_separates_cliques(spark):
     got = {r.id: r.label for r in g.label_propagation(v, e).collect()}
     assert len({got[x] for x in a}) == 1 and len({got[x] for x in b}) == 1
     assert got["a1"] != got["b1"] and got["lone"] == "lone"
+
+
+def test_graph_reports_on_window(spark):
+    from cooccur.plans import graph_reports as gr
+
+    d = tables("sf0.01")
+    sims = [r for r in window.item_jaccard(spark, d).collect()]
+    nodes = sorted({r.item_a for r in sims})
+    links = [(r.item_a, r.item_b) for r in sims if r.item_a < r.item_b and r.jaccard >= 0.2]
+    want = _union_find(nodes, links)
+    got = {r.item_id: (r.component, r.component_size) for r in gr.item_graph_components(spark, d).collect()}
+    sizes = defaultdict(int)
+    for c in want.values():
+        sizes[c] += 1
+    assert got == {n: (c, sizes[c]) for n, c in want.items()}
+
+    ranks = {r.item_id: r.rank for r in gr.item_similarity_rank(spark, d).collect()}
+    idx = {x: i for i, x in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for r in sims:
+        if r.item_a != r.item_b:
+            m[idx[r.item_a], idx[r.item_b]] = r.jaccard
+    out = m.sum(axis=1)
+    p = np.full(n, 1.0 / n)
+    for _ in range(3000):
+        dangling = p[out == 0].sum()
+        contrib = (p[out > 0, None] * (m[out > 0] / out[out > 0, None])).sum(axis=0)
+        p = 0.15 / n + 0.85 * (contrib + dangling / n)
+    assert set(ranks) == set(nodes)
+    for x in nodes:
+        assert abs(ranks[x] - p[idx[x]]) <= 1e-4 * p[idx[x]]
