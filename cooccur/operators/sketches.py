@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .lineage import materialize
 from .similarity import co_occurrence_upper, distinct_edges, item_sizes
 
 # Sketch size per book; 256 keeps the standard error under 0.032.
@@ -54,9 +55,9 @@ def approx_item_jaccard(
 
     Pairs scoring 0.5 or more are missed only when the estimate errs by
     more than 0.2, over six standard errors at the default ``k``."""
-    edges = distinct_edges(interactions)
+    edges = materialize(distinct_edges(interactions))
     eligible = item_sizes(edges).where(F.col("n_users") >= min_users).select("item_id")
-    entries = bottom_k_sketches(edges.join(eligible, "item_id"), k)
+    entries = materialize(bottom_k_sketches(edges.join(eligible, "item_id"), k))
     sketches = entries.groupBy("item_id").agg(F.array_sort(F.collect_list("h")).alias("s"))
     cand = co_occurrence_upper(entries.select(F.col("h").alias("_h"), "item_id"), user="_h", item="item_id")
     sa = sketches.select(F.col("item_id").alias("item_a"), F.col("s").alias("sa"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import dictionary as dic
 from ..operators import neighbors as nb
 from ..operators import similarity as sim
+from ..operators.lineage import materialize
 from ..operators.interactions import valid_interactions
 from ..sources import exports as ex
 from ..sources.read_log import scan_daily_window
@@ -77,7 +78,7 @@ def read_log_to_user_sets(
 def similarity_from_exports(user_sets: DataFrame, item_dict: DataFrame, min_users: int = 10) -> DataFrame:
     """Stage 2 logic: reader sets by index plus the item dictionary to
     decoded ``(item_a, item_b, n_both, n_union, jaccard)``."""
-    edges = user_sets.select("item_idx", F.explode("users").alias("user_idx")).distinct()
+    edges = materialize(user_sets.select("item_idx", F.explode("users").alias("user_idx")).distinct())
     pairs = sim.pair_scores_from_edges(edges, min_users, user="user_idx", item="item_idx")
     pairs = pairs.select(F.col("item_a").alias("a_idx"), F.col("item_b").alias("b_idx"), "n_both", "n_union", "jaccard")
     return dic.decode_item_pairs(pairs, item_dict, extra=("n_both", "n_union", "jaccard"))

@@ -16,6 +16,7 @@ from ..operators import dictionary as dic
 from ..operators import neighbors as nb
 from ..operators import recommend as rec
 from ..operators import similarity as sim
+from ..operators.lineage import materialize
 from ..sources import exports as ex
 from ..sources.shelves import shelf_edges
 from ..sources.tables import read_table
@@ -152,8 +153,9 @@ def write_neighbor_lists(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def _export_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Written once: the pair job reads the edges in several branches.
     sets = read_item_users(spark, tables_dir)
-    return sets.select("item_idx", F.explode("users").alias("user_idx")).distinct()
+    return materialize(sets.select("item_idx", F.explode("users").alias("user_idx")).distinct())
 
 
 DECODE_ITEM_PAIRS_SQL = f"""
@@ -199,7 +201,7 @@ def user_sets_to_similarity(spark: SparkSession, tables_dir: str, min_users: int
 def score_pairs(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """Exported pairs re-scored against the current window's reader sets."""
     pairs = read_similarity(spark, tables_dir).select("item_a", "item_b", F.col("jaccard").alias("old_jaccard"))
-    edges = sim.distinct_edges(window_interactions(spark, tables_dir, as_of, days))
+    edges = materialize(sim.distinct_edges(window_interactions(spark, tables_dir, as_of, days)))
     scored = sim.score_pairs(pairs, edges)
     return scored.select("item_a", "item_b", "old_jaccard", "n_both", "n_union", "jaccard")
 

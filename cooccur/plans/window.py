@@ -340,7 +340,9 @@ def score_against_all(spark: SparkSession, tables_dir: str, as_of=None, days: in
     """The ``n_probes`` most-read books scored against every book read in
     the window, zeros included.  Only the bounded probe list is fetched to
     the driver."""
-    edges = sim.distinct_edges(window_interactions(spark, tables_dir, as_of, days))
+    from ..operators.lineage import materialize
+
+    edges = materialize(sim.distinct_edges(window_interactions(spark, tables_dir, as_of, days)))
     probes = [r["item_id"] for r in sim.top_items_by_readers(edges, n_probes).collect()]
     return sim.score_against_all(probes, edges)
 
@@ -435,7 +437,9 @@ def encode_interactions(spark: SparkSession, tables_dir: str, as_of=None, days:
     of the same run."""
     from ..operators import dictionary as dic
 
-    inter_ = window_interactions(spark, tables_dir, as_of, days)
+    from ..operators.lineage import materialize
+
+    inter_ = materialize(window_interactions(spark, tables_dir, as_of, days))
     return dic.encode_interactions(inter_, dic.build_id_dictionary(inter_))
 
 

@@ -58,12 +58,19 @@ def window_predicate(as_of: dt.date | str, days: int, col: str = "ds") -> Column
     return F.col(col).between(F.lit(start), F.lit(end))
 
 
-def scan_daily_window(log: DataFrame, as_of: dt.date | str, days: int = 30) -> DataFrame:
+def scan_daily_window(log: DataFrame, as_of: dt.date | str, days: int = 30, strict: bool = False) -> DataFrame:
     """Raw ``(value, ds)`` lines of the trailing ``days`` daily partitions
     ending on ``as_of``.  Nothing else is filtered; a missing day adds no
-    rows.  The predicate is on ``ds`` only, so Spark prunes partitions (or
-    Parquet row groups) instead of reading the whole log."""
-    return log.where(window_predicate(as_of, days)).select("value", "ds")
+    rows unless ``strict``, which raises when a day of the window has no
+    rows (one small query over the ``ds`` column).  The predicate is on
+    ``ds`` only, so Spark prunes partitions (or Parquet row groups) instead
+    of reading the whole log."""
+    window = log.where(window_predicate(as_of, days)).select("value", "ds")
+    if strict and days > 0:
+        present = window.select("ds").distinct().count()
+        if present < days:
+            raise ValueError(f"{days - present} of the {days} days ending {to_date(as_of)} have no log rows")
+    return window
 
 
 def split_line(value: Column | str = "value") -> Column:

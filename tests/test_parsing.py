@@ -124,3 +124,17 @@ def test_control_trim_matches_rule(spark):
 
     s = "\x00\t a b \x1f\x20"
     assert spark.range(1).select(control_trim(F.lit(s)).alias("t")).first().t == "a b"
+
+
+def test_strict_window_and_set_columns(spark):
+    import pytest
+
+    from cooccur.functions.sets import with_set_jaccard
+
+    df = lines_df(spark, [(log_line("uid=1;gid=2"), dt.date(2024, 1, d)) for d in (1, 3)])
+    with pytest.raises(ValueError):
+        rl.scan_daily_window(df, "2024-01-03", 3, strict=True)
+    assert rl.scan_daily_window(df, "2024-01-03", 1, strict=True).count() == 1
+    pairs = spark.createDataFrame([(["a", "b"], ["b", "c"]), ([], [])], "a array<string>, b array<string>")
+    got = [(r.n_both, r.n_union, r.jaccard) for r in with_set_jaccard(pairs, "a", "b").collect()]
+    assert got == [(1, 3, 1 / 3), (0, 0, 0.0)]
