@@ -513,3 +513,29 @@ def log_lines_item_jaccard(lines: DataFrame, as_of=None, days: int = 30, min_use
 
     day = latest_day(lines) if as_of is None else as_of
     return sim.item_jaccard(inter.valid_interactions(rl.scan_daily_window(lines, day, days)), min_users)
+
+
+def implicit_factor_recommendations(
+    spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, n: int = 10, rank: int = 16, max_iter: int = 10
+) -> DataFrame:
+    """Up to ``n`` books per reader from implicit-feedback factors learned
+    on the window's reads, excluding books the reader read in the window or
+    keeps on the shelf: ``(user_id, item_id, score, rank)``."""
+    from ..operators import factors
+    from ..sources.shelves import shelf_edges
+
+    inter_ = window_interactions(spark, tables_dir, as_of, days)
+    model, users, items, counts = factors.fit_implicit_factors(inter_, rank=rank, max_iter=max_iter)
+    shelves = shelf_edges(read_table(spark, tables_dir, "shelf_entries"))
+    shelf_seen = (
+        shelves.join(users.select(F.col("key").alias("user_id"), F.col("idx").cast("int").alias("user_idx")), "user_id")
+        .join(items.select(F.col("key").alias("item_id"), F.col("idx").cast("int").alias("item_idx")), "item_id")
+        .select("user_idx", "item_idx")
+    )
+    seen = counts.select("user_idx", "item_idx").unionByName(shelf_seen)
+    recs = factors.recommend_unseen(model, seen, n)
+    return (
+        recs.join(users.select(F.col("idx").cast("int").alias("user_idx"), F.col("key").alias("user_id")), "user_idx")
+        .join(items.select(F.col("idx").cast("int").alias("item_idx"), F.col("key").alias("item_id")), "item_idx")
+        .select("user_id", "item_id", "score", "rank")
+    )
