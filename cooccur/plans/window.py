@@ -469,9 +469,11 @@ def daily_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     interactions and distinct readers and books."""
     classified = inter.classify_lines(read_log(spark, tables_dir))
     ok = F.col("reason").isNull()
+    # Distinct lines are counted on their SHA-256 digests: 32 bytes per line
+    # cross the shuffle instead of the whole text (lines run to 9 KB).
     return classified.groupBy("ds").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("value").alias("n_distinct_lines"),
+        F.count_distinct(F.sha2("value", 256)).alias("n_distinct_lines"),
         F.count(F.when(F.col("reason") == "short_line", 1)).alias("n_short"),
         F.count(F.when(F.col("reason") == "no_user", 1)).alias("n_no_user"),
         F.count(F.when(F.col("reason") == "no_item", 1)).alias("n_no_item"),
