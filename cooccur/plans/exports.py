@@ -21,6 +21,7 @@ from ..sources import exports as ex
 from ..sources.shelves import shelf_edges
 from ..sources.tables import read_table
 from .common import window_interactions, work_dir
+from .window import INTERACTIONS_SQL
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -198,6 +199,30 @@ def user_sets_to_similarity(spark: SparkSession, tables_dir: str, min_users: int
     return written
 
 
+SCORE_PAIRS_SQL = INTERACTIONS_SQL + f""",
+edges AS (SELECT DISTINCT user_id, item_id FROM interactions),
+sizes AS (SELECT item_id, count(*) AS n FROM edges GROUP BY item_id),
+s AS ({READ_SIMILARITY_SQL}),
+pairs AS (SELECT DISTINCT item_a, item_b FROM s),
+shared AS (
+  SELECT p.item_a, p.item_b, count(*) AS n_both
+  FROM pairs p JOIN edges ea ON ea.item_id = p.item_a
+  JOIN edges eb ON eb.item_id = p.item_b AND eb.user_id = ea.user_id
+  GROUP BY p.item_a, p.item_b
+),
+scored AS (
+  SELECT s.item_a, s.item_b, s.jaccard AS old_jaccard, coalesce(sh.n_both, 0) AS n_both,
+         coalesce(sa.n, 0) + coalesce(sb.n, 0) - coalesce(sh.n_both, 0) AS n_union
+  FROM s LEFT JOIN shared sh ON sh.item_a = s.item_a AND sh.item_b = s.item_b
+  LEFT JOIN sizes sa ON sa.item_id = s.item_a LEFT JOIN sizes sb ON sb.item_id = s.item_b
+)
+SELECT item_a, item_b, old_jaccard, n_both, n_union,
+       CASE WHEN n_union > 0 THEN CAST(n_both AS DOUBLE) / n_union ELSE 0.0 END AS jaccard
+FROM scored"""
+
+FILTER_POSITIVE_SIMILARITY_SQL = "SELECT * FROM (" + SCORE_PAIRS_SQL + ") WHERE jaccard > 0"
+
+
 def score_pairs(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """Exported pairs re-scored against the current window's reader sets."""
     pairs = read_similarity(spark, tables_dir).select("item_a", "item_b", F.col("jaccard").alias("old_jaccard"))

@@ -97,6 +97,13 @@ def scan_daily_window(spark: SparkSession, tables_dir: str, as_of=None, days: in
     return window_lines(spark, tables_dir, as_of, days)
 
 
+PARSE_EVENT_LOG_SQL = (
+    "WITH " + WINDOW_LINES_SQL + ", p AS (SELECT ds, string_split(value, chr(1)) AS f FROM window_lines) SELECT ds, "
+    + ", ".join(f"f[{i + 1}] AS {name}" for i, name in enumerate(rl.HEADER_FIELDS))
+    + ", f[22] AS raw_params, f[23] AS server_time FROM p WHERE len(f) >= 23"
+)
+
+
 def parse_event_log(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """The window's lines as events with named header fields."""
     return rl.parse_event_log(window_lines(spark, tables_dir, as_of, days))
@@ -116,6 +123,19 @@ def select_event_fields(spark: SparkSession, tables_dir: str, as_of=None, days:
     return inter.event_fields(window_lines(spark, tables_dir, as_of, days))
 
 
+LIST_EVENT_KEYS_SQL = _with(
+    r"""
+k AS (SELECT unnest(list_distinct(list_transform(t, lambda x: regexp_replace(x[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')))) AS key
+      FROM tokens),
+n AS (SELECT count(*) AS c FROM tokens),
+h AS (SELECT unnest(["""
+    + ", ".join(f"'{x}'" for x in (*rl.HEADER_FIELDS, "server_time"))
+    + """]) AS key)
+SELECT key, count(*) AS n_lines FROM k WHERE key NOT IN (SELECT key FROM h) GROUP BY key
+UNION ALL SELECT h.key, n.c FROM h CROSS JOIN n WHERE n.c > 0"""
+)
+
+
 def list_event_keys(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """Field names carried by the window's events, with line counts."""
     return rl.list_event_keys(rl.parse_event_log(window_lines(spark, tables_dir, as_of, days)))
@@ -286,6 +306,25 @@ def top_k_neighbors(spark: SparkSession, tables_dir: str, as_of=None, days: int
     return nb.top_k_neighbors(scored, k)
 
 
+NEIGHBOR_LISTS_WITH_TITLES_SQL = _with(EDGES_SQL + r""",
+top AS (
+  SELECT item_a AS item_id, item_b AS neighbor_id, jaccard,
+         CAST(row_number() OVER (PARTITION BY item_a ORDER BY jaccard DESC, n_both DESC, item_b ASC) AS INTEGER) AS rank
+  FROM jac WHERE item_a <> item_b QUALIFY rank <= 20
+),
+cat AS (SELECT string_split(value, chr(9)) AS f FROM book_catalog),
+kv AS (
+  SELECT f[1] AS gid,
+         list_transform(range(1, CAST((len(f) - 1) // 2 AS BIGINT) + 1),
+           lambda i: {'k': regexp_replace(f[2 * i], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'v': f[2 * i + 1]}) AS kv
+  FROM cat
+),
+names AS (SELECT 'i_' || gid AS item_id, list_filter(kv, lambda e: e.k = 'name')[-1].v AS name FROM kv),
+titles AS (SELECT item_id, min(name) AS name FROM names WHERE name IS NOT NULL AND name <> '' GROUP BY item_id)
+SELECT t.item_id, ti.name AS item_name, t.neighbor_id, tn.name AS neighbor_name, t.jaccard, t.rank
+FROM top t LEFT JOIN titles ti ON ti.item_id = t.item_id LEFT JOIN titles tn ON tn.item_id = t.neighbor_id""")
+
+
 def neighbor_lists_with_titles(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, min_users: int = 10, k: int = 20) -> DataFrame:
     """Top neighbours with catalog titles of both books."""
     top = top_k_neighbors(spark, tables_dir, as_of, days, min_users, k)
