@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,23 @@ def test_backfill_runs_equal_single_runs(spark, scratch):
     for day in ("2026-04-12", "2026-04-14"):
         one = out.where(F.col("as_of") == F.lit(dt.date.fromisoformat(day))).drop("as_of")
         assert spark_rows(one) == spark_rows(window.item_jaccard(spark, d, as_of=day))
+
+
+def test_read_log_to_user_sets_exports(spark, scratch):
+    from cooccur.sources import exports as ex
+
+    d = tables("sf0.001")
+    rows = daily.read_log_to_user_sets(spark, d, out_dir=scratch).collect()
+    assert sorted(r.item_idx for r in rows) == list(range(len(rows)))
+    assert all(r.users == sorted(set(r.users)) and r.n_users == len(r.users) for r in rows)
+    folder = scratch + "/2026-04-14"
+    for name in ("user_dict", "item_dict", "item_users"):
+        parts = [f for f in os.listdir(f"{folder}/{name}") if f.startswith("part-")]
+        assert len(parts) == 1
+    items = {r.key: r.idx for r in ex.read_id_dictionary(spark.read.text(folder + "/item_dict")).collect()}
+    users = {r.idx: r.key for r in ex.read_id_dictionary(spark.read.text(folder + "/user_dict")).collect()}
+    assert sorted(users) == list(range(len(users)))
+    sets = {r.item_idx: r.users for r in ex.read_item_users(spark.read.text(folder + "/item_users")).collect()}
+    for r in rows:
+        assert items[r.item_id] == r.item_idx
+        assert sorted(users[u] for u in sets[r.item_idx]) == r.users
