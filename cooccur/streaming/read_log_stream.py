@@ -154,7 +154,14 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
             (F.coalesce("n_users", F.lit(0)) + F.coalesce("d_users", F.lit(0))).cast("bigint").alias("n_users"),
             (F.coalesce("n_reads", F.lit(0)) + F.coalesce("d_reads", F.lit(0))).cast("bigint").alias("n_reads"),
         )
-        state.write(merged, "counts", batch_id)
+        merged = state.write(merged, "counts", batch_id)
+        if "ds" in keys:
+            # Days older than the newest arrival day are complete: publish
+            # them.  The newest day stays open until a later day arrives or
+            # the stream is drained.
+            newest = merged.agg(F.max("ds")).first()[0]
+            if newest is not None:
+                state.write(merged.where(F.col("ds") < F.lit(newest)), "complete_days", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
     q = (
