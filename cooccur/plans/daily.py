@@ -32,7 +32,8 @@ def _run_folder(spark: SparkSession, name: str, out_dir: str | None, day: dt.dat
 def write_user_sets(
     spark: SparkSession, interactions: DataFrame, folder: str, single_file: bool = True
 ) -> DataFrame:
-    """Stage 1 outputs under ``folder``: ``user_dict`` and ``item_dict``
+    """Stage 1 outputs under ``folder`` (the run date's own folder, whose
+    earlier contents for that date are replaced): ``user_dict`` and ``item_dict``
     (``key→idx`` text) and ``item_users`` (``idx→u{]u`` text).  Returns
     ``(item_id, item_idx, n_users, users)`` with reader IDs.
 
@@ -47,14 +48,14 @@ def write_user_sets(
     items.write.mode("overwrite").parquet(folder + "/item_numbers")
     users = spark.read.parquet(folder + "/user_numbers")
     items = spark.read.parquet(folder + "/item_numbers")
-    ex.write_lines(ex.id_dictionary_lines(users), folder + "/user_dict", single_file)
-    ex.write_lines(ex.id_dictionary_lines(items), folder + "/item_dict", single_file)
+    ex.write_lines(ex.id_dictionary_lines(users), folder + "/user_dict", single_file, "overwrite")
+    ex.write_lines(ex.id_dictionary_lines(items), folder + "/item_dict", single_file, "overwrite")
     encoded = (
         edges.join(users.select(F.col("key").alias("user_id"), F.col("idx").alias("user_idx")), "user_id")
         .join(items.select(F.col("key").alias("item_id"), F.col("idx").alias("item_idx")), "item_id")
     )
     sets = encoded.groupBy("item_idx").agg(F.array_sort(F.collect_list("user_idx")).alias("users"))
-    ex.write_lines(ex.item_users_lines(sets), folder + "/item_users", single_file)
+    ex.write_lines(ex.item_users_lines(sets), folder + "/item_users", single_file, "overwrite")
     by_item = edges.groupBy("item_id").agg(
         F.array_sort(F.collect_list("user_id")).alias("users"), F.count(F.lit(1)).alias("n_users")
     )
@@ -91,14 +92,16 @@ def _stage1(spark, log, day, days, folder, single_file):
 def _stage2(spark, stage1, folder, min_users):
     sets = ex.read_item_users(spark.read.text(stage1 + "/item_users"))
     item_dict = ex.read_id_dictionary(spark.read.text(stage1 + "/item_dict"))
-    ex.write_lines(ex.similarity_lines(similarity_from_exports(sets, item_dict, min_users)), folder + "/similarity")
+    ex.write_lines(
+        ex.similarity_lines(similarity_from_exports(sets, item_dict, min_users)), folder + "/similarity", mode="overwrite"
+    )
 
 
 def _stage3(spark, stage2, folder):
     scores = ex.read_similarity(spark.read.text(stage2 + "/similarity"))
     lists = nb.neighbor_lists(scores)
     lists.write.mode("overwrite").parquet(folder + "/lists")
-    ex.write_lines(ex.neighbor_list_lines(spark.read.parquet(folder + "/lists")), folder + "/lists_text")
+    ex.write_lines(ex.neighbor_list_lines(spark.read.parquet(folder + "/lists")), folder + "/lists_text", mode="overwrite")
 
 
 def resumable_daily_chain(

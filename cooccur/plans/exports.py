@@ -85,7 +85,7 @@ def reject_export_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
         r = ex.reject_export_lines(_lines(spark, tables_dir, source), source)
         rejected = r if rejected is None else rejected.unionByName(r)
     out = work_dir(spark, "export-quarantine", out_dir)
-    rejected.write.mode("overwrite").partitionBy("source").parquet(out)
+    rejected.write.partitionBy("source").parquet(out)
     return spark.read.parquet(out).select("source", "value", "reason")
 
 
@@ -139,7 +139,7 @@ def scores_to_neighbor_lists(spark: SparkSession, tables_dir: str, out_dir: str
     in the list text layout."""
     lists = nb.neighbor_lists(read_similarity(spark, tables_dir))
     out = work_dir(spark, "neighbor-lists", out_dir)
-    lists.write.mode("overwrite").parquet(out + "/table")
+    lists.write.parquet(out + "/table")
     written = spark.read.parquet(out + "/table")
     ex.write_lines(ex.neighbor_list_lines(written), out + "/text")
     return written
@@ -193,7 +193,7 @@ def user_sets_to_similarity(spark: SparkSession, tables_dir: str, min_users: int
     pairs = pairs.select(F.col("item_a").alias("a_idx"), F.col("item_b").alias("b_idx"), "n_both", "n_union", "jaccard")
     decoded = dic.decode_item_pairs(pairs, read_id_dictionary(spark, tables_dir), extra=("n_both", "n_union", "jaccard"))
     out = work_dir(spark, "similarity-export", out_dir)
-    decoded.write.mode("overwrite").parquet(out + "/table")
+    decoded.write.parquet(out + "/table")
     written = spark.read.parquet(out + "/table")
     ex.write_lines(ex.similarity_lines(written), out + "/text")
     return written

@@ -117,11 +117,13 @@ def neighbor_list_lines(lists: DataFrame) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a ``value`` column as text under ``path``, replacing it.
-
-    ``single_file=True`` gathers the lines into one file, the layout older
-    consumers expect; it funnels the write through one task, so it is
-    meant for modest outputs only."""
+def write_lines(lines: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Write a ``value`` column as text under ``path``.
+
+    An existing ``path`` is an error unless ``mode`` says otherwise; jobs
+    pass ``overwrite`` only for folders they own, such as a stage folder of
+    a run they are redoing.  ``single_file=True`` gathers the lines into one
+    file, the layout older consumers expect; it funnels the write through
+    one task, so it is meant for modest outputs only."""
     out = lines.repartition(1) if single_file else lines
-    out.write.mode("overwrite").text(path)
+    out.write.mode(mode).text(path)

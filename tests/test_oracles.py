@@ -54,7 +54,7 @@ def test_job_matches_sql(spark, scale, module, name):
 def test_writing_job_matches_sql(spark, scratch, scale, module, name, sql):
     d = _dir(scale)
     fn = getattr(module, name)
-    df = fn(spark, d, out_dir=scratch) if "out_dir" in fn.__code__.co_varnames else fn(spark, d)
+    df = fn(spark, d, out_dir=scratch + "/out") if "out_dir" in fn.__code__.co_varnames else fn(spark, d)
     assert_same(df, duck(d), getattr(module, sql))
 
 
