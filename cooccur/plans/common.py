@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import lineage
 from ..operators.interactions import valid_interactions
 from ..sources.read_log import scan_daily_window
-from ..sources.tables import latest_day, read_table, to_date
+from ..sources.tables import latest_day, read_table, table_path, to_date
+from . import fs
 
 LOG_TABLE = "read_log"
 
@@ -20,14 +21,40 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LOG_TABLE)
 
 
-def run_date(log: DataFrame, as_of: dt.date | str | None) -> dt.date:
-    """``as_of`` if given, else the newest ``ds`` in the log."""
-    return latest_day(log) if as_of is None else to_date(as_of)
+def newest_partition_day(spark: SparkSession, path: str) -> dt.date | None:
+    """The newest ``ds=yyyy-MM-dd`` partition folder under ``path``, from a
+    listing of folder names only (one entry per day), or None when the
+    table is not laid out in ``ds`` folders."""
+    days = []
+    for name in fs.list_names(spark, path):
+        if name.startswith("ds="):
+            try:
+                days.append(dt.date.fromisoformat(name[3:]))
+            except ValueError:
+                continue
+    return max(days) if days else None
+
+
+def run_date(log: DataFrame, as_of: dt.date | str | None, path: str | None = None) -> dt.date:
+    """``as_of`` if given, else the newest day of the log: read from the
+    partition folder names when the log at ``path`` is partitioned by
+    ``ds``, otherwise from the ``ds`` column."""
+    if as_of is not None:
+        return to_date(as_of)
+    if path is not None and fs.is_directory(log.sparkSession, path):
+        newest = newest_partition_day(log.sparkSession, path)
+        if newest is not None:
+            return newest
+    return latest_day(log)
+
+
+def log_run_date(spark: SparkSession, tables_dir: str, log: DataFrame, as_of) -> dt.date:
+    return run_date(log, as_of, table_path(tables_dir, LOG_TABLE))
 
 
 def window_lines(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     log = read_log(spark, tables_dir)
-    return scan_daily_window(log, run_date(log, as_of), days)
+    return scan_daily_window(log, log_run_date(spark, tables_dir, log, as_of), days)
 
 
 def window_interactions(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:

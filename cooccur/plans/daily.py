@@ -22,7 +22,7 @@ from ..operators.interactions import valid_interactions
 from ..sources import exports as ex
 from ..sources.read_log import scan_daily_window
 from . import fs
-from .common import read_log, run_date, work_dir
+from .common import log_run_date, read_log, run_date, work_dir
 
 
 def _run_folder(spark: SparkSession, name: str, out_dir: str | None, day: dt.date) -> str:
@@ -71,7 +71,7 @@ def read_log_to_user_sets(
     writes the two dictionaries and the reader sets, each as one text file
     under the run date."""
     log = read_log(spark, tables_dir)
-    day = run_date(log, as_of)
+    day = log_run_date(spark, tables_dir, log, as_of)
     folder = _run_folder(spark, "user-sets", out_dir, day)
     return write_user_sets(spark, valid_interactions(scan_daily_window(log, day, days)), folder, single_file)
 
@@ -122,7 +122,7 @@ def resumable_daily_chain(
     launch runs the first unfinished stage; at most ``max_launches``
     launches are made in one call.  Returns the final lists."""
     log = read_log(spark, tables_dir)
-    day = run_date(log, as_of)
+    day = log_run_date(spark, tables_dir, log, as_of)
     root = _run_folder(spark, "daily-chain", out_dir, day)
     folders = [f"{root}/stage{i}" for i in (1, 2, 3)]
     steps = [
@@ -166,7 +166,7 @@ def backfill_daily_similarity(
     written partitioned by ``ds``; each run then reads only its window's
     partitions of that table."""
     log = read_log(spark, tables_dir)
-    end = run_date(log, last)
+    end = log_run_date(spark, tables_dir, log, last)
     start = end - dt.timedelta(days=n_runs - 1) if first is None else run_date(log, first)
     root = work_dir(spark, "backfill", out_dir)
     span = (end - start).days + days

@@ -18,7 +18,7 @@ from ..operators import similarity as sim
 from ..sources import read_log as rl
 from ..sources.catalog import item_titles, parse_item_catalog
 from ..sources.tables import read_table
-from .common import read_log, run_date, window_interactions, window_lines
+from .common import log_run_date, read_log, window_interactions, window_lines
 
 # DuckDB building blocks shared by the checks below.  WINDOW_LINES_SQL is the
 # window of the newest 30 days; INTERACTIONS_SQL applies the parsing and
@@ -175,7 +175,7 @@ UNION_DAILY_INTERACTIONS_SQL = _with("x AS (SELECT 1) SELECT user_id, item_id FR
 def union_daily_interactions(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """The window's interactions built one daily partition at a time."""
     log = read_log(spark, tables_dir)
-    return inter.daily_interactions(log, run_date(log, as_of), days)
+    return inter.daily_interactions(log, log_run_date(spark, tables_dir, log, as_of), days)
 
 
 FILTER_REGION_SQL = _with(
@@ -580,3 +580,26 @@ def implicit_factor_recommendations(
         .join(items.select(F.col("idx").cast("int").alias("item_idx"), F.col("key").alias("item_id")), "item_idx")
         .select("user_id", "item_id", "score", "rank")
     )
+
+
+# --- trends --------------------------------------------------------------------------
+
+ITEM_READER_TRENDS_SQL = (
+    "WITH window_lines AS (SELECT value, ds FROM read_log)," + PARSED_SQL + """
+SELECT CAST(date_trunc('week', ds) AS DATE) AS week_start, item_id,
+       count(DISTINCT user_id) AS n_users, count(*) AS n_reads
+FROM interactions GROUP BY 1, 2"""
+)
+
+
+def item_reader_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book and week (weeks start on Monday) over the whole log:
+    distinct readers and reads, to spot titles gaining readers before they
+    pass the similarity threshold."""
+    interactions = inter.valid_interactions(read_log(spark, tables_dir))
+    weekly = interactions.select(
+        F.date_trunc("week", F.col("ds")).cast("date").alias("week_start"), "item_id", "user_id"
+    )
+    return weekly.groupBy("week_start", "item_id").agg(
+        F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_reads")
+    )

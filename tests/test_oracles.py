@@ -17,7 +17,7 @@ JOBS = [
     (window, "neighbor_lists"), (window, "neighbor_lists_without_self"), (window, "top_k_neighbors"),
     (window, "region_scoped_neighbor_lists"), (window, "set_jaccard"), (window, "score_against_all"),
     (window, "user_shelves"), (window, "shelf_recommendations"), (window, "distinct_ids"),
-    (window, "daily_ingest_summary"), (window, "parse_event_log"), (window, "list_event_keys"),
+    (window, "daily_ingest_summary"), (window, "item_reader_trends"), (window, "parse_event_log"), (window, "list_event_keys"),
     (window, "neighbor_lists_with_titles"), (exports, "score_pairs"), (exports, "filter_positive_similarity"),
     (exports, "read_id_dictionary"), (exports, "read_item_users"), (exports, "read_similarity"),
     (exports, "fan_out_pairs"), (exports, "decode_item_pairs"), (exports, "user_recommendations"),

@@ -138,3 +138,14 @@ def test_strict_window_and_set_columns(spark):
     pairs = spark.createDataFrame([(["a", "b"], ["b", "c"]), ([], [])], "a array<string>, b array<string>")
     got = [(r.n_both, r.n_union, r.jaccard) for r in with_set_jaccard(pairs, "a", "b").collect()]
     assert got == [(1, 3, 1 / 3), (0, 0, 0.0)]
+
+
+def test_run_date_from_partition_folders(spark, scratch):
+    from cooccur.plans import window
+    from cooccur.plans.common import newest_partition_day
+
+    rows = [(log_line("uid=1;gid=2"), dt.date(2024, 1, d)) for d in (1, 2, 5)]
+    lines_df(spark, rows).write.partitionBy("ds").parquet(scratch + "/read_log.parquet")
+    assert newest_partition_day(spark, scratch + "/read_log.parquet") == dt.date(2024, 1, 5)
+    got = window.valid_interactions(spark, scratch, days=4).collect()
+    assert sorted(r.ds for r in got) == [dt.date(2024, 1, 2), dt.date(2024, 1, 5)]

@@ -160,3 +160,19 @@ def test_top_k(spark):
     scored = sim.item_jaccard(golden(spark), 2)
     got = [(r.item_id, r.neighbor_id, r.rank) for r in nb.top_k_neighbors(scored, 1).orderBy("item_id").collect()]
     assert got == [("i_A", "i_C", 1), ("i_B", "i_A", 1), ("i_C", "i_A", 1), ("i_F", "i_B", 1)]
+
+
+def test_skewed_reader_and_hot_book(spark):
+    # Made-up skew: one reader (a shared device) reads 1,300 books, above
+    # the default bucketing threshold, and one book is read by a third of
+    # all readers.
+    rows = [("shared-device", f"i_{k:05d}") for k in range(1300)]
+    rows += [(f"u{k}", "i_hot") for k in range(700)]
+    rows += [(f"u{k}", f"i_{k % 50:05d}") for k in range(1400)]
+    df = spark.createDataFrame(rows, "user_id string, item_id string")
+    bucketed = sim.item_jaccard(df, 2)
+    plain = sim.item_jaccard(df, 2, chunk=10**9)
+    assert bucketed.count() == plain.count()
+    assert bucketed.exceptAll(plain).count() == 0
+    hot = {r.item_b: r.n_both for r in bucketed.where(F.col("item_a") == "i_hot").collect()}
+    assert hot["i_hot"] == 700 and hot["i_00000"] == 14
