@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +85,3 @@ def _strip_scheme_local(path: str) -> str:
     if path.startswith("file://"):
         return path[len("file://"):]
     return path
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(path)

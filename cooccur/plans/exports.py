@@ -19,13 +19,13 @@ from ..operators import similarity as sim
 from ..operators.lineage import materialize
 from ..sources import exports as ex
 from ..sources.shelves import shelf_edges
-from ..sources.tables import read_table
+from ..sources.tables import read_lines, read_table, table_path
 from .common import window_interactions, work_dir
 from .window import INTERACTIONS_SQL
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name).select("value")
+    return read_lines(spark, table_path(tables_dir, name))
 
 
 def _read_back(spark: SparkSession, path: str) -> DataFrame:

@@ -156,15 +156,6 @@ def param_present(raw_params: Column | str, name: str) -> Column:
     return raw.rlike(_param_pattern(name))
 
 
-def param_value(tokens: Column, name: str) -> Column:
-    """Value of parameter ``name`` from :func:`param_tokens` output, or null
-    when no entry has that (trimmed) key; the last entry wins.  Cheaper than
-    building the whole map when only a few names are needed."""
-    hits = F.filter(tokens, lambda t: _token_key(t) == F.lit(name))
-    last = F.try_element_at(hits, F.lit(-1))
-    return F.when(last.isNotNull(), _token_value(last))
-
-
 def field_value(events: DataFrame, name: str) -> Column:
     """One requested field: the parameter of that name if present (even when
     empty), else the header field of that name, else ''.  ``server_time``
