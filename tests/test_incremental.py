@@ -97,3 +97,20 @@ def test_read_log_to_user_sets_exports(spark, scratch):
     for r in rows:
         assert items[r.item_id] == r.item_idx
         assert sorted(users[u] for u in sets[r.item_idx]) == r.users
+
+
+def test_dictionary_and_encoding_laws(spark):
+    d = tables("sf0.01")
+    dic_rows = window.build_id_dictionary(spark, d).collect()
+    for kind in ("user", "item"):
+        idx = sorted(r.idx for r in dic_rows if r.kind == kind)
+        assert idx == list(range(len(idx)))
+    ids = {(r.kind, r.id) for r in window.distinct_ids(spark, d).collect()}
+    assert {(r.kind, r.key) for r in dic_rows} == ids
+    enc = window.encode_interactions(spark, d)
+    users = {r.idx: r.key for r in dic_rows if r.kind == "user"}
+    items = {r.idx: r.key for r in dic_rows if r.kind == "item"}
+    from collections import Counter
+
+    decoded = Counter((r.ds, users[r.user_idx], items[r.item_idx]) for r in enc.collect())
+    assert decoded == Counter(tuple(r) for r in window.valid_interactions(spark, d).collect())
