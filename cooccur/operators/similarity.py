@@ -145,11 +145,13 @@ def pair_scores_from_edges(
         F.col("item_a"), F.col("item_b"), F.col("n_both"),
         n_union.alias("n_union"), jac.alias("jaccard"),
     )
-    down = up.select(
-        F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"),
-        "n_both", "n_union", "jaccard",
+    # Both directions from one pass over the aggregated triangle.
+    a, b, rest = F.col("item_a"), F.col("item_b"), [F.col("n_both"), F.col("n_union"), F.col("jaccard")]
+    both_ways = F.array(
+        F.struct(a.alias("item_a"), b.alias("item_b"), *rest),
+        F.struct(b.alias("item_a"), a.alias("item_b"), *rest),
     )
-    out = up.unionByName(down)
+    out = up.select(F.inline(both_ways))
     if self_pairs:
         diag = item_sizes(edges, item).where(F.col("n_users") >= min_users).select(
             F.col(item).alias("item_a"), F.col(item).alias("item_b"),
