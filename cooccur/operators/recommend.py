@@ -33,9 +33,12 @@ def recommend_from_pairs(shelves: DataFrame, weighted_pairs: DataFrame, n: int =
     map-side partial sum."""
     cand = shelves.select("user_id", F.col("item_id").alias("item_a")).join(weighted_pairs, "item_a")
     cand = cand.select("user_id", F.col("item_b").alias("item_id"), "weight")
-    fresh = cand.join(shelves.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    scores = fresh.groupBy("user_id", "item_id").agg(F.sum("weight").cast("bigint").alias("score"))
-    return rank_top_n(scores, n)
+    # Sum first (partial sums per map task shrink the rows), then drop owned
+    # books; both steps are keyed by (user_id, item_id), so the anti-join
+    # reuses the aggregation's partitioning.
+    scores = cand.groupBy("user_id", "item_id").agg(F.sum("weight").cast("bigint").alias("score"))
+    fresh = scores.join(shelves.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    return rank_top_n(fresh, n)
 
 
 def export_weights(similarities: DataFrame) -> DataFrame:

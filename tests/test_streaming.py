@@ -57,3 +57,22 @@ def test_stream_item_jaccard_equals_batch(spark, scratch):
     got = st.stream_item_jaccard(spark, split, run_dir=scratch + "/j")
     want = sim.item_jaccard(valid_interactions(read_log(spark, d)), 10)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_stream_resumes_with_new_files_exactly_once(spark, scratch):
+    d = tables("sf0.001")
+    split = _split_log(spark, d, scratch + "/all")
+    # A table folder that first holds two of the three files.
+    os.makedirs(scratch + "/live/read_log.parquet")
+    for k in (0, 1):
+        os.link(f"{split}/read_log.parquet/part{k}.parquet", f"{scratch}/live/read_log.parquet/part{k}.parquet")
+    first = st.stream_valid_interactions(spark, scratch + "/live", run_dir=scratch + "/run")
+    n_first = first.count()
+    os.link(f"{split}/read_log.parquet/part2.parquet", f"{scratch}/live/read_log.parquet/part2.parquet")
+    again = st.stream_valid_interactions(spark, scratch + "/live", run_dir=scratch + "/run")
+    want = valid_interactions(read_log(spark, d))
+    assert n_first < again.count()
+    assert spark_rows(again) == spark_rows(want)
+    counts = st.stream_item_readers(spark, scratch + "/live", run_dir=scratch + "/counts")
+    want_counts = want.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_reads"))
+    assert spark_rows(counts) == spark_rows(want_counts)
