@@ -20,10 +20,10 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LOG_TABLE)
 
 
-def newest_partition_day(spark: SparkSession, path: str) -> dt.date | None:
-    """The newest ``ds=yyyy-MM-dd`` partition folder under ``path``, from a
-    listing of folder names only (one entry per day), or None when the
-    table is not laid out in ``ds`` folders."""
+def partition_days(spark: SparkSession, path: str) -> list[dt.date] | None:
+    """The days of the ``ds=yyyy-MM-dd`` partition folders under ``path``,
+    oldest first, from a listing of folder names only (one entry per day),
+    or None when the table is not laid out in ``ds`` folders."""
     days = []
     for name in fs.list_names(spark, path):
         if name.startswith("ds="):
@@ -31,7 +31,14 @@ def newest_partition_day(spark: SparkSession, path: str) -> dt.date | None:
                 days.append(dt.date.fromisoformat(name[3:]))
             except ValueError:
                 continue
-    return max(days) if days else None
+    return sorted(days) if days else None
+
+
+def newest_partition_day(spark: SparkSession, path: str) -> dt.date | None:
+    """The newest ``ds`` partition folder under ``path``, or None when the
+    table is not laid out in ``ds`` folders."""
+    days = partition_days(spark, path)
+    return days[-1] if days else None
 
 
 def run_date(log: DataFrame, as_of: dt.date | str | None, path: str | None = None) -> dt.date:

@@ -31,6 +31,24 @@ def test_merge_order_does_not_matter(spark, scratch):
     assert spark_rows(fwd) == spark_rows(rev)
 
 
+def test_merge_grouping_of_days_does_not_matter(spark, scratch):
+    d = tables("sf0.001")
+    days = ["2026-04-14", "2026-04-02", "2026-03-20", "2026-03-01"]
+    one_by_one = incremental.merge_daily_edges(spark, d, days_to_merge=days, state_dir=scratch + "/a", days_per_version=1)
+    assert len([n for n in os.listdir(scratch + "/a") if n.startswith("v=")]) == 4
+    together = incremental.merge_daily_edges(spark, d, days_to_merge=days, state_dir=scratch + "/b")
+    assert len([n for n in os.listdir(scratch + "/b") if n.startswith("v=")]) == 1
+    assert spark_rows(one_by_one) == spark_rows(together)
+    # a later run with an old and a new day writes one version with the new day only
+    more = incremental.merge_daily_edges(spark, d, days_to_merge=["2026-03-01", "2026-04-10"], state_dir=scratch + "/b")
+    inter = valid_interactions(read_log(spark, d)).where(F.col("ds").isin(*[dt.date.fromisoformat(x) for x in days + ["2026-04-10"]]))
+    want = inter.groupBy("user_id", "item_id").agg(
+        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"),
+        F.count_distinct("ds").alias("n_days"), F.count("*").alias("n_reads"),
+    )
+    assert spark_rows(more) == spark_rows(want)
+
+
 def test_sliding_window_matches_rebuild(spark, scratch):
     d = tables("sf0.001")
     got = incremental.sliding_window_user_sets(spark, d, first="2026-04-10", state_dir=scratch)
