@@ -118,13 +118,14 @@ def daily_interactions(log: DataFrame, as_of: dt.date | str, days: int = 30) ->
 def filter_region(fields: DataFrame, area_tiers: DataFrame, tier: int = 3) -> DataFrame:
     """Interactions logged from regions of the given tier.
 
-    ``fields`` carries ``userarea`` plus ``user_id`` and ``item_id``.  The
-    region table is tiny and fixed in size (one row per region code), so it
-    is broadcast; codes match as exact text."""
+    ``fields`` carries ``userarea`` plus ``user_id`` and ``item_id``.  Codes
+    match as exact text.  The region table has one row per region code;
+    Spark broadcasts it when its measured size is under the broadcast
+    threshold (it always is for real region lists) and shuffles otherwise."""
     codes = area_tiers.where(F.col("tier") == tier).select("userarea").distinct()
     both = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     kept = keep_rows(fields, both, fields.columns)
-    return kept.join(F.broadcast(codes), "userarea", "left_semi")
+    return kept.join(codes, "userarea", "left_semi")
 
 
 def region_interactions(lines: DataFrame, area_tiers: DataFrame, tier: int = 3) -> DataFrame:

@@ -28,9 +28,9 @@ def recommend_from_pairs(shelves: DataFrame, weighted_pairs: DataFrame, n: int =
 
     ``shelves`` holds distinct ``(user_id, item_id)``; ``weighted_pairs``
     holds ``(item_a, item_b, weight)`` with one row per pair and no self
-    pairs.  Candidates are joined out from the shelf books, owned books
-    removed by an anti-join, and weights summed per (reader, book) with a
-    map-side partial sum."""
+    pairs.  Candidates are joined out from the shelf books, weights summed
+    per (reader, book) with a map-side partial sum, and owned books removed
+    by an anti-join."""
     cand = shelves.select("user_id", F.col("item_id").alias("item_a")).join(weighted_pairs, "item_a")
     cand = cand.select("user_id", F.col("item_b").alias("item_id"), "weight")
     # Sum first (partial sums per map task shrink the rows), then drop owned
