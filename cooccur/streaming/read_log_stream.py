@@ -126,8 +126,13 @@ def _new_edge_counts(state: VersionedState, batch: DataFrame, batch_id: int, key
         if n.startswith("batch=") and int(n.split("=")[1]) < batch_id and fs.is_done(state.spark, f"{seen_root}/{n}")
     ]
     if earlier:
-        seen = state.spark.read.parquet(*earlier).select(*keys, "user_id").withColumn("_seen", F.lit(True))
-        flagged = edges.join(seen, [*keys, "user_id"], "left").select(
+        # Probe the history with the batch's keys: a semi-join builds on the
+        # batch side, so the history is scanned but not shuffled when the
+        # batch is under the broadcast threshold; only the matches (at most
+        # the batch's size) meet the batch edges again.
+        batch_keys = edges.select(*keys, "user_id")
+        seen = state.spark.read.parquet(*earlier).select(*keys, "user_id").join(batch_keys, [*keys, "user_id"], "left_semi")
+        flagged = edges.join(seen.withColumn("_seen", F.lit(True)), [*keys, "user_id"], "left").select(
             *keys, "user_id", "reads", F.col("_seen").isNull().alias("is_new")
         )
     else:
@@ -214,7 +219,10 @@ def stream_item_jaccard(spark: SparkSession, tables_dir: str, run_dir: str | Non
             for n in fs.list_names(spark, seen_root)
             if n.startswith("batch=") and int(n.split("=")[1]) <= batch_id and fs.is_done(spark, f"{seen_root}/{n}")
         ]
-        all_edges = spark.read.parquet(*upto).select("user_id", "item_id")
+        # Earlier books of this batch's readers only: the semi-join on the
+        # batch's readers keeps the rest of the history out of the shuffle.
+        readers = new.select("user_id").distinct()
+        all_edges = spark.read.parquet(*upto).select("user_id", "item_id").join(readers, "user_id", "left_semi")
         old = all_edges.join(new, ["user_id", "item_id"], "left_anti")
         # new x new pairs through the bucketed self-join, new x old by a join
         nn = sim.co_occurrence_upper(new).select("item_a", "item_b", "n_both")
