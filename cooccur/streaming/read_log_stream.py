@@ -2,12 +2,18 @@
 
 Sources are the log's Parquet files; new files are picked up as they land.
 Stateless jobs write through Spark's file sink, whose commit log makes each
-source row land exactly once across stops and restarts.  Stateful counts
-run in ``foreachBatch`` against state tables versioned by batch ID: batch
-``n`` reads version ``n - 1`` and writes version ``n``, so a batch that is
-replayed after a failure rewrites the same version instead of counting
-twice.  State is kept per key in distributed tables (edges, pairs), never
-as one collection per book.
+source row land exactly once across stops and restarts.  Whether a
+reader-book edge was seen before is Spark's own streaming state
+(``dropDuplicates``, kept in the state store with the query checkpoint).
+Published counts are merged in ``foreachBatch`` into tables versioned by
+batch ID: batch ``n`` reads version ``n - 1`` and writes version ``n``, so
+a batch that is replayed after a failure rewrites the same version instead
+of counting twice.  State is kept per key in distributed tables (edges,
+pairs), never as one collection per book.
+
+At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the
+RocksDB provider before a query first starts, so the seen edges live on
+executor disk rather than in executor memory.
 
 Every job takes ``run_dir`` (default: a fresh folder under the session's
 checkpoint folder) to hold its checkpoint, outputs and state; calling a job
@@ -114,32 +120,27 @@ class VersionedState:
         return self.read(name, 1 << 62, schema)
 
 
-def _new_edge_counts(state: VersionedState, batch: DataFrame, batch_id: int, keys: list[str]) -> DataFrame:
-    """Per-batch ``(*keys, user_id, reads, is_new)``: the batch's edges with
-    their read counts, flagged when never seen in an earlier batch.  Seen
-    edges are kept as one appended partition per batch."""
-    edges = batch.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("reads"))
-    seen_root = f"{state.root}/seen"
-    earlier = [
-        f"{seen_root}/{n}"
-        for n in fs.list_names(state.spark, seen_root)
-        if n.startswith("batch=") and int(n.split("=")[1]) < batch_id and fs.is_done(state.spark, f"{seen_root}/{n}")
-    ]
-    if earlier:
-        # Probe the history with the batch's keys: a semi-join builds on the
-        # batch side, so the history is scanned but not shuffled when the
-        # batch is under the broadcast threshold; only the matches (at most
-        # the batch's size) meet the batch edges again.
-        batch_keys = edges.select(*keys, "user_id")
-        seen = state.spark.read.parquet(*earlier).select(*keys, "user_id").join(batch_keys, [*keys, "user_id"], "left_semi")
-        flagged = edges.join(seen.withColumn("_seen", F.lit(True)), [*keys, "user_id"], "left").select(
-            *keys, "user_id", "reads", F.col("_seen").isNull().alias("is_new")
-        )
-    else:
-        flagged = edges.withColumn("is_new", F.lit(True))
-    flagged = state.write(flagged, "batch_edges", batch_id)
-    state.write(flagged.where("is_new").select(*keys, "user_id"), "seen", batch_id)
-    return flagged
+def tagged_edges(interactions: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, user_id, read, first)`` from a stream of interactions: one
+    row per interaction with ``read = 1``, plus one row with ``first = 1``
+    the first time each ``(*keys, user_id)`` edge is seen.
+
+    First sightings come from ``dropDuplicates``, whose seen edges live in
+    Spark's streaming state store, partitioned by key and saved with the
+    query's checkpoint; no batch rereads earlier batches."""
+    edges = interactions.select(*keys, "user_id")
+    reads = edges.select(*keys, "user_id", F.lit(1).alias("read"), F.lit(0).alias("first"))
+    firsts = edges.dropDuplicates([*keys, "user_id"]).select(*keys, "user_id", F.lit(0).alias("read"), F.lit(1).alias("first"))
+    return reads.unionByName(firsts)
+
+
+def _start_batches(tagged: DataFrame, per_batch, checkpoint: str):
+    return (
+        tagged.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigger=None):
@@ -149,9 +150,8 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
     schema = f"{key_schema}, n_users bigint, n_reads bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = _new_edge_counts(state, batch, batch_id, keys)
-        delta = flagged.groupBy(*keys).agg(
-            F.sum(F.col("is_new").cast("bigint")).alias("d_users"), F.sum("reads").cast("bigint").alias("d_reads")
+        delta = batch.groupBy(*keys).agg(
+            F.sum("first").cast("bigint").alias("d_users"), F.sum("read").cast("bigint").alias("d_reads")
         )
         prev = state.read("counts", batch_id, schema)
         merged = prev.join(delta, keys, "full_outer").select(
@@ -169,40 +169,48 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
                 state.write(merged.where(F.col("ds") < F.lit(newest)), "complete_days", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
-    q = (
-        valid_interactions(src).writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", root + "/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _run(_start_batches(tagged_edges(valid_interactions(src), keys), per_batch, root + "/_checkpoint"))
     return state, schema
 
 
-def stream_item_readers(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_item_readers(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per book, distinct readers and reads over everything streamed so far;
     counts are republished after every batch."""
-    state, schema = _counting_stream(spark, tables_dir, run_dir, "stream-item-readers", ["item_id"])
+    state, schema = _counting_stream(spark, tables_dir, run_dir, "stream-item-readers", ["item_id"], max_files_per_trigger)
     return state.final("counts", schema).select("item_id", "n_users", "n_reads")
 
 
-def stream_daily_item_readers(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_daily_item_readers(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per arrival day and book, distinct readers and reads.  Lines count on
     their arrival day ``ds``, so none is dropped for lateness; a day's row
     is final once a later day has arrived or the stream is drained."""
-    state, schema = _counting_stream(spark, tables_dir, run_dir, "stream-daily-item-readers", ["ds", "item_id"])
+    state, schema = _counting_stream(
+        spark, tables_dir, run_dir, "stream-daily-item-readers", ["ds", "item_id"], max_files_per_trigger
+    )
     return state.final("counts", schema).select("ds", "item_id", "n_users", "n_reads")
 
 
 PAIR_SCHEMA = "item_a string, item_b string, n_both bigint"
 
 
-def stream_item_jaccard(spark: SparkSession, tables_dir: str, run_dir: str | None = None, min_users: int = 10) -> DataFrame:
+def stream_item_jaccard(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    min_users: int = 10,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Item similarity over everything streamed so far, kept current batch
     by batch.
 
-    State: seen edges, per-book reader counts and shared-reader counts of
-    book pairs (``item_a < item_b``).  A batch's new edges add, per reader,
+    State: seen edges (first sightings from the streaming state store, also
+    appended to a table per batch so a reader's earlier books can be
+    found), per-book reader counts and shared-reader counts of book pairs
+    (``item_a < item_b``).  A batch's new edges add, per reader,
     the pairs between its new books and all its books; then the pair and
     book counts are merged.  The similarity is read off the state for books
     with at least ``min_users`` readers."""
@@ -211,8 +219,9 @@ def stream_item_jaccard(spark: SparkSession, tables_dir: str, run_dir: str | Non
     size_schema = "item_id string, n_users bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = _new_edge_counts(state, batch, batch_id, ["item_id"])
-        new = flagged.where("is_new").select("user_id", "item_id")
+        # This batch's first sightings, appended to the seen edges (one
+        # partition per batch) so later batches can find a reader's books.
+        new = state.write(batch.where(F.col("first") == 1).select("user_id", "item_id"), "seen", batch_id)
         seen_root = f"{root}/seen"
         upto = [
             f"{seen_root}/{n}"
@@ -244,14 +253,8 @@ def stream_item_jaccard(spark: SparkSession, tables_dir: str, run_dir: str | Non
         )
         state.write(sizes, "sizes", batch_id)
 
-    src = log_stream(spark, table_path(tables_dir, LOG_TABLE))
-    q = (
-        valid_interactions(src).writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", root + "/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
+    _run(_start_batches(tagged_edges(valid_interactions(src), ["item_id"]), per_batch, root + "/_checkpoint"))
     sizes = state.final("sizes", size_schema).where(F.col("n_users") >= min_users)
     pairs = state.final("pairs", PAIR_SCHEMA)
     sa = sizes.select(F.col("item_id").alias("item_a"), F.col("n_users").alias("n_a"))

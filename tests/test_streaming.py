@@ -42,11 +42,14 @@ def test_stream_counts_with_batches_and_restart(spark, scratch):
     inter = valid_interactions(read_log(spark, d))
     want = inter.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_reads"))
     # one file per batch; a second run on the same folder resumes and adds nothing
-    got = st.stream_item_readers(spark, split, run_dir=scratch + "/r")
+    got = st.stream_item_readers(spark, split, run_dir=scratch + "/r", max_files_per_trigger=1)
+    assert len(os.listdir(scratch + "/r/counts")) == 3
     assert spark_rows(got) == spark_rows(want)
     again = st.stream_item_readers(spark, split, run_dir=scratch + "/r")
     assert spark_rows(again) == spark_rows(want)
-    daily = st.stream_daily_item_readers(spark, split, run_dir=scratch + "/dd")
+    one_batch = st.stream_item_readers(spark, split, run_dir=scratch + "/r1")
+    assert spark_rows(one_batch) == spark_rows(want)
+    daily = st.stream_daily_item_readers(spark, split, run_dir=scratch + "/dd", max_files_per_trigger=1)
     want_daily = inter.groupBy("ds", "item_id").agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_reads"))
     assert spark_rows(daily) == spark_rows(want_daily)
 
@@ -54,7 +57,7 @@ def test_stream_counts_with_batches_and_restart(spark, scratch):
 def test_stream_item_jaccard_equals_batch(spark, scratch):
     d = tables("sf0.001")
     split = _split_log(spark, d, scratch + "/tables")
-    got = st.stream_item_jaccard(spark, split, run_dir=scratch + "/j")
+    got = st.stream_item_jaccard(spark, split, run_dir=scratch + "/j", max_files_per_trigger=1)
     want = sim.item_jaccard(valid_interactions(read_log(spark, d)), 10)
     assert spark_rows(got) == spark_rows(want)
 
@@ -74,5 +77,13 @@ def test_stream_resumes_with_new_files_exactly_once(spark, scratch):
     assert n_first < again.count()
     assert spark_rows(again) == spark_rows(want)
     counts = st.stream_item_readers(spark, scratch + "/live", run_dir=scratch + "/counts")
+    # a third file lands after the counts have run once on the first two
+    os.makedirs(scratch + "/late/read_log.parquet")
+    for k in (0, 1):
+        os.link(f"{split}/read_log.parquet/part{k}.parquet", f"{scratch}/late/read_log.parquet/part{k}.parquet")
+    st.stream_item_readers(spark, scratch + "/late", run_dir=scratch + "/late_counts")
+    os.link(f"{split}/read_log.parquet/part2.parquet", f"{scratch}/late/read_log.parquet/part2.parquet")
+    late_counts = st.stream_item_readers(spark, scratch + "/late", run_dir=scratch + "/late_counts")
     want_counts = want.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_reads"))
     assert spark_rows(counts) == spark_rows(want_counts)
+    assert spark_rows(late_counts) == spark_rows(want_counts)
