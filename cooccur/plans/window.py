@@ -69,6 +69,9 @@ interactions AS (
 
 INTERACTIONS_SQL = "WITH " + WINDOW_LINES_SQL + "," + PARSED_SQL
 
+# The same parsing over every day of the log, for jobs that have no window.
+ALL_DAYS_INTERACTIONS_SQL = "WITH window_lines AS (SELECT value, ds FROM read_log)," + PARSED_SQL
+
 
 def _with(extra: str) -> str:
     return INTERACTIONS_SQL + "," + extra

@@ -29,6 +29,7 @@ from ..operators import similarity as sim
 from ..operators.interactions import classify_lines, keep_rows, valid_interactions
 from ..plans import fs
 from ..plans.common import work_dir
+from ..plans.window import ALL_DAYS_INTERACTIONS_SQL, EDGES_SQL
 from ..sources.read_log import parse_event_log
 from ..sources.tables import table_path
 
@@ -173,6 +174,18 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
     return state, schema
 
 
+STREAM_ITEM_READERS_SQL = ALL_DAYS_INTERACTIONS_SQL + """
+SELECT item_id, count(DISTINCT user_id) AS n_users, count(*) AS n_reads
+FROM interactions GROUP BY item_id"""
+
+STREAM_DAILY_ITEM_READERS_SQL = ALL_DAYS_INTERACTIONS_SQL + """
+SELECT ds, item_id, count(DISTINCT user_id) AS n_users, count(*) AS n_reads
+FROM interactions GROUP BY ds, item_id"""
+
+STREAM_ITEM_JACCARD_SQL = ALL_DAYS_INTERACTIONS_SQL + "," + EDGES_SQL + """
+SELECT item_a, item_b, n_both, n_union, jaccard FROM jac"""
+
+
 def stream_item_readers(
     spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from cooccur.plans import catalog, exports, window
+from cooccur.plans import catalog, exports, incremental, window
+from cooccur.streaming import read_log_stream
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -22,6 +23,8 @@ JOBS = [
     (exports, "read_id_dictionary"), (exports, "read_item_users"), (exports, "read_similarity"),
     (exports, "fan_out_pairs"), (exports, "decode_item_pairs"), (exports, "user_recommendations"),
     (catalog, "select_item_attributes"), (catalog, "list_item_keys"),
+    (incremental, "merge_daily_edges"), (read_log_stream, "stream_item_readers"),
+    (read_log_stream, "stream_daily_item_readers"), (read_log_stream, "stream_item_jaccard"),
 ]
 
 WRITERS = [
