@@ -49,6 +49,18 @@ def test_merge_grouping_of_days_does_not_matter(spark, scratch):
     assert spark_rows(more) == spark_rows(want)
 
 
+def test_merge_reads_days_from_partition_folders(spark, scratch):
+    d = tables("sf0.001")
+    log = read_log(spark, d)
+    log.write.partitionBy("ds").parquet(scratch + "/tables/read_log.parquet")
+    state = incremental.merge_daily_edges(spark, scratch + "/tables", state_dir=scratch + "/state")
+    want = valid_interactions(log).groupBy("user_id", "item_id").agg(
+        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"),
+        F.count_distinct("ds").alias("n_days"), F.count("*").alias("n_reads"),
+    )
+    assert spark_rows(state) == spark_rows(want)
+
+
 def test_sliding_window_matches_rebuild(spark, scratch):
     d = tables("sf0.001")
     got = incremental.sliding_window_user_sets(spark, d, first="2026-04-10", state_dir=scratch)
