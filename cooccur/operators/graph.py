@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lineage import materialize
+from .lineage import checkpoint_dir, materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -70,6 +70,32 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
 
 
+def _partitioned_by_source(w: DataFrame) -> DataFrame:
+    """``w`` hash-partitioned and sorted by ``src`` into the session's
+    shuffle partition count, cut from its lineage by a reliable checkpoint.
+
+    A checkpoint keeps the partitioning and ordering in the plan, so every
+    iteration's join of ``w`` with the ranks (whose aggregation leaves them
+    partitioned by vertex the same way) moves only the vertex-sized ranks;
+    the edge table is shuffled once, not once per iteration.  The rows are
+    cached while the checkpoint is written so they are computed once."""
+    spark = w.sparkSession
+    checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cached = w.repartition(n, "src").sortWithinPartitions("src").persist()
+    # An adaptive plan reports no partitioning until it has run, so the
+    # checkpoint is planned without adaptive execution (one fixed shuffle)
+    # to record the hash partitioning and order it is written with.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = cached.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    cached.unpersist()
+    return out
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
@@ -77,6 +103,7 @@ def pagerank(
     tol: float = 5e-6,
     max_iter: int = 500,
     check_every: int = 10,
+    copartition_above: int = 2_000_000,
 ) -> DataFrame:
     """``(id, rank)``: weighted PageRank with uniform teleport, the mass of
     vertices without out-edges spread uniformly.
@@ -87,13 +114,20 @@ def pagerank(
     to the fixed point of ``y = 1/N + damping * W^T y``, which needs no
     global sum inside the iteration; ``y`` is normalised once at the end.
     Power iteration runs ``check_every`` steps per job and stops when the
-    largest relative change of one step falls below ``tol``."""
+    largest relative change of one step falls below ``tol``.
+
+    The scaled edge table is written once and its rows counted.  Above
+    ``copartition_above`` rows it is partitioned by source once, so a step
+    shuffles only rank-sized rows; at or below it the written copy is used
+    as is, and adaptive execution may broadcast it by its measured size."""
     v = materialize(vertices.select(F.col("id")).distinct())
     n = v.count()
     if n == 0:
         return v.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_tot"))
     w = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_tot")).alias("w")))
+    if w.count() > copartition_above:
+        w = _partitioned_by_source(w)
     y = v.select("id", F.lit(1.0 / n).alias("y"))
     zero = v.select("id", F.lit(0.0).alias("c"))
 

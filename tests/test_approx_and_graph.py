@@ -117,6 +117,10 @@ def test_pagerank_matches_power_iteration(spark):
     for x in nodes:
         assert abs(got[x] - r[idx[x]]) <= 1e-4 * r[idx[x]]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+    # the edge table partitioned by source (the path taken for large graphs)
+    copart = {r_.id: r_.rank for r_ in g.pagerank(v, e, copartition_above=0).collect()}
+    for x in nodes:
+        assert abs(copart[x] - r[idx[x]]) <= 1e-4 * r[idx[x]]
 
 
 def test_label_propagation_separates_cliques(spark):
