@@ -160,18 +160,24 @@ def pagerank(
     return y.select("id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(
+    vertices: DataFrame, edges: DataFrame, rounds: int = 10, copartition_above: int = 2_000_000
+) -> DataFrame:
     """``(id, label)``: weighted label propagation communities.
 
     Every vertex starts with its own ID as label; in each synchronous round
     it takes the label carrying the largest total edge weight among its
     neighbours, ties to the smallest label, and keeps its label when it has
-    no neighbours.  Stops early when no label changes."""
+    no neighbours.  Stops early when no label changes.  As in ``pagerank``,
+    an edge table above ``copartition_above`` rows is partitioned by source
+    once, so a round moves only label-sized rows into its join."""
     v = _cut(vertices.select(F.col("id")).distinct().withColumn("label", F.col("id")))
     both = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
     both = _cut(both.groupBy("src", "dst").agg(F.max("weight").alias("weight")))
+    if both.count() > copartition_above:
+        both = _partitioned_by_source(both)
     for _ in range(rounds):
         votes = both.join(v.select(F.col("id").alias("src"), F.col("label").alias("l")), "src").groupBy("dst", "l").agg(
             F.sum("weight").alias("score")

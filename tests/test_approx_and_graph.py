@@ -132,6 +132,9 @@ def test_label_propagation_separates_cliques(spark):
     got = {r.id: r.label for r in g.label_propagation(v, e).collect()}
     assert len({got[x] for x in a}) == 1 and len({got[x] for x in b}) == 1
     assert got["a1"] != got["b1"] and got["lone"] == "lone"
+    # the edge table partitioned by source (the path taken for large graphs)
+    copart = {r.id: r.label for r in g.label_propagation(v, e, copartition_above=0).collect()}
+    assert copart == got
 
 
 def test_graph_reports_on_window(spark):
