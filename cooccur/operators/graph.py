@@ -8,7 +8,7 @@ iteration (convergence tests) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lineage import checkpoint_dir, materialize
@@ -182,9 +182,10 @@ def label_propagation(
         votes = both.join(v.select(F.col("id").alias("src"), F.col("label").alias("l")), "src").groupBy("dst", "l").agg(
             F.sum("weight").alias("score")
         )
-        best = votes.groupBy("dst").agg(F.max("score").alias("_top"))
-        winners = votes.join(best.select("dst", "_top"), "dst").where(F.col("score") == F.col("_top")).groupBy("dst").agg(
-            F.min("l").alias("new")
+        # The winning label per vertex: highest score, then smallest label.
+        pick = Window.partitionBy("dst").orderBy(F.col("score").desc(), F.col("l").asc())
+        winners = votes.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).select(
+            "dst", F.col("l").alias("new")
         )
         nxt = v.join(winners.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", F.coalesce("new", "label").alias("label"), F.col("label").alias("_old")
