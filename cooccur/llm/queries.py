@@ -7,12 +7,14 @@ run can be compared with another.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.sources.tables import read_table
 
-from . import exact_dedup, mixing, sharding
+from . import embedding_dedup, exact_dedup, mixing, packing, sharding
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +36,19 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vectors of the same label lie close to each vector, and the
+    group they form."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens.
+    ``tokenizer`` defaults to the 50k byte-level file in ``TOKENIZER_DIR``."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), path)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
