@@ -20,52 +20,42 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: every vertex with the smallest vertex ID of its
     connected component.
 
-    Alternates the large-star and small-star steps of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", 2014), which converge
-    in O(log^2 n) rounds, on edges stored as ``(x, y)`` with ``x > y``.
-    Converged edges form stars: each vertex points at its component's
-    minimum, which points nowhere."""
-    e = edges.select(
-        F.greatest("src", "dst").alias("x"), F.least("src", "dst").alias("y")
-    ).where(F.col("x") != F.col("y")).distinct()
-    e = _cut(e)
-    for _ in range(max_rounds):
-        # Large star: the edges owned by their smaller end u are re-hung
-        # on the minimum of u's closed neighbourhood.
-        nbrs = e.select(F.col("y").alias("u"), F.col("x").alias("v")).unionByName(
-            e.select(F.col("x").alias("u"), F.col("y").alias("v"))
+    Randomised contraction (Boegeholz, Brand and Todor, "In-database
+    connected component analysis", 2020): in each round every vertex is
+    merged into the vertex of its closed neighbourhood that comes first in a
+    random order, and edges are redrawn between the merged vertices, until
+    none is left.  A constant share of the vertices goes in each round, so
+    the number of rounds grows with the logarithm of the vertices.  A vertex
+    with very many edges only takes part in partial minima and plain joins,
+    which Spark can split."""
+    e = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    merged = []
+    while not e.isEmpty():
+        order = F.lit(len(merged))
+        both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy(F.col("src").alias("id")).agg(
+            F.min(F.struct(F.xxhash64("dst", order).alias("h"), F.col("dst").alias("to"))).alias("n")
         )
-        m = nbrs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (
-            e.join(m.select(F.col("u").alias("y"), "m"), "y")
-            .select("x", F.col("m").alias("y"))
-            .distinct()
-        )
-        # Small star: each vertex and its smaller neighbours are re-hung on
-        # the smallest of them.
-        ms = large.groupBy("x").agg(F.min("y").alias("m"))
-        small = (
-            large.join(ms, "x")
-            .select(
-                F.explode(F.array(F.struct(F.col("x").alias("a"), F.col("m").alias("b")),
-                                  F.struct(F.col("y").alias("a"), F.col("m").alias("b")))).alias("p")
-            )
-            .select(F.col("p.a").alias("x"), F.col("p.b").alias("y"))
-            .where(F.col("x") != F.col("y"))
-            .distinct()
-        )
-        e = _cut(small)
-        parents = e.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-        multi = parents.where(F.col("n") > 1).limit(1).count()
-        nested = e.select(F.col("y").alias("x")).distinct().join(e.select("x"), "x", "left_semi").limit(1).count()
-        if multi == 0 and nested == 0:
-            break
-    v = vertices.select(F.col("id")).distinct()
-    return v.join(e.select(F.col("x").alias("id"), F.col("y").alias("component")), "id", "left").select(
+        own = F.struct(F.xxhash64("id", order).alias("h"), F.col("id").alias("to"))
+        into = _cut(first.select("id", F.least("n", own)["to"].alias("to")))
+        merged.append(into)
+        e = e.join(into.select(F.col("id").alias("src"), F.col("to").alias("a")), "src")
+        e = e.join(into.select(F.col("id").alias("dst"), F.col("to").alias("b")), "dst")
+        e = _cut(e.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    v = vertices.select("id").distinct()
+    if not merged:
+        return v.withColumn("component", F.col("id"))
+    # From the last round back: where each merged vertex ended up.
+    ends = merged.pop()
+    while merged:
+        later = ends.select(F.col("id").alias("to"), F.col("to").alias("end"))
+        ends = _cut(merged.pop().join(later, "to", "left").select("id", F.coalesce("end", "to").alias("to")))
+    smallest = _cut(ends.groupBy("to").agg(F.min("id").alias("component")))
+    return v.join(ends.join(smallest, "to").select("id", "component"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
 
