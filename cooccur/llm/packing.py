@@ -8,7 +8,6 @@ over the possible amounts of room finds that window in logarithmic time.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 
@@ -20,11 +19,8 @@ from pyspark.sql import functions as F
 
 #: Ends every document.
 END = 0
-#: Word encodings kept per task; most words of a text repeat.
-CACHE = 1_000_000
-#: Where a space does not start a word, a text is encoded in one piece.
-IRREGULAR = re.compile(r"\s |^ | \s|\s$")
-
+#: Word encodings kept per process; most words of a text repeat.
+CACHE = 1_500_000
 
 #: How byte-level tokenizers of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +34,28 @@ def _alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class IrregularSpace(Exception):
+    """A space that does not stand alone between two words."""
+
+
+class Words(dict):
+    """Words and their IDs when a single space comes before them."""
+
+    def __init__(self, encoding: object) -> None:
+        super().__init__()
+        self._encode = encoding.encode_ordinary
+
+    def encoded(self, text: str) -> bytes:
+        tokens = self._encode(text)
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise IrregularSpace
+        ids = self[word] = self.encoded(" " + word)
+        return ids
+
+
 class Encoder:
     """Token IDs of texts as little-endian unsigned 32-bit numbers.
 
@@ -52,32 +70,38 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
-        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self._special = list(special)
         alphabet = _alphabet()
         ranks = {bytes(alphabet[c] for c in t): i for t, i in self._tokenizer.get_vocab().items() if t not in special}
-        self._words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, bytes] = {}
+        self._known = Words(tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
 
     def encode(self, text: str) -> bytes:
-        if self._special.search(text):
+        if any(s in text for s in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if IRREGULAR.search(text):
-            return np.array(self._words.encode_ordinary(text), "<u4").tobytes()
         if len(self._known) > CACHE:
-            self._known = {}
-        known, out = self._known, []
+            self._known.clear()
         first, *rest = text.split(" ")
-        for word in (first, *(" " + w for w in rest)):
-            ids = known.get(word)
-            if ids is None:
-                tokens = self._words.encode_ordinary(word)
-                ids = known[word] = struct.pack(f"<{len(tokens)}I", *tokens)
-            out.append(ids)
-        return b"".join(out)
+        try:
+            if rest and (not first or first[-1].isspace()):
+                raise IrregularSpace
+            return self._known.encoded(first) + b"".join(map(self._known.__getitem__, rest))
+        except IrregularSpace:
+            return self._known.encoded(text)
+
+
+def process_encoder(path: str) -> Encoder:
+    """The encoder of this Python process.  Workers serve many tasks, and the
+    tokenizer library's own registry outlives each of them."""
+    from tiktoken.registry import ENCODINGS
+
+    key = "words of " + path
+    if key not in ENCODINGS:
+        ENCODINGS[key] = Encoder(path)
+    return ENCODINGS[key]
 
 
 def _pieces(batches: Iterator[pd.DataFrame], path: str, window: int) -> Iterator[pd.DataFrame]:
-    encoder = Encoder(path)
+    encoder = process_encoder(path)
     columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
     end = np.array([END], "<u4").tobytes()
     for batch in batches:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cooccur.sources.tables import read_table
 
-from . import embedding_dedup, exact_dedup, mixing, packing, sharding
+from . import embedding_dedup, exact_dedup, minhash_dedup, mixing, packing, sharding
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +52,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of documents that have 85 percent of their five-word
+    shingles in common."""
+    return minhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
