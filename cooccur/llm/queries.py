@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.sources.tables import read_table
 
-from . import embedding_dedup, exact_dedup, minhash_dedup, mixing, packing, sharding
+from . import embedding_dedup, exact_dedup, minhash_dedup, mixing, packing, personal_data, sharding
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +58,20 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The groups of documents that have 85 percent of their five-word
     shingles in common."""
     return minhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data or words that reveal it."""
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("items", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    everything = F.sort_array(F.concat("items", F.coalesce("terms", F.array().cast(found.schema["items"].dataType))))
+    return found.select(
+        "doc_id", *map(number, personal_data.FORMS), F.sha2(written(F.col("items")), 256).alias("base_sha256"),
+        written(everything).alias("spans"),
+    )
