@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cooccur.sources.tables import read_table
 
-from . import embedding_dedup, exact_dedup, minhash_dedup, mixing, packing, personal_data, sharding
+from . import embedding_dedup, exact_dedup, language, lm_scoring, minhash_dedup, mixing, packing, personal_data, sharding
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,16 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *map(number, personal_data.FORMS), F.sha2(written(F.col("items")), 256).alias("base_sha256"),
         written(everything).alias("spans"),
     )
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and
+    host, with a text model fitted on the labelled documents."""
+    labelled = read_table(spark, tables_dir, "documents").select("text", F.col("lang").alias("language"))
+    evidence = language.page_evidence(read_table(spark, tables_dir, "pages"))
+    return language.identify(evidence, language.fit(labelled)).withColumnRenamed("id", "page_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a model of the corpus."""
+    return lm_scoring.score_texts(read_table(spark, tables_dir, "documents"))
