@@ -60,40 +60,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _partitioned_by_source(w: DataFrame) -> DataFrame:
-    """``w`` hash-partitioned and sorted by ``src`` into the session's
-    shuffle partition count, cut from its lineage by a reliable checkpoint.
-
-    A checkpoint keeps the partitioning and ordering in the plan, so every
-    iteration's join of ``w`` with the ranks (whose aggregation leaves them
-    partitioned by vertex the same way) moves only the vertex-sized ranks;
-    the edge table is shuffled once, not once per iteration.  The rows are
-    cached while the checkpoint is written so they are computed once."""
-    spark = w.sparkSession
-    checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cached = w.repartition(n, "src").sortWithinPartitions("src").persist()
-    # An adaptive plan reports no partitioning until it has run, so the
-    # checkpoint is planned without adaptive execution (one fixed shuffle)
-    # to record the hash partitioning and order it is written with.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        out = cached.checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    cached.unpersist()
-    return out
-
-
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 5e-6,
-    max_iter: int = 500,
     check_every: int = 10,
-    copartition_above: int = 2_000_000,
 ) -> DataFrame:
     """``(id, rank)``: weighted PageRank with uniform teleport, the mass of
     vertices without out-edges spread uniformly.
@@ -103,21 +75,15 @@ def pagerank(
     and the dangling mass are spread uniformly, the ranks are proportional
     to the fixed point of ``y = 1/N + damping * W^T y``, which needs no
     global sum inside the iteration; ``y`` is normalised once at the end.
-    Power iteration runs ``check_every`` steps per job and stops when the
-    largest relative change of one step falls below ``tol``.
-
-    The scaled edge table is written once and its rows counted.  Above
-    ``copartition_above`` rows it is partitioned by source once, so a step
-    shuffles only rank-sized rows; at or below it the written copy is used
-    as is, and adaptive execution may broadcast it by its measured size."""
+    Power iteration runs ``check_every`` steps per job until the largest
+    relative change of one step falls below ``tol``; every step shrinks the
+    change by the damping factor, so it always does."""
     v = materialize(vertices.select(F.col("id")).distinct())
     n = v.count()
     if n == 0:
         return v.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_tot"))
     w = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_tot")).alias("w")))
-    if w.count() > copartition_above:
-        w = _partitioned_by_source(w)
     y = v.select("id", F.lit(1.0 / n).alias("y"))
     zero = v.select("id", F.lit(0.0).alias("c"))
 
@@ -131,14 +97,11 @@ def pagerank(
         total = zero.unionByName(sent).groupBy("id").agg(F.sum("c").alias("c"))
         return total.select("id", (F.lit(1.0 / n) + F.lit(damping) * F.col("c")).alias("y"))
 
-    done = 0
-    while done < max_iter:
-        for _ in range(max(0, min(check_every, max_iter - done) - 1)):
+    while True:
+        for _ in range(check_every - 1):
             y = step(y)
-            done += 1
         prev = materialize(y)
         y = materialize(step(prev))
-        done += 1
         change = (
             y.join(prev.withColumnRenamed("y", "_p"), "id")
             .agg(F.max(F.abs(F.col("y") - F.col("_p")) / F.col("y")).alias("c"))
@@ -150,39 +113,44 @@ def pagerank(
     return y.select("id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def label_propagation(
-    vertices: DataFrame, edges: DataFrame, rounds: int = 10, copartition_above: int = 2_000_000
-) -> DataFrame:
+def label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)``: weighted label propagation communities.
 
-    Every vertex starts with its own ID as label; in each synchronous round
-    it takes the label carrying the largest total edge weight among its
-    neighbours, ties to the smallest label, and keeps its label when it has
-    no neighbours.  Stops early when no label changes.  As in ``pagerank``,
-    an edge table above ``copartition_above`` rows is partitioned by source
-    once, so a round moves only label-sized rows into its join."""
+    Every vertex starts with its own ID as label and takes the label with the
+    largest total edge weight among its neighbours, ties to the smallest.
+    Half of the vertices, another half each time, move in a round, so two
+    neighbours do not keep swapping labels.  Rounds go on until four in a row
+    bring no better modularity (the share of edge weight inside communities
+    beyond what their total weights alone would give), and the labels with
+    the best one are returned."""
     v = _cut(vertices.select(F.col("id")).distinct().withColumn("label", F.col("id")))
     both = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
     both = _cut(both.groupBy("src", "dst").agg(F.max("weight").alias("weight")))
-    if both.count() > copartition_above:
-        both = _partitioned_by_source(both)
-    for _ in range(rounds):
-        votes = both.join(v.select(F.col("id").alias("src"), F.col("label").alias("l")), "src").groupBy("dst", "l").agg(
-            F.sum("weight").alias("score")
-        )
+    total = both.agg(F.sum("weight")).first()[0]
+    if not total:
+        return v
+    strength = _cut(both.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("w")))
+    best, reached, since, turn = v, float("-inf"), 0, 0
+    while since < 4:
+        labels = v.select(F.col("id").alias("src"), F.col("label").alias("l"))
+        votes = both.join(labels, "src").groupBy("dst", "l").agg(F.sum("weight").alias("score"))
         # The winning label per vertex: highest score, then smallest label.
         pick = Window.partitionBy("dst").orderBy(F.col("score").desc(), F.col("l").asc())
         winners = votes.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1).select(
-            "dst", F.col("l").alias("new")
+            F.col("dst").alias("id"), F.col("l").alias("new")
         )
-        nxt = v.join(winners.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.coalesce("new", "label").alias("label"), F.col("label").alias("_old")
+        moves = F.pmod(F.xxhash64("id", F.lit(turn // 2)), F.lit(2)) == turn % 2
+        v = _cut(v.join(winners, "id", "left").select("id", F.when(moves, F.coalesce("new", "label")).otherwise(F.col("label")).alias("label")))
+        ends = both.join(v.select(F.col("id").alias("src"), F.col("label").alias("a")), "src").join(
+            v.select(F.col("id").alias("dst"), F.col("label").alias("b")), "dst"
         )
-        nxt = _cut(nxt)
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        v = nxt.drop("_old")
-        if changed == 0:
-            break
-    return v
+        inside = ends.where("a = b").agg(F.sum("weight")).first()[0] or 0.0
+        weights = v.join(strength, "id").groupBy("label").agg(F.sum("w").alias("w"))
+        now = inside / total - weights.agg(F.sum(F.pow(F.col("w") / total, 2))).first()[0]
+        turn += 1
+        since += 1
+        if now > reached + 1e-9:
+            best, reached, since = v, now, 0
+    return best

@@ -28,17 +28,17 @@ def recommend_from_pairs(shelves: DataFrame, weighted_pairs: DataFrame, n: int =
 
     ``shelves`` holds distinct ``(user_id, item_id)``; ``weighted_pairs``
     holds ``(item_a, item_b, weight)`` with one row per pair and no self
-    pairs.  Candidates are joined out from the shelf books, weights summed
-    per (reader, book) with a map-side partial sum, and owned books removed
-    by an anti-join."""
+    pairs.  Candidates are joined out from the shelf books, and weights are
+    summed per (reader, book).  The shelf itself takes part in the sum with
+    weight 0 and marks the books a reader owns, so one shuffle of partial
+    sums removes them."""
     cand = shelves.select("user_id", F.col("item_id").alias("item_a")).join(weighted_pairs, "item_a")
-    cand = cand.select("user_id", F.col("item_b").alias("item_id"), "weight")
-    # Sum first (partial sums per map task shrink the rows), then drop owned
-    # books; both steps are keyed by (user_id, item_id), so the anti-join
-    # reuses the aggregation's partitioning.
-    scores = cand.groupBy("user_id", "item_id").agg(F.sum("weight").cast("bigint").alias("score"))
-    fresh = scores.join(shelves.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return rank_top_n(fresh, n)
+    cand = cand.select("user_id", F.col("item_b").alias("item_id"), "weight", F.lit(0).alias("owned"))
+    own = shelves.select("user_id", "item_id", F.lit(0).cast("bigint").alias("weight"), F.lit(1).alias("owned"))
+    scores = cand.unionByName(own).groupBy("user_id", "item_id").agg(
+        F.sum("weight").cast("bigint").alias("score"), F.max("owned").alias("owned")
+    )
+    return rank_top_n(scores.where("owned = 0").drop("owned"), n)
 
 
 def export_weights(similarities: DataFrame) -> DataFrame:

@@ -62,7 +62,14 @@ def approx_item_jaccard(
     cand = co_occurrence_upper(entries.select(F.col("h").alias("_h"), "item_id"), user="_h", item="item_id")
     sa = sketches.select(F.col("item_id").alias("item_a"), F.col("s").alias("sa"))
     sb = sketches.select(F.col("item_id").alias("item_b"), F.col("s").alias("sb"))
-    joined = cand.select("item_a", "item_b").join(sa, "item_a").join(sb, "item_b")
+    # The estimate is at most the shared hashes over the larger sketch, so
+    # most pairs are dropped before any sketch is joined to them.
+    sizes = materialize(entries.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")))
+    n_a, n_b = (sizes.select(F.col("item_id").alias(f"item_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    likely = cand.join(n_a, "item_a").join(n_b, "item_b").where(
+        F.col("n_both") >= min_estimate * F.greatest("n_a", "n_b")
+    )
+    joined = likely.select("item_a", "item_b").join(sa, "item_a").join(sb, "item_b")
     union_k = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, k)
     both = F.array_intersect("sa", "sb")
     est = F.size(F.array_intersect(union_k, both)) / F.size(union_k)

@@ -117,8 +117,8 @@ def resumable_daily_chain(
     """Run stages 1-3 for one run date under ``<out_dir>/<date>/stageN``.
 
     Each finished stage leaves a ``_COMPLETE`` marker; on a new call,
-    marked stages are skipped, and an unmarked stage is rerun with its
-    outputs overwritten, so a half-written output is never read.  Each
+    marked stages are skipped, and what an unfinished stage left in its
+    folder is moved aside before it reruns, so the new output starts clean.  Each
     launch runs the first unfinished stage; at most ``max_launches``
     launches are made in one call.  Returns the final lists."""
     log = read_log(spark, tables_dir)
@@ -137,6 +137,7 @@ def resumable_daily_chain(
             break
         i = pending[0]
         try:
+            fs.set_aside(spark, folders[i])
             steps[i]()
             fs.mark_done(spark, folders[i])
         except Exception as exc:  # the stage reruns on the next launch
@@ -171,14 +172,16 @@ def backfill_daily_similarity(
     root = work_dir(spark, "backfill", out_dir)
     span = (end - start).days + days
     staged = root + "/_interactions"
-    valid_interactions(scan_daily_window(log, end, span)).write.mode("overwrite").partitionBy("ds").parquet(staged)
+    interactions = valid_interactions(scan_daily_window(log, end, span))
+    interactions.write.mode("overwrite").partitionBy("ds").parquet(staged)
     day = start
     while day <= end:
-        window = spark.read.parquet(staged).where(
+        window = spark.read.schema(interactions.schema).parquet(staged).where(
             F.col("ds").between(F.lit(day - dt.timedelta(days=days - 1)), F.lit(day))
         )
         scored = sim.item_jaccard(window, min_users)
         scored.write.mode("overwrite").parquet(f"{root}/runs/as_of={day.isoformat()}")
         day += dt.timedelta(days=1)
     out = spark.read.option("basePath", root + "/runs").parquet(root + "/runs")
-    return out.select(F.col("as_of").cast("date").alias("as_of"), "item_a", "item_b", "n_both", "n_union", "jaccard")
+    runs = out.select(F.col("as_of").cast("date").alias("as_of"), "item_a", "item_b", "n_both", "n_union", "jaccard")
+    return runs.where(F.col("as_of").between(F.lit(start), F.lit(end)))

@@ -86,7 +86,7 @@ def reject_export_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
         rejected = r if rejected is None else rejected.unionByName(r)
     out = work_dir(spark, "export-quarantine", out_dir)
     rejected.write.partitionBy("source").parquet(out)
-    return spark.read.parquet(out).select("source", "value", "reason")
+    return spark.read.schema(rejected.schema).parquet(out).select("source", "value", "reason")
 
 
 def write_id_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

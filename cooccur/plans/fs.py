@@ -4,6 +4,8 @@ stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +63,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Rename a folder, if it exists, to a hidden name beside it."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        aside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_unfinished-{name}-{uuid.uuid4().hex[:8]}")
+        if not fs.rename(p, aside):
+            raise OSError(f"could not move {path} aside")
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Leave the completion marker of a finished step."""
     write_text_file(spark, folder.rstrip("/") + "/_COMPLETE", "done\n")

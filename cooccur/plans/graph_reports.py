@@ -44,16 +44,13 @@ def item_similarity_rank(
     return ranks.select(F.col("id").alias("item_id"), "rank")
 
 
-def item_communities(
-    spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, min_users: int = 10, min_jaccard: float = 0.05, rounds: int = 10
-) -> DataFrame:
+def item_communities(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, min_users: int = 10) -> DataFrame:
     """Communities of densely co-read books by weighted label propagation
-    over pairs with jaccard >= ``min_jaccard``: ``(item_id, community,
-    community_size)``."""
+    over all scored pairs: ``(item_id, community, community_size)``."""
     nodes, scored = _graph(spark, tables_dir, as_of, days, min_users)
-    links = scored.where((F.col("jaccard") >= min_jaccard) & (F.col("item_a") < F.col("item_b"))).select(
+    links = scored.where(F.col("item_a") < F.col("item_b")).select(
         F.col("item_a").alias("src"), F.col("item_b").alias("dst"), F.col("jaccard").alias("weight")
     )
-    labels = g.label_propagation(nodes, links, rounds)
+    labels = g.label_propagation(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("item_id"), F.col("label").alias("community"), "community_size")

@@ -533,7 +533,7 @@ def reject_event_lines(spark: SparkSession, tables_dir: str, as_of=None, days: i
     rejected = inter.reject_event_lines(window_lines(spark, tables_dir, as_of, days))
     out = work_dir(spark, "event-quarantine", out_dir)
     rejected.write.partitionBy("ds").parquet(out)
-    return spark.read.parquet(out).select("ds", "value", "reason")
+    return spark.read.schema(rejected.schema).parquet(out).select("ds", "value", "reason")
 
 
 # --- similarity of other interaction sources ---------------------------------------

@@ -108,13 +108,15 @@ def similarity_lines(scored: DataFrame) -> DataFrame:
 
 
 def neighbor_list_lines(lists: DataFrame) -> DataFrame:
-    """``(item,x|s{]y|s...)`` lines, entries in their stored order."""
+    """``(item,x|s{]y|s...)`` lines, entries in their stored order; keys with
+    a line break fail."""
     entries = F.transform(
         "neighbors", lambda e: F.concat(e["item_id"], F.lit("|"), score_text(e["jaccard"]))
     )
-    return lists.select(
+    packed = lists.select(
         F.concat(F.lit("("), F.col("item_id"), F.lit(","), F.array_join(entries, SET_SEP), F.lit(")")).alias("value")
     )
+    return packed.select(_checked("value", "\r\n", "neighbour list").alias("value"))
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:

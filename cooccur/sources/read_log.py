@@ -138,7 +138,7 @@ def _param_pattern(name: str) -> str:
     key = "".join("\\" + ch if not ch.isalnum() else ch for ch in name)
     return (
         r"(?s)^.*(?:^|\x02)" + _KEY_PAD + key + _KEY_PAD
-        + r"(?:\x03([^\x02\x03]*)[^\x02]*)?(?:\x02|$)"
+        + r"(?:\x03([^\x02\x03]*)[^\x02]*)?(?:\x02|\z)"
     )
 
 

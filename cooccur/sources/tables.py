@@ -37,17 +37,14 @@ def to_date(value: dt.date | str) -> dt.date:
 
 def latest_day(df: DataFrame, col: str = "ds") -> dt.date:
     """The newest day present in ``col``: the default run date of a daily
-    job, which processes the latest arrived partition.  Only one scalar
-    comes back to the driver."""
+    job, which processes the latest arrived partition.  An empty log has no
+    rows on any day; the run date is then today.  Only one scalar comes back
+    to the driver."""
     value = df.agg(F.max(col).alias("d")).first()["d"]
-    if value is None:
-        raise ValueError(f"no rows to take a run date from (column {col!r} is empty)")
-    return to_date(value)
+    return dt.date.today() if value is None else to_date(value)
 
 
 def earliest_day(df: DataFrame, col: str = "ds") -> dt.date:
-    """The oldest day present in ``col``."""
+    """The oldest day present in ``col``, today for an empty table."""
     value = df.agg(F.min(col).alias("d")).first()["d"]
-    if value is None:
-        raise ValueError(f"no rows to take a start date from (column {col!r} is empty)")
-    return to_date(value)
+    return dt.date.today() if value is None else to_date(value)

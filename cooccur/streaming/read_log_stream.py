@@ -63,12 +63,12 @@ def _file_sink(df: DataFrame, out: str, chk: str, partition_by=None):
 
 
 def stream_parse_read_log(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Ingest the log into a parsed event table exactly once; returns the
-    table after all available files are processed."""
+    """Ingest the log into a parsed event table partitioned by ``ds``,
+    exactly once; returns the table after all available files are processed."""
     root = work_dir(spark, "stream-events", run_dir)
     events = parse_event_log(log_stream(spark, table_path(tables_dir, LOG_TABLE)))
-    _run(_file_sink(events, root + "/events", root + "/_checkpoint"))
-    return spark.read.parquet(root + "/events")
+    _run(_file_sink(events, root + "/events", root + "/_checkpoint", ["ds"]))
+    return spark.read.schema(events.schema).parquet(root + "/events").select(*events.columns)
 
 
 def stream_valid_interactions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_valid_interactions(spark: SparkSession, tables_dir: str, run_dir: str
     q2 = _file_sink(bad, root + "/quarantine", root + "/_checkpoint_quarantine", ["ds"])
     _run(q1)
     _run(q2)
-    return spark.read.parquet(root + "/interactions").select("ds", "user_id", "item_id")
+    return spark.read.schema(good.schema).parquet(root + "/interactions").select("ds", "user_id", "item_id")
 
 
 class VersionedState:
@@ -162,18 +162,34 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
         )
         merged = state.write(merged, "counts", batch_id)
         if "ds" in keys:
-            # Days older than the newest arrival day are complete: publish
-            # them.  The newest day stays open until a later day arrives or
-            # the stream is drained.
+            # A day is complete when a later one arrives; each is published
+            # by the batch that completes it.
             newest = merged.agg(F.max("ds")).first()[0]
             if newest is not None:
-                state.write(merged.where(F.col("ds") < F.lit(newest)), "complete_days", batch_id)
+                opened = prev.agg(F.max("ds")).first()[0]
+                done = merged.where(F.col("ds") < F.lit(newest))
+                state.write(done if opened is None else done.where(F.col("ds") >= F.lit(opened)), "complete_days", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
     _run(_start_batches(tagged_edges(valid_interactions(src), keys), per_batch, root + "/_checkpoint"))
+    if "ds" in keys:
+        # The end of the input completes the day that is still open.
+        counts = state.final("counts", schema)
+        last = counts.agg(F.max("ds")).first()[0]
+        if last is not None:
+            counts.where(F.col("ds") == F.lit(last)).write.mode("overwrite").parquet(root + "/last_day")
     return state, schema
 
 
+def completed_days(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The published days of ``stream_daily_item_readers``, each once."""
+    schema = "ds date, item_id string, n_users bigint, n_reads bigint"
+    last = spark.read.schema(schema).parquet(run_dir + "/last_day")
+    day = last.agg(F.max("ds")).first()[0]
+    earlier = spark.read.schema(schema).parquet(run_dir + "/complete_days/*")
+    return earlier.where(F.col("ds") < F.lit(day)).unionByName(last)
+
+
 STREAM_ITEM_READERS_SQL = ALL_DAYS_INTERACTIONS_SQL + """
 SELECT item_id, count(DISTINCT user_id) AS n_users, count(*) AS n_reads
 FROM interactions GROUP BY item_id"""

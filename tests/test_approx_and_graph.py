@@ -117,10 +117,6 @@ def test_pagerank_matches_power_iteration(spark):
     for x in nodes:
         assert abs(got[x] - r[idx[x]]) <= 1e-4 * r[idx[x]]
     assert abs(sum(got.values()) - 1.0) < 1e-6
-    # the edge table partitioned by source (the path taken for large graphs)
-    copart = {r_.id: r_.rank for r_ in g.pagerank(v, e, copartition_above=0).collect()}
-    for x in nodes:
-        assert abs(copart[x] - r[idx[x]]) <= 1e-4 * r[idx[x]]
 
 
 def test_label_propagation_separates_cliques(spark):
@@ -132,9 +128,26 @@ def test_label_propagation_separates_cliques(spark):
     got = {r.id: r.label for r in g.label_propagation(v, e).collect()}
     assert len({got[x] for x in a}) == 1 and len({got[x] for x in b}) == 1
     assert got["a1"] != got["b1"] and got["lone"] == "lone"
-    # the edge table partitioned by source (the path taken for large graphs)
-    copart = {r.id: r.label for r in g.label_propagation(v, e, copartition_above=0).collect()}
-    assert copart == got
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(400)]
+    hub = [("h", f"s{i:03d}") for i in range(300)]
+    e = spark.createDataFrame(chain + hub, "src string, dst string")
+    v = spark.createDataFrame([(x,) for x in sorted({x for p in chain + hub for x in p} | {"lone"})], "id string")
+    got = {r.id: r.component for r in g.connected_components(v, e).collect()}
+    assert all(got[x] == {"c": "c0000", "h": "h", "s": "h", "l": "lone"}[x[0]] for x in got)
+
+
+def test_communities_cover_the_graph_in_several_groups(spark):
+    from cooccur.plans import graph_reports as gr
+
+    got = {r.item_id: r for r in gr.item_communities(spark, tables("sf0.01")).collect()}
+    sizes = {}
+    for r in got.values():
+        sizes[r.community] = sizes.get(r.community, 0) + 1
+    assert all(r.community_size == sizes[r.community] for r in got.values())
+    assert 1 < len(sizes) < len(got)
 
 
 def test_graph_reports_on_window(spark):

@@ -144,3 +144,50 @@ def test_dictionary_and_encoding_laws(spark):
 
     decoded = Counter((r.ds, users[r.user_idx], items[r.item_idx]) for r in enc.collect())
     assert decoded == Counter(tuple(r) for r in window.valid_interactions(spark, d).collect())
+
+
+def _log(spark, folder, source, first, last):
+    """Another copy of a log with the days from ``first`` to ``last``."""
+    log = spark.read.parquet(source + "/read_log.parquet").where(F.col("ds").between(first, last))
+    log.write.parquet(folder + "/read_log.parquet")
+    return folder
+
+
+def test_sliding_window_takes_in_new_days_after_old_ones_are_gone(spark, scratch):
+    d, state = tables("sf0.001"), scratch + "/state"
+    early = _log(spark, scratch + "/early", d, "2026-03-01", "2026-04-10")
+    late = _log(spark, scratch + "/late", d, "2026-03-05", "2026-04-14")
+    incremental.sliding_window_user_sets(spark, early, first="2026-04-09", state_dir=state)
+    got = incremental.sliding_window_user_sets(spark, late, state_dir=state)
+    assert spark_rows(got) == spark_rows(window.item_user_sets(spark, d))
+
+
+def test_backfill_returns_only_the_requested_dates(spark, scratch):
+    d = tables("sf0.001")
+    daily.backfill_daily_similarity(spark, d, first="2026-04-11", last="2026-04-12", out_dir=scratch)
+    out = daily.backfill_daily_similarity(spark, d, first="2026-04-13", out_dir=scratch)
+    assert {r.as_of.day for r in out.select("as_of").distinct().collect()} <= {13, 14}
+
+
+def test_chain_does_not_read_a_half_written_stage(spark, scratch):
+    d = tables("sf0.01")
+    left = scratch + "/2026-04-14/stage1/item_users"
+    os.makedirs(left)
+    with open(left + "/part-99999", "w") as f:
+        f.write("0\t1{]2\n")  # made up: what a stopped run might leave
+    got = daily.resumable_daily_chain(spark, d, out_dir=scratch)
+    assert spark_rows(got) == spark_rows(window.read_log_to_neighbor_lists(spark, d))
+    assert not os.path.exists(left + "/part-99999")
+
+
+def test_jobs_without_rejects_or_rows(spark, scratch):
+    from cooccur.plans import exports
+    from tests.helpers import lines_df, log_line
+
+    lines_df(spark, [log_line("uid=1;gid=2")]).write.parquet(scratch + "/clean/read_log.parquet")
+    for name, line in (("item_index_lines", "i_1\t0"), ("user_set_lines", "0\t1"), ("score_lines", "i_1\ti_2\t0.5")):
+        spark.createDataFrame([(line,)], "value string").write.parquet(f"{scratch}/clean/{name}.parquet")
+    assert window.reject_event_lines(spark, scratch + "/clean").count() == 0
+    assert exports.reject_export_lines(spark, scratch + "/clean").count() == 0
+    lines_df(spark, []).write.parquet(scratch + "/empty/read_log.parquet")
+    assert window.eligible_item_count(spark, scratch + "/empty").first()[0] == 0

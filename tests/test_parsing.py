@@ -149,3 +149,18 @@ def test_run_date_from_partition_folders(spark, scratch):
     assert newest_partition_day(spark, scratch + "/read_log.parquet") == dt.date(2024, 1, 5)
     got = window.valid_interactions(spark, scratch, days=4).collect()
     assert sorted(r.ds for r in got) == [dt.date(2024, 1, 2), dt.date(2024, 1, 5)]
+
+
+def test_a_key_that_ends_in_a_line_separator_is_another_key(spark):
+    events = spark.createDataFrame([("uid\x03123\x02uid\u0085",)], "raw string")
+    assert events.select(rl.param_text("raw", "uid")).first()[0] == "123"
+
+
+def test_neighbour_lists_refuse_line_breaks(spark):
+    import pytest
+
+    from cooccur.sources import exports as ex
+
+    lists = spark.createDataFrame([("i_1\r", [("i_2", 0.5)])], "item_id string, neighbors array<struct<item_id:string,jaccard:double>>")
+    with pytest.raises(Exception, match="separator"):
+        ex.neighbor_list_lines(lists).collect()

@@ -87,3 +87,15 @@ def test_stream_resumes_with_new_files_exactly_once(spark, scratch):
     want_counts = want.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_reads"))
     assert spark_rows(counts) == spark_rows(want_counts)
     assert spark_rows(late_counts) == spark_rows(want_counts)
+
+
+def test_parsed_events_are_stored_by_day(spark, scratch):
+    import os
+
+    out = st.stream_parse_read_log(spark, tables("sf0.001"), run_dir=scratch)
+    assert out.columns[0] == "ds" and any(n.startswith("ds=") for n in os.listdir(scratch + "/events"))
+
+
+def test_each_completed_day_is_published_once(spark, scratch):
+    got = st.stream_daily_item_readers(spark, tables("sf0.001"), run_dir=scratch)
+    assert spark_rows(st.completed_days(spark, scratch)) == spark_rows(got)
