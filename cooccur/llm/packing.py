@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Ends every document.
 END = 0
 #: Word encodings kept per process; most words of a text repeat.
-CACHE = 1_500_000
+CACHE = 400_000
 
 #: How byte-level tokenizers of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
