@@ -36,6 +36,8 @@ PRIOR = 200.0
 DISCOUNT = 0.75
 #: Words with more than this share of all tokens are spread over all tasks.
 FREQUENT = 1 / 500
+#: Tokens that a task holds at once while it deals them out.
+PORTION = 1_500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,22 +63,35 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
 
-def _dealt(batches: Iterator[pd.DataFrame], frequent: np.ndarray, shards: int) -> Iterator[pd.DataFrame]:
-    """The tokens of a batch by shard, each word with the words before it and
-    the documents that hold the pair."""
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """IDs and hashed texts of documents with about ``PORTION`` tokens."""
     for batch in batches:
-        tokens = [word_hashes(t) for t in batch.text]
+        ids, tokens, held = [], [], 0
+        for doc_id, text in zip(batch.doc_id, batch.text):
+            ids.append(doc_id)
+            tokens.append(word_hashes(text))
+            held += len(tokens[-1])
+            if held >= PORTION:
+                yield np.array(ids, np.int64), tokens
+                ids, tokens, held = [], [], 0
+        if ids:
+            yield np.array(ids, np.int64), tokens
+
+
+def _dealt(batches: Iterator[pd.DataFrame], frequent: np.ndarray, shards: int) -> Iterator[pd.DataFrame]:
+    """The tokens of a portion by shard, each word with the words before it
+    and the documents that hold the pair."""
+    for ids, tokens in _portions(batches):
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         word = np.concatenate(tokens)
         before = np.r_[START, word[:-1]]
         before[np.cumsum(lengths)[:-1]] = START
-        doc = np.repeat(np.arange(len(batch), dtype=np.uint32), lengths)
+        doc = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)
         spread = np.where(np.isin(word, frequent), word ^ before * MIX, word) * MIX
         shard = ((spread >> np.uint64(33)) % np.uint64(shards)).astype(np.int16 if shards < 1 << 15 else np.int32)
         before = (before >> np.uint64(32)).astype(np.uint32) ^ before.astype(np.uint32)
         order = np.lexsort((before, word, shard))
         shard, word, before, doc = shard[order], word[order], before[order], doc[order]
-        ids = batch.doc_id.to_numpy()
         learnt = np.array([not held_out(i) for i in ids], np.uint8)
         cuts = np.r_[0, np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(shard)]
         rows = []
@@ -89,7 +104,7 @@ def _dealt(batches: Iterator[pd.DataFrame], frequent: np.ndarray, shards: int) -
             rows.append((
                 int(shard[a]), w[new_word].tobytes(), np.diff(np.r_[np.searchsorted(pairs, np.flatnonzero(new_word)), len(pairs)]).astype(np.uint32).tobytes(),
                 u[pairs].tobytes(), np.diff(np.r_[pairs, b - a]).astype(np.uint32).tobytes(),
-                local.astype(np.uint16 if len(batch) <= 1 << 16 else np.uint32).tobytes(), ids[docs].astype(np.int64).tobytes(), learnt[docs].tobytes(),
+                local.astype(np.uint32).tobytes(), ids[docs].tobytes(), learnt[docs].tobytes(),
             ))
         yield pd.DataFrame(rows, columns=["shard", "words", "word_pairs", "before", "pair_tokens", "docs", "ids", "learnt"])
 
@@ -103,8 +118,7 @@ def _scored(shard: pd.DataFrame, frequent: dict[int, int], total: int, distinct:
     n_docs = shard["ids"].map(len).to_numpy() // 8
     tokens = column("pair_tokens", np.uint32)
     per_row = np.array([np.frombuffer(x, np.uint32).sum() for x in shard["pair_tokens"]], np.int64)
-    narrow = len(shard["docs"].iloc[0]) == 2 * per_row[0]
-    doc = column("docs", np.uint16 if narrow else np.uint32).astype(np.int64) + np.repeat(np.cumsum(n_docs) - n_docs, per_row)
+    doc = column("docs", np.uint32).astype(np.int64) + np.repeat(np.cumsum(n_docs) - n_docs, per_row)
     words, at = np.unique(column("words", np.uint64), return_inverse=True)
     word = np.repeat(at, column("word_pairs", np.uint32))
     before = column("before", np.uint32)
@@ -140,7 +154,7 @@ def _scored(shard: pd.DataFrame, frequent: dict[int, int], total: int, distinct:
     return pd.DataFrame({"doc_id": ids, **per_doc})
 
 
-def score_texts(docs: DataFrame, tokens_per_task: int = 4_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, tokens_per_task: int = 2_000_000) -> DataFrame:
     """One row per document: ``doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score``.
 

@@ -16,6 +16,8 @@ import numpy as np
 
 #: Log probabilities are stored as one of this many evenly spaced values.
 CODES = 1 << 16
+#: Entries looked up in one step, which bounds the unpacked bits in memory.
+LOOKUPS = 50_000
 
 
 class EliasFano:
@@ -105,6 +107,13 @@ class PairTrie:
 
     def log10(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """For known words, given by position, after the hashed words."""
+        out = np.empty(len(word))
+        for at in range(0, len(word), LOOKUPS):
+            part = slice(at, at + LOOKUPS)
+            out[part] = self._log10(word[part], before[part])
+        return out
+
+    def _log10(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         entry = word.astype(np.uint64) << np.uint64(32) | before
         code = self._floor[word]
         if self._entries.length:
