@@ -8,11 +8,11 @@ and no per-book sets are ever built.  The join runs on the upper triangle
 (``item_a < item_b``); the mirror image and the diagonal are added after
 aggregation, which halves the shuffled pair rows.
 
-A reader of ``d`` books yields ``d^2`` joined rows.  Readers above
-``chunk`` books (shared devices, crawlers) are split into ``s = ceil(d /
-chunk)`` hash buckets of books, and every bucket pair ``(i, j)`` becomes
-its own join key, so no task handles more than about ``chunk^2`` rows of one
-reader.  The split is exact: each pair of books is produced once.
+A reader of ``d`` books yields ``d^2`` joined rows.  The books of every
+reader are split into ``s = ceil(d / chunk)`` hash buckets, and every bucket
+pair ``(i, j)`` becomes its own join key, so no key holds more than about
+``chunk^2`` joined rows.  Most readers have one bucket; shared devices and
+crawlers have many.  The split is exact: each pair of books is produced once.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from .lineage import materialize
 
-# Books per reader above which the reader's books are split into buckets
-# before the self-join (see the module docstring).
+# Books per bucket of a reader (see the module docstring).
 DEFAULT_CHUNK = 1000
 
 
@@ -96,18 +95,10 @@ def co_occurrence_upper(
 
     ``edges`` must be distinct ``(user, item)`` pairs; ``carry`` names
     per-item columns (such as ``n_users``) copied to both sides with ``_a``
-    and ``_b`` suffixes.  The largest user degree is fetched first (one
-    scalar); only when some user exceeds ``chunk`` items are users split into
-    bucket pairs (module docstring)."""
+    and ``_b`` suffixes.  Users are joined by bucket pairs of about ``chunk``
+    items each (module docstring)."""
     keys = ["item_a", "item_b", *[c + "_a" for c in carry], *[c + "_b" for c in carry]]
     deg = edges.groupBy(user).agg(F.count(F.lit(1)).alias("_d"))
-    max_degree = deg.agg(F.max("_d")).first()[0] or 0
-    if max_degree <= chunk:
-        # No heavy user in this data: a plain self-join on the user.
-        left = edges.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), *[F.col(c).alias(c + "_a") for c in carry])
-        right = edges.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), *[F.col(c).alias(c + "_b") for c in carry])
-        joined = left.join(right, "_u").where(F.col("item_a") < F.col("item_b"))
-        return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_both"))
     b = _bucketed(edges, deg, user, item, chunk)
     rep = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
     left = b.select(
@@ -251,42 +242,41 @@ def top_items_by_readers(edges: DataFrame, n: int = 20, item: str = "item_id") -
     return item_sizes(edges, item).orderBy(F.col("n_users").desc(), F.col(item).asc()).limit(n)
 
 
-def score_against_all(probes: list[str], edges: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
-    """Score each probe item against every item in ``edges``, zeros and the
-    probe itself included: ``(probe_id, item_id, n_both, n_union, jaccard)``.
-
-    ``probes`` is a short, bounded list of item keys.  Shared readers come
-    from joining the probes' edges to all edges on the reader; the grid of
-    every probe with every item is made by exploding the literal probe list
-    over the item table, not by a join."""
-    probe_ids = list(dict.fromkeys(probes))
-    sizes = item_sizes(edges, item)
-    if not probe_ids:
-        return sizes.select(
-            F.lit(None).cast("string").alias("probe_id"), F.col(item).alias("item_id"),
-            F.lit(0).cast("bigint").alias("n_both"), F.lit(0).cast("bigint").alias("n_union"),
-            F.lit(0.0).alias("jaccard"),
-        ).where(F.lit(False))
-    probe_edges = edges.where(F.col(item).isin(*probe_ids)).select(F.col(user).alias("_u"), F.col(item).alias("probe_id"))
+def score_sets_against_all(
+    probes: list[str], probe_edges: DataFrame, edges: DataFrame, user: str = "user_id", item: str = "item_id"
+) -> DataFrame:
+    """Score each probe's reader set against every item in ``edges``, zeros
+    included: ``(probe_id, item_id, n_both, n_union, jaccard)``.
+
+    ``probe_edges`` holds ``(probe_id, user)`` rows, whose readers need not
+    occur in ``edges``; a probe without rows has an empty set.  ``probes`` is
+    a short, bounded list of the probes to score: the grid of every probe with
+    every item is made by exploding it over the item table, not by a join."""
+    names = F.array(*(F.lit(p) for p in dict.fromkeys(probes))).cast("array<string>")
+    members = (
+        probe_edges.where(F.array_contains(names, F.col("probe_id")) & F.col(user).isNotNull())
+        .select("probe_id", F.col(user).alias("_u"))
+        .distinct()
+    )
+    probe_sizes = members.groupBy("probe_id").agg(F.count(F.lit(1)).alias("n_p"))
     shared = (
-        probe_edges.join(edges.select(F.col(user).alias("_u"), F.col(item).alias("item_id")), "_u")
+        members.join(edges.select(F.col(user).alias("_u"), F.col(item).alias("item_id")), "_u")
         .groupBy("probe_id", "item_id")
         .agg(F.count(F.lit(1)).alias("n_both"))
     )
-    probe_sizes = sizes.where(F.col(item).isin(*probe_ids)).select(
-        F.col(item).alias("probe_id"), F.col("n_users").alias("n_p")
-    )
-    grid = sizes.select(
-        F.explode(F.array(*[F.lit(p) for p in probe_ids])).alias("probe_id"),
-        F.col(item).alias("item_id"), F.col("n_users").alias("n_i"),
+    grid = item_sizes(edges, item).select(
+        F.explode(names).alias("probe_id"), F.col(item).alias("item_id"), F.col("n_users").alias("n_i")
     )
     out = (
-        grid.join(F.broadcast(probe_sizes), "probe_id")
+        grid.join(F.broadcast(probe_sizes), "probe_id", "left")
         .join(shared, ["probe_id", "item_id"], "left")
-        .fillna(0, subset=["n_both"])
+        .fillna(0, subset=["n_p", "n_both"])
     )
     n_union = F.col("n_p") + F.col("n_i") - F.col("n_both")
-    return out.select(
-        "probe_id", "item_id", F.col("n_both").cast("bigint").alias("n_both"), n_union.cast("bigint").alias("n_union"),
-        (F.col("n_both") / n_union).alias("jaccard"),
-    )
+    return out.select("probe_id", "item_id", "n_both", n_union.alias("n_union"), (F.col("n_both") / n_union).alias("jaccard"))
+
+
+def score_against_all(probes: list[str], edges: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """``score_sets_against_all`` for items of ``edges``, the probe itself
+    included.  An item that nobody has read scores zero everywhere."""
+    return score_sets_against_all(probes, edges.select(F.col(item).alias("probe_id"), user), edges, user, item)

@@ -154,6 +154,24 @@ def test_score_against_all(spark):
     edges = sim.distinct_edges(golden(spark))
     got = {(r.probe_id, r.item_id): (r.n_both, r.n_union) for r in sim.score_against_all(["i_A"], edges).collect()}
     assert got[("i_A", "i_A")] == (3, 3) and got[("i_A", "i_D")] == (0, 5) and len(got) == 6
+    unread = [tuple(r)[2:] for r in sim.score_against_all(["i_Z"], edges).where("item_id = 'i_A'").collect()]
+    assert unread == [(0, 3, 0.0)]
+    assert sim.score_against_all([], edges).count() == 0
+
+
+def test_score_reader_sets_from_outside_the_log(spark):
+    edges = sim.distinct_edges(golden(spark))
+    # Made-up probes: one shares two readers with the log, one shares none,
+    # one has no readers, and one is not asked for.
+    sets = spark.createDataFrame(
+        [("new", "u1"), ("new", "u2"), ("new", "u2"), ("new", "x1"), ("new", None), ("apart", "x2"), ("other", "u1")],
+        "probe_id string, user_id string",
+    )
+    rows = sim.score_sets_against_all(["new", "apart", "empty"], sets, edges).collect()
+    got = {(r.probe_id, r.item_id): (r.n_both, r.n_union, r.jaccard) for r in rows}
+    assert len(rows) == len(got) == 18
+    assert got[("new", "i_A")] == (2, 4, 0.5) and got[("new", "i_D")] == (0, 5, 0.0)
+    assert got[("apart", "i_A")] == (0, 4, 0.0) and got[("empty", "i_A")] == (0, 3, 0.0)
 
 
 def test_top_k(spark):
