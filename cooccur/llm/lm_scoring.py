@@ -7,20 +7,25 @@ Peto, "A hierarchical Dirichlet language model", 1995),
     p(w | u) = (c(u, w) + M p(w)) / (c(u) + M).
 
 In the logarithm of a text's probability the numerators depend on a word and
-its predecessors, the denominators on a word alone.  So the corpus is
-shuffled once, by word, and each task counts the pairs of its words, builds
-their trie, and looks up the same words of all texts in it.  No task holds
-the whole model.  The most frequent words are spread over all tasks.
+its predecessors, the denominators on a word alone.  So the word pairs of the
+corpus, counted by portion of documents, are shuffled once by word.  Each task
+adds up the pairs of its words, builds their trie and looks up in it what
+every portion asked for.  The answers, one per pair, go back to the portions,
+which know the documents that hold each pair.  No task holds the whole model,
+and no more rows or bytes move than there are pairs in the portions.  The most
+frequent words are spread over all tasks.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +41,7 @@ PRIOR = 200.0
 DISCOUNT = 0.75
 #: Words with more than this share of all tokens are spread over all tasks.
 FREQUENT = 1 / 500
-#: Tokens that a task holds at once while it deals them out.
+#: Tokens of a portion of documents.
 PORTION = 1_500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,9 +55,9 @@ def word_hashes(text: str) -> np.ndarray:
     return out
 
 
-def held_out(doc_id: object) -> bool:
+def held_out(doc_id: str | None) -> bool:
     """One document in seven is not learnt from."""
-    return zlib.crc32(str(doc_id).encode()) % 7 == 2
+    return doc_id is not None and zlib.crc32(doc_id.encode()) % 7 == 2
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,7 +68,7 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
 
-def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
     """IDs and hashed texts of documents with about ``PORTION`` tokens."""
     for batch in batches:
         ids, tokens, held = [], [], 0
@@ -72,59 +77,89 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, lis
             tokens.append(word_hashes(text))
             held += len(tokens[-1])
             if held >= PORTION:
-                yield np.array(ids, np.int64), tokens
+                yield ids, tokens
                 ids, tokens, held = [], [], 0
         if ids:
-            yield np.array(ids, np.int64), tokens
+            yield ids, tokens
+
+
+def _lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    """How far it is from each start to the next, the last one to ``end``."""
+    return np.diff(np.r_[starts, end]).astype(np.uint32)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(packed: Iterable[bytes], kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(p), kind) for p in packed]
+
+
+def _index_type(n: int) -> type:
+    """The smallest type that numbers ``n`` documents."""
+    return np.uint16 if n <= 1 << 16 else np.uint32
 
 
 def _dealt(batches: Iterator[pd.DataFrame], frequent: np.ndarray, shards: int) -> Iterator[pd.DataFrame]:
-    """The tokens of a portion by shard, each word with the words before it
-    and the documents that hold the pair."""
-    for ids, tokens in _portions(batches):
+    """The counted word pairs of each portion by shard, and one row without a
+    shard that tells which documents hold them."""
+    for number, (ids, tokens) in enumerate(_portions(batches)):
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         word = np.concatenate(tokens)
         before = np.r_[START, word[:-1]]
         before[np.cumsum(lengths)[:-1]] = START
-        doc = np.repeat(np.arange(len(ids), dtype=np.uint32), lengths)
+        doc = np.repeat(np.arange(len(ids), dtype=_index_type(len(ids))), lengths)
         spread = np.where(np.isin(word, frequent), word ^ before * MIX, word) * MIX
         shard = ((spread >> np.uint64(33)) % np.uint64(shards)).astype(np.int16 if shards < 1 << 15 else np.int32)
         before = (before >> np.uint64(32)).astype(np.uint32) ^ before.astype(np.uint32)
         order = np.lexsort((before, word, shard))
         shard, word, before, doc = shard[order], word[order], before[order], doc[order]
-        learnt = np.array([not held_out(i) for i in ids], np.uint8)
-        cuts = np.r_[0, np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(shard)]
-        rows = []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            w, u = word[a:b], before[a:b]
-            new_word = np.r_[True, w[1:] != w[:-1]]
-            new_pair = new_word | np.r_[True, u[1:] != u[:-1]]
-            docs, local = np.unique(doc[a:b], return_inverse=True)
-            pairs = np.flatnonzero(new_pair)
+
+        new_shard = np.r_[True, shard[1:] != shard[:-1]]
+        new_word = new_shard | np.r_[True, word[1:] != word[:-1]]
+        pairs = np.flatnonzero(new_word | np.r_[True, before[1:] != before[:-1]])
+        words = np.flatnonzero(new_word)
+        word_pairs, pair_tokens = _lengths(np.searchsorted(pairs, words), len(pairs)), _lengths(pairs, len(word))
+        learnt = np.array([not held_out(i) for i in ids], np.uint32)
+        seen = np.add.reduceat(learnt[doc], pairs)
+
+        # The same name when the task runs again.
+        portion = f"{TaskContext.get().partitionId()}-{number}"
+        rows = [(portion, portion, None, None, _packed(word_pairs), None, None, ids, _packed(doc), _packed(pair_tokens))]
+        cuts = np.r_[np.flatnonzero(new_shard), len(word)]
+        of_words, of_pairs = np.searchsorted(words, cuts), np.searchsorted(pairs, cuts)
+        for i, first in enumerate(cuts[:-1]):
+            w, p = slice(of_words[i], of_words[i + 1]), slice(of_pairs[i], of_pairs[i + 1])
             rows.append((
-                int(shard[a]), w[new_word].tobytes(), np.diff(np.r_[np.searchsorted(pairs, np.flatnonzero(new_word)), len(pairs)]).astype(np.uint32).tobytes(),
-                u[pairs].tobytes(), np.diff(np.r_[pairs, b - a]).astype(np.uint32).tobytes(),
-                local.astype(np.uint32).tobytes(), ids[docs].tobytes(), learnt[docs].tobytes(),
+                str(shard[first]), portion, shard[first], _packed(word[words[w]]), _packed(word_pairs[w]), _packed(before[pairs[p]]),
+                _packed(seen[p].astype(np.uint32)), None, None, None,
             ))
-        yield pd.DataFrame(rows, columns=["shard", "words", "word_pairs", "before", "pair_tokens", "docs", "ids", "learnt"])
-
-
-def _scored(shard: pd.DataFrame, frequent: dict[int, int], total: int, distinct: int) -> pd.DataFrame:
-    """What the words of one shard add to the scores of all documents."""
-    def column(name: str, kind: object) -> np.ndarray:
-        return np.frombuffer(b"".join(shard[name]), kind)
-
-    ids, learnt = column("ids", np.int64), column("learnt", np.uint8)
-    n_docs = shard["ids"].map(len).to_numpy() // 8
-    tokens = column("pair_tokens", np.uint32)
-    per_row = np.array([np.frombuffer(x, np.uint32).sum() for x in shard["pair_tokens"]], np.int64)
-    doc = column("docs", np.uint32).astype(np.int64) + np.repeat(np.cumsum(n_docs) - n_docs, per_row)
-    words, at = np.unique(column("words", np.uint64), return_inverse=True)
-    word = np.repeat(at, column("word_pairs", np.uint32))
-    before = column("before", np.uint32)
-    pair_of = np.repeat(np.arange(len(tokens)), tokens)
-    seen = np.bincount(pair_of, learnt[doc], len(tokens))
-
+        yield pd.DataFrame(rows, columns=DEALT).astype({"shard": "Int32"})
+
+
+#: What is dealt out by ``task``, and what comes back for each portion.
+DEALT = ["task", "portion", "shard", "words", "word_pairs", "before", "seen", "ids", "docs", "pair_tokens"]
+DEALT_SCHEMA = (
+    "task string, portion string, shard int, words binary, word_pairs binary, before binary, seen binary, "
+    "ids array<string>, docs binary, pair_tokens binary"
+)
+BACK = ["portion", "shard", "counts", "logs", "word_pairs", "ids", "docs", "pair_tokens"]
+BACK_SCHEMA = (
+    "portion string, shard int, counts binary, logs binary, word_pairs binary, ids array<string>, docs binary, pair_tokens binary"
+)
+
+
+def _answered(shard: pd.DataFrame, frequent: dict[int, int], total: int, distinct: int) -> pd.DataFrame:
+    """For each portion the counts of its words of this shard, and what each
+    of its pairs adds to the score of a text.  Rows without a shard go back to
+    their portion as they are."""
+    if shard["shard"].isna().all():
+        return shard.assign(counts=None, logs=None)[BACK]
+    asked, pairs = _unpacked(shard["words"], np.uint64), _unpacked(shard["before"], np.uint32)
+    words, at = np.unique(np.concatenate(asked), return_inverse=True)
+    word = np.repeat(at, np.concatenate(_unpacked(shard["word_pairs"], np.uint32)))
+    before, seen = np.concatenate(pairs), np.concatenate(_unpacked(shard["seen"], np.uint32))
     entries, back = np.unique(word.astype(np.uint64) << np.uint64(32) | before, return_inverse=True)
     count = np.bincount(back, seen)
     alone = np.bincount(word, seen, len(words))
@@ -145,13 +180,31 @@ def _scored(shard: pd.DataFrame, frequent: dict[int, int], total: int, distinct:
     logs[is_known] = trie.log10(position[is_known], before[is_known])
     # A word that is not the end is the word before exactly one other token.
     logs -= np.where(words[word] == END, 0.0, np.log10(alone[word] + PRIOR))
-    per_doc = {
-        "n_tokens": np.bincount(doc, minlength=len(ids)).astype(np.int64),
-        "n_known": np.bincount(doc, is_known[pair_of], len(ids)).astype(np.int64),
-        "base": np.bincount(doc, np.log10(alone[word] + 1)[pair_of], len(ids)),
-        "model": np.bincount(doc, logs[pair_of], len(ids)),
-    }
-    return pd.DataFrame({"doc_id": ids, **per_doc})
+
+    def by_row(values: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
+        return [_packed(part) for part in np.split(values, np.cumsum([len(x) for x in like])[:-1])]
+
+    back = {"counts": by_row(alone[at].astype(np.int64), asked), "logs": by_row(logs.astype(np.float32), pairs)}
+    return shard.assign(**back, word_pairs=None, ids=None, docs=None, pair_tokens=None)[BACK]
+
+
+def _summed(portion: pd.DataFrame) -> pd.DataFrame:
+    """The scores of a portion's documents from the answers for its pairs."""
+    held = portion[portion["shard"].isna()].iloc[0]
+    answers = portion.dropna(subset="shard").sort_values("shard")
+    ids = held["ids"]
+    (doc,) = _unpacked([held["docs"]], _index_type(len(ids)))
+    word_pairs, pair_tokens = _unpacked([held["word_pairs"], held["pair_tokens"]], np.uint32)
+    counts = np.repeat(np.concatenate(_unpacked(answers["counts"], np.int64)), word_pairs)
+    logs = np.concatenate(_unpacked(answers["logs"], np.float32))
+
+    def per_doc(of_pair: np.ndarray) -> np.ndarray:
+        return np.bincount(doc, np.repeat(of_pair, pair_tokens), len(ids))
+
+    return pd.DataFrame({
+        "doc_id": ids, "n_tokens": np.bincount(doc, minlength=len(ids)), "n_known": per_doc(counts > 0).astype(np.int64),
+        "base": per_doc(np.log10(counts + 1)), "model": per_doc(logs),
+    })
 
 
 def score_texts(docs: DataFrame, tokens_per_task: int = 2_000_000) -> DataFrame:
@@ -160,26 +213,24 @@ def score_texts(docs: DataFrame, tokens_per_task: int = 2_000_000) -> DataFrame:
 
     ``score`` is the model's log10 probability of the text and its end, with
     one class for all unknown words; ``base_score`` that of single words with
-    one added to every count.  Null texts are empty.  IDs must be unique and
-    not null; an empty table gives an empty result.  Words before another are
-    told apart by 32-bit hashes."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    one added to every count.  Null texts are empty, repeated rows are scored
+    one by one, and rows without an ID are learnt from.  An empty table gives
+    an empty result.  Words before another are told apart by 32-bit hashes.
+    ``docs`` must be read from files or a checkpoint, so that a task that runs
+    again meets its rows in the same order."""
+    texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     counts = materialize(texts.mapInPandas(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most 1 / FREQUENT words can be that frequent.
     often = {r.word % 2**64: r.n for r in counts.where(F.col("n") > FREQUENT * total).collect()}
     frequent, shards = np.array(list(often), np.uint64), total // tokens_per_task + 1
-    dealt = texts.mapInPandas(
-        lambda it: _dealt(it, frequent, shards),
-        "shard int, words binary, word_pairs binary, before binary, pair_tokens binary, docs binary, ids binary, learnt binary",
-    )
-    parts = dealt.groupBy("shard").applyInPandas(
-        lambda rows: _scored(rows, often, total, distinct), "doc_id long, n_tokens long, n_known long, base double, model double"
-    )
+    dealt = texts.mapInPandas(lambda it: _dealt(it, frequent, shards), DEALT_SCHEMA)
+    answers = dealt.groupBy("task").applyInPandas(lambda rows: _answered(rows, often, total, distinct), BACK_SCHEMA)
+    scored = answers.groupBy("portion").applyInPandas(_summed, "doc_id string, n_tokens long, n_known long, base double, model double")
     learnt_docs = float(often.get(int(END), 0) or (counts.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0))
     base_total, first = float(np.log10(total + distinct + 1)), float(np.log10(learnt_docs + PRIOR))
-    return parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "model"))).select(
-        "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2).alias("held_out"), "n_tokens", "n_known",
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * base_total).alias("base_score"),
-        (F.col("model") - first).alias("score"),
+    return scored.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.crc32(F.col("doc_id").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * base_total).alias("base_score"), (F.col("model") - first).alias("score"),
     )
