@@ -5,10 +5,11 @@ Stateless jobs write through Spark's file sink, whose commit log makes each
 source row land exactly once across stops and restarts.  Whether a
 reader-book edge was seen before is Spark's own streaming state
 (``dropDuplicates``, kept in the state store with the query checkpoint).
-Published counts are merged in ``foreachBatch`` into tables versioned by
-batch ID: batch ``n`` reads version ``n - 1`` and writes version ``n``, so
-a batch that is replayed after a failure rewrites the same version instead
-of counting twice.  State is kept per key in distributed tables (edges,
+Counts are written in ``foreachBatch`` as what each batch adds, under its
+batch ID, and summed when they are read, so a batch writes no more than its
+own keys, and one that is replayed after a failure rewrites its own addition
+instead of counting twice.  Now and then a batch also writes the total so far,
+which later reads start from.  State is kept per key in distributed tables (edges,
 pairs), never as one collection per book.
 
 At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the
@@ -86,9 +87,13 @@ def stream_valid_interactions(spark: SparkSession, tables_dir: str, run_dir: str
     return spark.read.schema(good.schema).parquet(root + "/interactions").select("ds", "user_id", "item_id")
 
 
-class VersionedState:
-    """State tables written once per batch under ``<root>/<name>/batch=<n>``,
-    each finished version marked complete."""
+class SummedState:
+    """Tables of counts by key, kept as the additions of each batch under
+    ``<root>/<name>/batch=<n>`` and, after every ``TOTAL_EVERY`` batches, their
+    total under ``<root>/<name>_total/batch=<n>``.  A finished folder is marked
+    complete."""
+
+    TOTAL_EVERY = 50
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -97,28 +102,38 @@ class VersionedState:
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id:08d}"
 
-    def latest(self, name: str, before: int) -> int | None:
-        done = [
-            int(n.split("=")[1])
-            for n in fs.list_names(self.spark, f"{self.root}/{name}")
-            if n.startswith("batch=") and int(n.split("=")[1]) < before and fs.is_done(self.spark, f"{self.root}/{name}/{n}")
-        ]
-        return max(done) if done else None
-
-    def read(self, name: str, before: int, schema: str) -> DataFrame:
-        v = self.latest(name, before)
-        if v is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(name, v))
+    def finished(self, name: str) -> list[int]:
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/{name}") if n.startswith("batch=")]
+        return [int(n.split("=")[1]) for n in names if fs.is_done(self.spark, f"{self.root}/{name}/{n}")]
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         p = self.path(name, batch_id)
         df.write.mode("overwrite").parquet(p)
         fs.mark_done(self.spark, p)
-        return self.spark.read.parquet(p)
-
-    def final(self, name: str, schema: str) -> DataFrame:
-        return self.read(name, 1 << 62, schema)
+        return self.spark.read.schema(df.schema).parquet(p)
+
+    def read(self, name: str, schema: str, keys: list[str], upto: int | None = None) -> DataFrame:
+        """Counts by key over all batches, or those up to ``upto``."""
+        def wanted(n: int) -> bool:
+            return upto is None or n <= upto
+
+        start = max(filter(wanted, self.finished(name + "_total")), default=-1)
+        paths = [self.path(name, n) for n in self.finished(name) if n > start and wanted(n)]
+        if start >= 0:
+            paths.append(self.path(name + "_total", start))
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+
+    def add(self, delta: DataFrame, name: str, batch_id: int, keys: list[str]) -> DataFrame:
+        """Save what a batch adds; returns it as written."""
+        written = self.write(delta, name, batch_id)
+        if (batch_id + 1) % self.TOTAL_EVERY == 0:
+            schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in delta.schema)
+            # A replayed batch starts from the total before it, not its own.
+            before = self.read(name, schema, keys, batch_id - 1)
+            total = before.unionByName(written).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in delta.columns if c not in keys))
+            self.write(total, name + "_total", batch_id)
+        return written
 
 
 def tagged_edges(interactions: DataFrame, keys: list[str]) -> DataFrame:
@@ -146,35 +161,29 @@ def _start_batches(tagged: DataFrame, per_batch, checkpoint: str):
 
 def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigger=None):
     root = work_dir(spark, name, run_dir)
-    state = VersionedState(spark, root)
+    state = SummedState(spark, root)
     key_schema = ", ".join(f"{k} {'date' if k == 'ds' else 'string'}" for k in keys)
     schema = f"{key_schema}, n_users bigint, n_reads bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy(*keys).agg(
-            F.sum("first").cast("bigint").alias("d_users"), F.sum("read").cast("bigint").alias("d_reads")
+            F.sum("first").cast("bigint").alias("n_users"), F.sum("read").cast("bigint").alias("n_reads")
         )
-        prev = state.read("counts", batch_id, schema)
-        merged = prev.join(delta, keys, "full_outer").select(
-            *keys,
-            (F.coalesce("n_users", F.lit(0)) + F.coalesce("d_users", F.lit(0))).cast("bigint").alias("n_users"),
-            (F.coalesce("n_reads", F.lit(0)) + F.coalesce("d_reads", F.lit(0))).cast("bigint").alias("n_reads"),
-        )
-        merged = state.write(merged, "counts", batch_id)
+        delta = state.add(delta, "counts", batch_id, keys)
         if "ds" in keys:
             # A day is complete when a later one arrives; each is published
             # by the batch that completes it.
-            newest = merged.agg(F.max("ds")).first()[0]
+            opened = state.read("counts", schema, keys, batch_id - 1).agg(F.max("ds")).first()[0]
+            newest = max(filter(None, [opened, delta.agg(F.max("ds")).first()[0]]), default=None)
             if newest is not None:
-                opened = prev.agg(F.max("ds")).first()[0]
-                done = merged.where(F.col("ds") < F.lit(newest))
+                done = state.read("counts", schema, keys, batch_id).where(F.col("ds") < F.lit(newest))
                 state.write(done if opened is None else done.where(F.col("ds") >= F.lit(opened)), "complete_days", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
     _run(_start_batches(tagged_edges(valid_interactions(src), keys), per_batch, root + "/_checkpoint"))
     if "ds" in keys:
         # The end of the input completes the day that is still open.
-        counts = state.final("counts", schema)
+        counts = state.read("counts", schema, keys)
         last = counts.agg(F.max("ds")).first()[0]
         if last is not None:
             counts.where(F.col("ds") == F.lit(last)).write.mode("overwrite").parquet(root + "/last_day")
@@ -206,9 +215,9 @@ def stream_item_readers(
     spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per book, distinct readers and reads over everything streamed so far;
-    counts are republished after every batch."""
+    every batch adds its counts."""
     state, schema = _counting_stream(spark, tables_dir, run_dir, "stream-item-readers", ["item_id"], max_files_per_trigger)
-    return state.final("counts", schema).select("item_id", "n_users", "n_reads")
+    return state.read("counts", schema, ["item_id"]).select("item_id", "n_users", "n_reads")
 
 
 def stream_daily_item_readers(
@@ -220,7 +229,7 @@ def stream_daily_item_readers(
     state, schema = _counting_stream(
         spark, tables_dir, run_dir, "stream-daily-item-readers", ["ds", "item_id"], max_files_per_trigger
     )
-    return state.final("counts", schema).select("ds", "item_id", "n_users", "n_reads")
+    return state.read("counts", schema, ["ds", "item_id"]).select("ds", "item_id", "n_users", "n_reads")
 
 
 PAIR_SCHEMA = "item_a string, item_b string, n_both bigint"
@@ -240,11 +249,11 @@ def stream_item_jaccard(
     appended to a table per batch so a reader's earlier books can be
     found), per-book reader counts and shared-reader counts of book pairs
     (``item_a < item_b``).  A batch's new edges add, per reader,
-    the pairs between its new books and all its books; then the pair and
-    book counts are merged.  The similarity is read off the state for books
+    the pairs between its new books and all its books, and writes only
+    what it adds to the pair and book counts.  The similarity is read off the state for books
     with at least ``min_users`` readers."""
     root = work_dir(spark, "stream-item-jaccard", run_dir)
-    state = VersionedState(spark, root)
+    state = SummedState(spark, root)
     size_schema = "item_id string, n_users bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -270,22 +279,14 @@ def stream_item_jaccard(
             .select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_both"))
         )
-        delta = nn.unionByName(no).groupBy("item_a", "item_b").agg(F.sum("n_both").cast("bigint").alias("d"))
-        prev = state.read("pairs", batch_id, PAIR_SCHEMA)
-        pairs = prev.join(delta, ["item_a", "item_b"], "full_outer").select(
-            "item_a", "item_b", (F.coalesce("n_both", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n_both")
-        )
-        state.write(pairs, "pairs", batch_id)
-        dsize = new.groupBy("item_id").agg(F.count(F.lit(1)).alias("d"))
-        sizes = state.read("sizes", batch_id, size_schema).join(dsize, "item_id", "full_outer").select(
-            "item_id", (F.coalesce("n_users", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n_users")
-        )
-        state.write(sizes, "sizes", batch_id)
+        added = nn.unionByName(no).groupBy("item_a", "item_b").agg(F.sum("n_both").cast("bigint").alias("n_both"))
+        state.add(added, "pairs", batch_id, ["item_a", "item_b"])
+        state.add(new.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users")), "sizes", batch_id, ["item_id"])
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
     _run(_start_batches(tagged_edges(valid_interactions(src), ["item_id"]), per_batch, root + "/_checkpoint"))
-    sizes = state.final("sizes", size_schema).where(F.col("n_users") >= min_users)
-    pairs = state.final("pairs", PAIR_SCHEMA)
+    sizes = state.read("sizes", size_schema, ["item_id"]).where(F.col("n_users") >= min_users)
+    pairs = state.read("pairs", PAIR_SCHEMA, ["item_a", "item_b"])
     sa = sizes.select(F.col("item_id").alias("item_a"), F.col("n_users").alias("n_a"))
     sb = sizes.select(F.col("item_id").alias("item_b"), F.col("n_users").alias("n_b"))
     up = pairs.join(sa, "item_a").join(sb, "item_b")

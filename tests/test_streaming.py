@@ -99,3 +99,14 @@ def test_parsed_events_are_stored_by_day(spark, scratch):
 def test_each_completed_day_is_published_once(spark, scratch):
     got = st.stream_daily_item_readers(spark, tables("sf0.001"), run_dir=scratch)
     assert spark_rows(st.completed_days(spark, scratch)) == spark_rows(got)
+
+
+def test_totals_replace_earlier_additions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(st.SummedState, "TOTAL_EVERY", 2)
+    state = st.SummedState(spark, scratch)
+    for batch in (0, 1, 1, 2):  # batch 1 is replayed
+        rows = spark.createDataFrame([("a", 1), (f"b{batch}", 10)], "k string, n bigint")
+        state.add(rows, "counts", batch, ["k"])
+    assert state.finished("counts_total") == [1]
+    got = {r.k: r.n for r in state.read("counts", "k string, n bigint", ["k"]).collect()}
+    assert got == {"a": 3, "b0": 10, "b1": 10, "b2": 10}
