@@ -8,6 +8,7 @@ over the possible amounts of room finds that window in logarithmic time.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 END = 0
 #: Word encodings kept per process; most words of a text repeat.
 CACHE = 400_000
+#: The faster tokenizer's stack overflows on about a million white-space
+#: characters in a row; texts with runs of this length don't go through it.
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 
 #: How byte-level tokenizers of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +67,8 @@ class Encoder:
     Byte-level tokenizers never merge across the space before a word, so
     words are encoded once, with their space, and looked up afterwards.  New
     words go through a faster implementation of the same vocabulary; texts
-    that hold a special token's string go through the tokenizer itself."""
+    that hold a special token's string or a very long run of white space go
+    through the tokenizer itself."""
 
     def __init__(self, path: str) -> None:
         import tiktoken
@@ -76,7 +82,7 @@ class Encoder:
         self._known = Words(tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self._special):
+        if any(s in text for s in self._special) or (len(text) >= LONG_RUN and LONG_SPACE.search(text)):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self._known) > CACHE:
             self._known.clear()

@@ -113,6 +113,13 @@ def test_sequences_hold_every_token_once(docs, rows):
         assert s.offset.tolist() == [0, *np.cumsum(s.length)[:-1]] and s.length.sum() <= 256
 
 
+def test_very_long_white_space_is_encoded():
+    tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(TOKENIZER)
+    encoder = packing.Encoder(TOKENIZER)
+    for text in ("a" + " " * 1_200_000 + "b", "a b" + "\n" * 1_200_000 + "c d"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_tightest_window_is_found():
     rng, open_windows, rooms = random.Random(0), packing.OpenWindows(64), {}
     for i in range(2000):
