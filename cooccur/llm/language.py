@@ -6,7 +6,8 @@ usually publishes.  A byte trigram model gives the likelihood of the text.
 How reliable declarations and suffixes are is learned by counting them
 against the languages that the texts alone suggest, and the prior of a host
 is its own counts smoothed by those of its domain, which are smoothed by
-those of the whole corpus.
+those of the whole corpus.  Texts in a language that the model does not know,
+or in none, fit a model of arbitrary bytes better than any language.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ FEATURES = 1 << 13
 INDEPENDENT = 60.0
 #: Observations that a parent's distribution weighs as much as.
 STRENGTH = 5.0
+#: Stands for every language that is not in the model, and for none.
+UNKNOWN = "und"
+#: Share of a text in a known language that may be anything, such as numbers.
+NOISE = 0.1
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -91,7 +96,7 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray], threshold: float = 0
     host``): ``id, language, posterior, text_language, accepted``.
 
     A row is accepted when the posterior of its best language reaches
-    ``threshold``.  Missing evidence is a value of its own that says little;
+    ``threshold`` and that language is not ``UNKNOWN``.  Missing evidence is a value of its own that says little;
     a text of less than three bytes is judged by the rest.  Without a single
     language in the model, languages are null and everything is accepted."""
     names = list(model)
@@ -99,7 +104,10 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray], threshold: float = 0
         none = F.lit(None)
         return rows.select("id", none.cast("string").alias("language"), none.cast("double").alias("posterior"),
                            none.cast("string").alias("text_language"), F.lit(True).alias("accepted"))
-    weights = np.array([model[k] for k in names]).T
+    anything = np.full(FEATURES, -np.log(FEATURES))
+    known = [np.logaddexp(np.log(1 - NOISE) + model[k], np.log(NOISE) + anything) for k in names]
+    weights = np.array([*known, anything]).T
+    names.append(UNKNOWN)
     keys = ["declared", "suffix", "domain", "host"]
     texts = rows.select("id", *(F.col(k).cast("string").alias(k) for k in keys), F.coalesce("text", F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -127,9 +135,10 @@ def identify(rows: DataFrame, model: dict[str, np.ndarray], threshold: float = 0
     final = judged.withColumn("_e", evidence).withColumn("_top", F.array_max("_e"))
     posterior = 1 / F.aggregate("_e", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_top")))
     labels = F.array(*map(F.lit, names))
+    language = F.get(labels, (F.array_position("_e", F.col("_top")) - 1).cast("int"))
     return final.select(
-        "id", F.get(labels, (F.array_position("_e", F.col("_top")) - 1).cast("int")).alias("language"), posterior.alias("posterior"),
-        F.get(labels, F.col("best")).alias("text_language"), (posterior >= threshold).alias("accepted"),
+        "id", language.alias("language"), posterior.alias("posterior"), F.get(labels, F.col("best")).alias("text_language"),
+        ((posterior >= threshold) & (language != UNKNOWN)).alias("accepted"),
     )
 
 

@@ -1,11 +1,13 @@
 """The corpus operators against brute force, round trips and held-out text."""
 
+import base64
 import os
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cooccur.llm import (
     chat, embedding_dedup, exact_dedup, language, lm_scoring, minhash_dedup, mixing, ngram_trie, packing, personal_data, sharding,
@@ -168,6 +170,23 @@ def test_languages_are_told_apart(spark):
     assert all(got[i] == k for i, _, k in table[100:]) and 999 in got
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    rng = random.Random(5)
+    parts = {"xx": ["lo", "mi", "ra", "ne"], "yy": ["sch", "ung", "ein", "zu"]}
+    table = [(i, " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(40)), k, "s") for i in range(200) for k in [["xx", "yy"][i % 2]]]
+    # Made-up texts in other languages and in none.
+    others = ["今天天气很好，我们一起去公园散步，然后回家吃饭。", "Сегодня хорошая погода, и мы пошли гулять в парк.",
+              base64.b64encode(rng.randbytes(300)).decode(), " ".join(str(rng.randrange(10**6)) for _ in range(50))]
+    clean = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+    mixed = clean.union(spark.createDataFrame([(1000 + i, t, None, "s") for i, t in enumerate(others)], clean.schema))
+    assert sorted(r.doc_id for r in language.identified_documents(mixed).collect()) == list(range(200))
+    model = language.fit(clean.select("text", F.col("lang").alias("language")))
+    pages = spark.createDataFrame([(i, "http://a.example/xx/", f'<html lang="xx">{t}</html>') for i, t in enumerate([*others, table[0][1]])],
+                                  "page_id long, url string, html string")
+    got = {r.id: (r.language, r.accepted) for r in language.identify(language.page_evidence(pages), model).collect()}
+    assert got == {i: (language.UNKNOWN, False) for i in range(4)} | {4: ("xx", True)}
+
+
 def test_compact_sequences():
     rng = np.random.default_rng(1)
     for n, top in ((1, 5), (10, 100), (1000, 2**40), (5000, 6000), (3000, 2**52)):
