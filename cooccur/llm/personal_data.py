@@ -1,17 +1,20 @@
 """Finding personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form.  A word can reveal one of them as well: where a name stands next
-to the same address again and again and hardly anywhere else, removing the
+their form.  A word can reveal one of them as well: where a name stands in
+the same texts as an address again and again and hardly anywhere else, removing the
 address alone protects nobody.  Following the information-theoretic view of
 disclosure (Sanchez and Batet, "C-sanitized", 2016), a word reveals an item
 when their pointwise mutual information comes close to the information that
 the item itself carries, both estimated from how often they occur in the
-corpus.  Such words are marked next to the item they reveal.
+corpus: in how many different texts.  Such words are marked wherever they
+stand in a text with the item they reveal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +31,12 @@ FORMS = {
 }
 #: What a text must hold for an item of the kind to be in it.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-#: Words this many characters around an item count as standing next to it.
-NEAR = 60
-TERM = r"\p{L}{4,}+"
+LETTER = r"[\p{L}\p{M}]"
+TERM = LETTER + "{4,}+"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def _found(text: Column, form: str) -> Column:
+def _found(text: Column, form: str | Column) -> Column:
     """All matches with their code point positions.  The text between the
     matches gives the distance from one to the next."""
     matches = F.regexp_extract_all(text, F.lit(form), F.lit(0))
@@ -92,46 +94,59 @@ def _labelled(spans: Column, kind: str, rank: int) -> Column:
     )
 
 
-def _around(item: Column) -> Column:
-    """The item with the text next to it."""
-    first = F.greatest(item["start"] - NEAR, F.lit(0))
-    return F.substring(F.col("text"), first + 1, item["end"] + NEAR - first)
+def _replaced(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """The text with a label in place of every span.  Spans come by start and
+    may overlap; a label is made from the span and the end of those before."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
+    def add(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        parts = F.concat(done["parts"], F.array(before, label(span, done["at"])))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
 
-def revealing_terms(items: DataFrame, texts: DataFrame, share: float, support: int) -> DataFrame:
-    """``doc_id, start, rank, end, kind, value``: the words next to an item
-    whose mutual information with it is at least ``share`` of the item's own
-    information, in at least ``support`` different surroundings."""
-    near = items.select("doc_id", F.explode(F.arrays_zip("items", "around")).alias("i")).select(
-        "doc_id", F.concat_ws(":", "i.items.kind", F.lower("i.items.value")).alias("item"), "i.items.start", "i.items.end",
-        F.col("i.around").alias("near"),
-    )
-    places = near.select("item", "near").distinct().groupBy("item").agg(F.count("*").alias("n_item"))
-    known = materialize(places.where(F.col("n_item") >= support))
-    first = F.greatest(F.col("start") - NEAR, F.lit(0))
-    words = (
-        near.join(known, "item")
-        .select("doc_id", "item", "n_item", "near", "start", "end", first.alias("_from"), F.explode(_found(F.col("near"), TERM)).alias("w"))
-        .where((F.col("w.start") > 0) & (F.col("w.end") < F.length("near")))
-        .select("doc_id", "item", "n_item", "near", "start", "end", F.lower("w.value").alias("term"),
-                (F.col("_from") + F.col("w.start")).alias("w_start"), (F.col("_from") + F.col("w.end")).alias("w_end"))
-        .where("w_end <= start or w_start >= end")
+    whole = F.aggregate(spans, start, add, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def _blanked(text: Column, items: Column) -> Column:
+    """The text with blanks for its items; all positions stay."""
+    return _replaced(text, items, lambda s, at: F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))))
+
+
+def revealing_words(found: DataFrame, share: float, support: int) -> DataFrame | None:
+    """``doc_id, forms``: the words, as written, whose mutual information with
+    an item of the same text is at least ``share`` of the item's own
+    information, in at least ``support`` different texts.  Equal texts count
+    once, under their least ID.  None if no item is in enough texts."""
+    repeated = found.groupBy("text_key").agg(F.min("doc_id").alias("_kept"), F.count("*").alias("_n")).where("_n > 1")
+    copies = materialize(found.select("doc_id", "text_key").join(repeated, "text_key").where("doc_id > _kept").select("doc_id"))
+    once = found.join(copies, "doc_id", "left_anti")
+    n = once.count()
+    places = materialize(
+        once.select("doc_id", F.explode("items").alias("i")).select("doc_id", F.concat_ws(":", "i.kind", F.lower("i.value")).alias("item")).distinct()
     )
-    words = materialize(words)
-    together = materialize(
-        words.select("item", "n_item", "term", "near").distinct().groupBy("item", "n_item", "term").agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= support)
+    known = materialize(places.groupBy("item").agg(F.count("*").alias("n_item")).where((F.col("n_item") >= support) & (F.col("n_item") < n)))
+    most = known.agg(F.max("n_item")).first()[0]
+    if most is None:
+        return None
+
+    def reach(n_item: Column) -> Column:
+        """No word in more texts than this can reveal the item."""
+        return n * F.pow(n_item / n, F.lit(share)) * (1 + 1e-9)
+
+    terms = once.select(F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
+    spread = materialize(
+        terms.groupBy("term").agg(F.count("*").alias("n_term")).where((F.col("n_term") >= support) & (F.col("n_term") <= reach(F.lit(most))))
     )
-    terms = materialize(together.select("term").distinct())
-    all_words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    spread = materialize(all_words.join(terms, "term").groupBy("term").agg(F.count("*").alias("n_term")))
-    n = F.lit(float(max(items.count(), 1)))
-    mutual = F.ln(F.col("n_both") * n / (F.col("n_item") * F.greatest("n_term", "n_both")))
-    revealing = together.join(spread, "term").where(mutual >= share * F.ln(n / F.col("n_item"))).where(F.col("n_item") < n)
-    return words.join(materialize(revealing.select("item", "term")), ["item", "term"]).select(
-        "doc_id", F.col("w_start").alias("start"), F.lit(len(FORMS)).alias("rank"), F.col("w_end").alias("end"),
-        F.lit("term").alias("kind"), F.col("term").alias("value"),
-    ).distinct()
+    held = places.join(known, "item")
+    words = once.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("words").alias("word"))
+    words = words.withColumn("term", F.lower("word")).join(spread, "term")
+    pairs = materialize(held.join(words, "doc_id").where(F.col("n_term") <= reach(F.col("n_item"))))
+    key = ["item", "n_item", "term", "n_term"]
+    together = pairs.select("doc_id", *key).distinct().groupBy(*key).agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
+    mutual = F.ln(F.col("n_both") * F.lit(float(n)) / (F.col("n_item") * F.col("n_term")))
+    revealing = materialize(together.where(mutual >= share * F.ln(F.lit(float(n)) / F.col("n_item"))).select("item", "term"))
+    return materialize(pairs.join(revealing, ["item", "term"]).groupBy("doc_id").agg(F.collect_set("word").alias("forms")))
 
 
 def personal_data(
@@ -142,14 +157,22 @@ def personal_data(
     exclusive.
 
     ``items`` are found by their form alone.  A null text is empty and an
-    empty table gives an empty result.  IDs must be unique: rows that repeat
-    an ID share their terms."""
+    empty table gives an empty result.  IDs must be unique."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    words = F.array_distinct(F.regexp_extract_all(_blanked(F.col("text"), F.col("items")), F.lit(TERM), F.lit(0)))
     found = materialize(
-        texts.withColumn("items", base_items(F.col("text"))).select("doc_id", "items", F.transform("items", _around).alias("around"))
+        texts.withColumn("items", base_items(F.col("text"))).select("doc_id", F.md5("text").alias("text_key"), "items", words.alias("words"))
     )
-    terms = revealing_terms(found, texts, share, support)
-    per_doc = materialize(
-        terms.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "value"))).alias("terms"))
+    revealing = revealing_words(found, share, support)
+    spans = found.select("doc_id", "text_key", "items")
+    if revealing is None:
+        return spans.select("doc_id", "items", F.lit(None).cast(found.schema["items"].dataType).alias("terms"))
+    form = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("forms", "|"), F.lit(f")(?!{LETTER})"))
+    marked = texts.join(spans.join(revealing, "doc_id"), "doc_id").select(
+        "text_key", form.alias("form"), _blanked(F.col("text"), F.col("items")).alias("text")
     )
-    return found.drop("around").join(per_doc, "doc_id", "left")
+    terms = F.transform(_found(F.col("text"), F.col("form")), lambda s: F.struct(
+        s["start"].alias("start"), F.lit(len(FORMS)).alias("rank"), s["end"].alias("end"), F.lit("term").alias("kind"), F.lower(s["value"]).alias("value")
+    ))
+    per_text = materialize(marked.select("text_key", terms.alias("terms")))
+    return spans.join(per_text, "text_key", "left").select("doc_id", "items", "terms")

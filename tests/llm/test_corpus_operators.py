@@ -159,6 +159,17 @@ def test_personal_data_and_a_revealing_name(spark):
     assert all(texts[i][t.start : t.end].lower() == t.value for i in range(6) for t in got[i].terms)
 
 
+def test_revealing_words_count_by_different_texts(spark):
+    # Made-up people and addresses: a long footer shared by all, and copies.
+    footer = " the same long closing line stands under each of them " * 2
+    texts = [f"Topic{i}x" + footer + "Wilhelmina wil@mail.example.com" + footer for i in range(5)]
+    texts += [f"Bernadette ben@mail.example.com topic{i}" for i in range(3) for _ in range(20)]
+    texts += [f"plain words {'abcdefghij'[i % 10]}{i}" for i in range(200)]
+    got = {r.doc_id: r for r in personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all("wilhelmina" in [t.value for t in got[i].terms] for i in range(5))
+    assert all("bernadette" in [t.value for t in got[i].terms] for i in range(5, 65))
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     parts = {"xx": ["lo", "mi", "ra", "ne"], "yy": ["sch", "ung", "ein", "zu"]}
