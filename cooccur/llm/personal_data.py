@@ -32,7 +32,7 @@ FORMS = {
 #: What a text must hold for an item of the kind to be in it.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 LETTER = r"[\p{L}\p{M}]"
-TERM = LETTER + "{4,}+"
+TERM = LETTER + "++"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 

@@ -170,6 +170,16 @@ def test_revealing_words_count_by_different_texts(spark):
     assert all("bernadette" in [t.value for t in got[i].terms] for i in range(5, 65))
 
 
+def test_short_first_and_distant_names_are_found(spark):
+    # Made-up people and addresses.
+    texts = ["Ann: x1@mail.example.com" + " plain words" * 20 + " 李明" for _ in range(4)]
+    texts = [f"{t} {i}" for i, t in enumerate(texts)] + [f"plain words {i}" for i in range(200)] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.personal_data(docs)
+    got = {r.doc_id: r for r in found.collect()}
+    assert all([t.value for t in got[i].terms] == ["ann", "李明"] and texts[i][: got[i].terms[0].end] == "Ann" for i in range(4))
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     parts = {"xx": ["lo", "mi", "ra", "ne"], "yy": ["sch", "ung", "ein", "zu"]}
