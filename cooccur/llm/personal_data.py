@@ -176,3 +176,16 @@ def personal_data(
     ))
     per_text = materialize(marked.select("text_key", terms.alias("terms")))
     return spans.join(per_text, "text_key", "left").select("doc_id", "items", "terms")
+
+
+def sanitized(docs: DataFrame, found: DataFrame, remove: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the spans that ``personal_data`` ``found`` in them
+    replaced by their kind, such as ``[email]``, or removed."""
+    none = F.array().cast(found.schema["items"].dataType)
+    spans = found.select(F.col("doc_id").alias("_id"), F.sort_array(F.concat("items", F.coalesce("terms", none))).alias("_spans"))
+
+    def label(span: Column, at: Column) -> Column:
+        return F.lit("") if remove else F.when(span["start"] >= at, F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise("")
+
+    text = _replaced(F.col(text_col), F.col("_spans"), label)
+    return docs.join(spans, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, text).drop("_id", "_spans")

@@ -170,7 +170,7 @@ def test_revealing_words_count_by_different_texts(spark):
     assert all("bernadette" in [t.value for t in got[i].terms] for i in range(5, 65))
 
 
-def test_short_first_and_distant_names_are_found(spark):
+def test_short_first_and_distant_names_are_found_and_replaced(spark):
     # Made-up people and addresses.
     texts = ["Ann: x1@mail.example.com" + " plain words" * 20 + " 李明" for _ in range(4)]
     texts = [f"{t} {i}" for i, t in enumerate(texts)] + [f"plain words {i}" for i in range(200)] + [None]
@@ -178,6 +178,9 @@ def test_short_first_and_distant_names_are_found(spark):
     found = personal_data.personal_data(docs)
     got = {r.doc_id: r for r in found.collect()}
     assert all([t.value for t in got[i].terms] == ["ann", "李明"] and texts[i][: got[i].terms[0].end] == "Ann" for i in range(4))
+    clean = {r.doc_id: r.text for r in personal_data.sanitized(docs, found).collect()}
+    assert clean[0] == "[term]: [email]" + " plain words" * 20 + " [term] 0" and clean[9] == texts[9] and clean[204] is None
+    assert personal_data.sanitized(docs, found, remove=True).where("doc_id = 1").first().text == ": " + " plain words" * 20 + "  1"
 
 
 def test_languages_are_told_apart(spark):
