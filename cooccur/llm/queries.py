@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from cooccur.sources.tables import read_table
 
-from . import embedding_dedup, exact_dedup, language, lm_scoring, minhash_dedup, mixing, packing, personal_data, sharding
+from . import (
+    embedding_dedup, exact_dedup, language, lexical_search, lm_scoring, minhash_dedup, mixing, packing, personal_data, sharding, spelling,
+    word_tokens,
+)
+
+
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +54,7 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens.
     ``tokenizer`` defaults to the 50k byte-level file in ``TOKENIZER_DIR``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or _tokenizer_file()
     pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), path)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
@@ -88,3 +95,26 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document under a model of the corpus."""
     return lm_scoring.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def documents_like_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best,
+    to find test passages that leaked into the corpus."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=10)
+
+
+def spelling_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual form of every word of the documents.  One occurrence in 97
+    loses a letter first, so there are misspellings whose origin is known."""
+    return spelling.spelling_variants(spelling.corpus_words(read_table(spark, tables_dir, "documents"), misspelt=97))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token IDs and of the text that they give
+    back.  ``tokenizer`` defaults as in :func:`packed_sequences`."""
+    path = tokenizer or _tokenizer_file()
+    decoded = word_tokens.decode_texts(word_tokens.encode_texts(read_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
