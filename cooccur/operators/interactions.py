@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import item_key, reader_id
 from ..sources.read_log import (
+    HEADER_FIELDS,
     INTERACTION_FIELDS,
     MIN_FIELDS,
+    PARAMS_FIELD,
+    SERVER_TIME_FIELD,
     param_text,
     parse_event_log,
     select_event_fields,
@@ -89,6 +92,25 @@ def valid_interactions(lines: DataFrame) -> DataFrame:
     return keep_rows(ids, ok, ["ds", "user_id", "item_id"])
 
 
+def detailed_interactions(lines: DataFrame, fields=(), params=()) -> DataFrame:
+    """``(ds, user_id, item_id, *fields, *params)``: valid interactions with
+    header fields or ``server_time`` as written, and the text of further
+    parameters."""
+    places = {name: i for i, name in enumerate(HEADER_FIELDS)} | {"server_time": SERVER_TIME_FIELD}
+    split = lines.select("ds", split_line("value").alias("_f"))
+    raw = split.select(
+        "ds", F.size("_f").alias("_n"), F.get("_f", F.lit(PARAMS_FIELD)).alias("_p"),
+        *[F.get("_f", F.lit(places[name])).alias(name) for name in fields],
+    )
+    vals = raw.select(
+        "ds", "_n", *fields, *[param_text("_p", name).alias(name) for name in params],
+        param_text("_p", "uid").alias("_uid"), param_text("_p", "appudid").alias("_dev"), param_text("_p", "gid").alias("_gid"),
+    )
+    ids = vals.select("ds", "_n", *fields, *params, reader_id("_uid", "_dev").alias("user_id"), item_key("_gid").alias("item_id"))
+    ok = (F.col("_n") >= MIN_FIELDS) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    return keep_rows(ids, ok, ["ds", "user_id", "item_id", *fields, *params])
+
+
 def window_interactions(log: DataFrame, as_of: dt.date | str, days: int = 30) -> DataFrame:
     """Valid interactions of the trailing window ending on ``as_of``."""
     return valid_interactions(scan_daily_window(log, as_of, days))

@@ -17,6 +17,8 @@ crawlers have many.  The split is exact: each pair of books is produced once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,25 @@ def co_occurrence_upper(
     return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_both"))
 
 
+def changed_co_occurrence(
+    edges: DataFrame, changed: str, user: str = "user_id", item: str = "item_id", chunk: int = DEFAULT_CHUNK
+) -> DataFrame:
+    """``(item_a, item_b, n_both)`` with ``item_a < item_b``: in how many
+    users' sets both items lie, counting only pairs with at least one edge
+    whose boolean column ``changed`` is true.  Users are split as in
+    :func:`co_occurrence_upper`."""
+    touched = edges.where(F.col(changed)).select(user).distinct()
+    own = edges.join(touched, user, "left_semi")
+    b = _bucketed(own, own.groupBy(user).agg(F.count(F.lit(1)).alias("_d")), user, item, chunk)
+    rep = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    left = b.where(F.col(changed)).select(F.col(user).alias("_u"), F.col("_b").alias("_i"), rep.alias("_j"), F.col(item).alias("x"))
+    right = b.select(F.col(user).alias("_u"), rep.alias("_i"), F.col("_b").alias("_j"), F.col(item).alias("y"), F.col(changed).alias("_both"))
+    # Two changed edges meet twice and count once.
+    once = (F.col("x") != F.col("y")) & (~F.col("_both") | (F.col("x") < F.col("y")))
+    joined = left.join(right, ["_u", "_i", "_j"]).where(once)
+    return joined.groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b")).agg(F.count(F.lit(1)).alias("n_both"))
+
+
 def _jaccard_cols(n_both: str = "n_both", n_a: str = "n_users_a", n_b: str = "n_users_b"):
     n_union = F.col(n_a) + F.col(n_b) - F.col(n_both)
     return n_union, F.col(n_both) / n_union
@@ -280,3 +301,52 @@ def score_against_all(probes: list[str], edges: DataFrame, user: str = "user_id"
     """``score_sets_against_all`` for items of ``edges``, the probe itself
     included.  An item that nobody has read scores zero everywhere."""
     return score_sets_against_all(probes, edges.select(F.col(item).alias("probe_id"), user), edges, user, item)
+
+
+#: Probes of one block in :func:`score_probe_table`.
+PROBE_BLOCK = 1000
+
+
+def score_probe_table(
+    probes: DataFrame, members: DataFrame, edges: DataFrame, user: str = "user_id", item: str = "item_id"
+) -> DataFrame:
+    """``(probe_id, item_id, n_both, n_union, jaccard)`` for every probe of
+    ``probes(probe_id)`` and every item in ``edges``, zeros included.
+
+    ``members`` holds the readers of the probes, ``(probe_id, user)``, who
+    need not occur in ``edges``; a probe without readers has an empty set.
+    The result has a row for every probe and item by definition.  Probes are
+    dealt into blocks and items go once to each block, so no task holds more
+    than a block of probes; shared readers come from a join on the reader."""
+    names = probes.select("probe_id").where(F.col("probe_id").isNotNull()).distinct()
+    sets = members.select("probe_id", F.col(user).alias("_u")).where(F.col("_u").isNotNull()).distinct().join(names, "probe_id", "left_semi")
+    shared = (
+        sets.join(edges.select(F.col(user).alias("_u"), F.col(item).alias("item_id")), "_u")
+        .groupBy("probe_id", "item_id").agg(F.count(F.lit(1)).alias("n_both"))
+    )
+    sized = materialize(names.join(sets.groupBy("probe_id").agg(F.count(F.lit(1)).alias("n_p")), "probe_id", "left").fillna(0, subset=["n_p"]))
+    blocks = -(-sized.count() // PROBE_BLOCK) or 1
+    dealt = sized.withColumn("_block", F.pmod(F.xxhash64("probe_id"), F.lit(blocks)).cast("int"))
+    targets = item_sizes(edges, item, "n_i").select(
+        F.col(item).alias("item_id"), "n_i", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")
+    )
+    out = targets.join(dealt, "_block").join(shared, ["probe_id", "item_id"], "left").fillna(0, subset=["n_both"])
+    n_union = F.col("n_p") + F.col("n_i") - F.col("n_both")
+    return out.select("probe_id", "item_id", "n_both", n_union.alias("n_union"), (F.col("n_both") / n_union).alias("jaccard"))
+
+
+def similarity_by_run(daily_edges: DataFrame, run_dates: list[dt.date], days: int = 30, min_users: int = 10) -> DataFrame:
+    """``(as_of, item_a, item_b, n_both, n_union, jaccard)``: the item
+    similarity of the window ending on each of ``run_dates``, self pairs
+    included, from ``daily_edges(ds, user_id, item_id)``.
+
+    The windows are computed together: a day's edges count for every run
+    whose window holds the day, and readers and books are told apart by run."""
+    ends = F.array(*[F.lit(d) for d in run_dates])
+    held = F.filter(ends, lambda end: (F.col("ds") <= end) & (F.date_add("ds", days - 1) >= end))
+    runs = daily_edges.select(F.explode(held).alias("as_of"), "user_id", "item_id").distinct()
+    keyed = materialize(runs.select(F.struct("as_of", "user_id").alias("user_id"), F.struct("as_of", "item_id").alias("item_id")))
+    scored = pair_scores_from_edges(keyed, min_users)
+    return scored.select(
+        "item_a.as_of", F.col("item_a.item_id").alias("item_a"), F.col("item_b.item_id").alias("item_b"), "n_both", "n_union", "jaccard"
+    )

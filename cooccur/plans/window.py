@@ -34,12 +34,12 @@ parsed AS (
   SELECT ds, value, string_split(value, chr(1)) AS f FROM window_lines
 ),
 tokens AS (
-  SELECT ds, value, f,
+  SELECT ds, value, f, f[23] AS server_time, f[20] AS client_time,
          list_transform(string_split(f[22], chr(2)), lambda e: string_split(e, chr(3))) AS t
   FROM parsed WHERE len(f) >= 23
 ),
 fields AS (
-  SELECT ds, value,
+  SELECT ds, value, server_time, client_time,
     coalesce(list_filter(t, lambda x: regexp_replace(x[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'uid')[-1], NULL) AS t_uid,
     coalesce(list_filter(t, lambda x: regexp_replace(x[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'appudid')[-1], NULL) AS t_dev,
     coalesce(list_filter(t, lambda x: regexp_replace(x[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'gid')[-1], NULL) AS t_gid,
@@ -48,7 +48,7 @@ fields AS (
   FROM tokens
 ),
 vals AS (
-  SELECT ds, value,
+  SELECT ds, value, server_time, client_time,
     CASE WHEN t_uid IS NULL THEN '' WHEN len(t_uid) > 1 THEN t_uid[2] ELSE '' END AS uid,
     CASE WHEN t_dev IS NULL THEN '' WHEN len(t_dev) > 1 THEN t_dev[2] ELSE '' END AS appudid,
     CASE WHEN t_gid IS NULL THEN '' WHEN len(t_gid) > 1 THEN t_gid[2] ELSE '' END AS gid,
@@ -57,7 +57,7 @@ vals AS (
   FROM fields
 ),
 ided AS (
-  SELECT ds, value, uid, appudid, gid, userarea,
+  SELECT ds, value, server_time, client_time, uid, appudid, gid, userarea,
     CASE WHEN uid NOT IN ('', '0', '-1') THEN uid
          WHEN appudid NOT IN ('', '0', '-1') THEN appudid END AS user_id,
     CASE WHEN gid NOT IN ('', '0', '-1') THEN 'i_' || gid END AS item_id

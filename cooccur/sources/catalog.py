@@ -55,11 +55,20 @@ def list_item_keys(catalog: DataFrame) -> DataFrame:
     return catalog.select("item_id", F.explode(F.map_keys("attrs")).alias("key")).distinct()
 
 
+def _smallest_attribute(catalog: DataFrame, key: str, out: str, prefix: str) -> DataFrame:
+    values = catalog.select(
+        F.concat(F.lit(prefix), F.col("item_id")).alias("item_id"), F.try_element_at("attrs", F.lit(key)).alias(out)
+    ).where(F.col(out).isNotNull() & (F.col(out) != ""))
+    return values.groupBy("item_id").agg(F.min(out).alias(out))
+
+
 def item_titles(catalog: DataFrame, prefix: str = ITEM_PREFIX) -> DataFrame:
     """``(item_id, name)``: per book key ``prefix + gid``, the smallest
     non-empty ``name`` attribute among its lines, exactly as written."""
-    names = catalog.select(
-        F.concat(F.lit(prefix), F.col("item_id")).alias("item_id"),
-        F.try_element_at("attrs", F.lit("name")).alias("name"),
-    ).where(F.col("name").isNotNull() & (F.col("name") != ""))
-    return names.groupBy("item_id").agg(F.min("name").alias("name"))
+    return _smallest_attribute(catalog, "name", "name", prefix)
+
+
+def item_genres(catalog: DataFrame, prefix: str = ITEM_PREFIX) -> DataFrame:
+    """``(item_id, genre)``: per book key, the smallest non-empty
+    ``category`` attribute among its lines, exactly as written."""
+    return _smallest_attribute(catalog, "category", "genre", prefix)

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import similarity as sim
-from ..operators.interactions import classify_lines, keep_rows, valid_interactions
+from ..operators.interactions import classify_lines, detailed_interactions, keep_rows, valid_interactions
+from ..operators.reading_order import exact_time, reading_sessions
 from ..plans import fs
 from ..plans.common import work_dir
 from ..plans.window import ALL_DAYS_INTERACTIONS_SQL, EDGES_SQL
@@ -171,13 +172,16 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
         )
         delta = state.add(delta, "counts", batch_id, keys)
         if "ds" in keys:
-            # A day is complete when a later one arrives; each is published
-            # by the batch that completes it.
+            # A day is complete when a later one arrives.  A batch publishes the
+            # days it completes, and once more those that it adds late lines to.
             opened = state.read("counts", schema, keys, batch_id - 1).agg(F.max("ds")).first()[0]
             newest = max(filter(None, [opened, delta.agg(F.max("ds")).first()[0]]), default=None)
             if newest is not None:
                 done = state.read("counts", schema, keys, batch_id).where(F.col("ds") < F.lit(newest))
-                state.write(done if opened is None else done.where(F.col("ds") >= F.lit(opened)), "complete_days", batch_id)
+                changed = delta.select("ds").distinct()
+                if opened is not None:
+                    changed = changed.unionByName(spark.createDataFrame([(opened,)], "ds date"))
+                state.write(done.join(changed.distinct(), "ds", "left_semi").select(*done.columns), "complete_days", batch_id)
 
     src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
     _run(_start_batches(tagged_edges(valid_interactions(src), keys), per_batch, root + "/_checkpoint"))
@@ -191,12 +195,17 @@ def _counting_stream(spark, tables_dir, run_dir, name, keys, max_files_per_trigg
 
 
 def completed_days(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The published days of ``stream_daily_item_readers``, each once."""
+    """The published days of ``stream_daily_item_readers``, each as it was
+    published last."""
     schema = "ds date, item_id string, n_users bigint, n_reads bigint"
-    last = spark.read.schema(schema).parquet(run_dir + "/last_day")
-    day = last.agg(F.max("ds")).first()[0]
-    earlier = spark.read.schema(schema).parquet(run_dir + "/complete_days/*")
-    return earlier.where(F.col("ds") < F.lit(day)).unionByName(last)
+    state = SummedState(spark, run_dir)
+    published = spark.createDataFrame([], schema + ", batch int")
+    for batch in state.finished("complete_days"):
+        published = published.unionByName(spark.read.schema(schema).parquet(state.path("complete_days", batch)).withColumn("batch", F.lit(batch)))
+    last = spark.read.schema(schema).parquet(run_dir + "/last_day").withColumn("batch", F.lit(2**31 - 1))
+    rows = published.unionByName(last)
+    newest = rows.groupBy("ds").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["ds", "batch"], "left_semi").drop("batch")
 
 
 STREAM_ITEM_READERS_SQL = ALL_DAYS_INTERACTIONS_SQL + """
@@ -298,3 +307,69 @@ def stream_item_jaccard(
         F.col("n_users").alias("n_both"), F.col("n_users").alias("n_union"), F.lit(1.0).alias("jaccard"),
     )
     return up.unionByName(down).unionByName(diag)
+
+
+READ_SCHEMA = "user_id string, at timestamp_ntz, item_id string, n bigint"
+
+
+def client_times(interactions: DataFrame, late_days: int = 7) -> DataFrame:
+    """Interactions with ``at``, their client time, and the ``reason`` for
+    which a read can't be placed in a session: ``unreadable`` for no real date
+    and time, ``late`` for one more than ``late_days`` before the arrival day
+    and ``future`` for one after it; else null."""
+    at = exact_time("time")
+    timed = interactions.select("ds", "user_id", "item_id", at.alias("at"))
+    days = F.date_diff(F.col("ds"), F.to_date("at"))
+    reason = F.when(F.col("at").isNull(), "unreadable").when(days > late_days, "late").when(days < 0, "future")
+    return timed.withColumn("reason", reason)
+
+
+def stream_reading_sessions(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, minutes: int = 30, late_days: int = 7, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Sittings of every reader over everything streamed so far: ``(user_id,
+    session_start, session_end, n_reads, n_items)``.
+
+    Phones upload some reads days late, so a read can extend or join sessions
+    of earlier batches.  Batches therefore add their reads, counted by reader,
+    moment and book, to a table, and sessions are drawn from that table: the
+    result is the same however the log is cut into batches, and a batch costs
+    no more than its own lines.  ``left_out`` under ``run_dir`` counts the
+    reads without a usable time by ``ds`` and reason; see
+    :func:`reads_left_out`."""
+    root = work_dir(spark, "stream-sessions", run_dir)
+    state = SummedState(spark, root)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("ds", "reason", "user_id", "at", "item_id").agg(F.count(F.lit(1)).alias("n"))
+        rows = state.write(counted, "batches", batch_id)
+        keys = ["user_id", "at", "item_id"]
+        state.add(rows.where("reason is null").groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n")), "reads", batch_id, keys)
+        left = rows.where("reason is not null").groupBy("ds", "reason").agg(F.sum("n").cast("bigint").alias("n_reads"))
+        state.add(left, "left_out", batch_id, ["ds", "reason"])
+
+    src = log_stream(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger)
+    timed = client_times(detailed_interactions(src, ["time"]), late_days)
+    _run(_start_batches(timed, per_batch, root + "/_checkpoint"))
+    return reading_sessions(state.read("reads", READ_SCHEMA, ["user_id", "at", "item_id"]), minutes)
+
+
+def reads_left_out(spark: SparkSession, run_dir: str) -> DataFrame:
+    """``(ds, reason, n_reads)``: the reads that ``stream_reading_sessions``
+    could not place, over all batches."""
+    return SummedState(spark, run_dir).read("left_out", "ds date, reason string, n_reads bigint", ["ds", "reason"])
+
+
+STREAM_READING_SESSIONS_SQL = ALL_DAYS_INTERACTIONS_SQL + r""",
+timed AS (
+  SELECT ds, user_id, item_id,
+    CASE WHEN regexp_full_match(client_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN TRY_CAST(client_time AS TIMESTAMP) END AS read_at
+  FROM ided WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+),
+usable AS (SELECT * FROM timed WHERE CAST(read_at AS DATE) BETWEEN ds - 7 AND ds),
+breaks AS (
+  SELECT *, coalesce(read_at - lag(read_at) OVER (PARTITION BY user_id ORDER BY read_at) > INTERVAL 30 MINUTE, TRUE) AS opens FROM usable
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY read_at RANGE UNBOUNDED PRECEDING) AS session FROM breaks)
+SELECT user_id, min(read_at) AS session_start, max(read_at) AS session_end, count(*) AS n_reads, count(DISTINCT item_id) AS n_items
+FROM numbered GROUP BY user_id, session"""

@@ -1,8 +1,10 @@
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cooccur.operators import similarity as sim
 from cooccur.operators.interactions import valid_interactions
 from cooccur.plans import daily, incremental, window
 from cooccur.plans.common import read_log
@@ -191,3 +193,39 @@ def test_jobs_without_rejects_or_rows(spark, scratch):
     assert exports.reject_export_lines(spark, scratch + "/clean").count() == 0
     lines_df(spark, []).write.parquet(scratch + "/empty/read_log.parquet")
     assert window.eligible_item_count(spark, scratch + "/empty").first()[0] == 0
+
+
+def test_publishing_an_older_date_changes_nothing(spark, scratch):
+    d = tables("sf0.01")
+    days = [dt.date(2026, 4, 13), dt.date(2026, 4, 14)]
+    want = spark_rows(incremental.publish_neighbor_lists(spark, d, run_dates=days, min_users=6, table_dir=scratch))
+    assert want and {r[2] for r in want} == {days[1]}
+    for again in (days[:1], days[1:], days):
+        assert spark_rows(incremental.publish_neighbor_lists(spark, d, run_dates=again, min_users=6, table_dir=scratch)) == want
+    assert len(os.listdir(scratch)) == 2
+
+
+def test_changes_add_up_to_the_similarities_of_every_day(spark, scratch):
+    d = tables("sf0.01")
+    days = [dt.date(2026, 4, 5) + dt.timedelta(days=i) for i in range(10)]
+    # A first run stops after four days; the next one goes on from there.
+    incremental.similarity_change_feed(spark, d, as_of=days[3], runs=4, min_users=6, state_dir=scratch)
+    rows = incremental.similarity_change_feed(spark, d, min_users=6, state_dir=scratch).collect()
+    table = {}
+    for day in days:
+        for r in (r for r in rows if r.as_of == day):
+            key, value = (r.item_a, r.item_b), (r.n_both, r.n_union, r.jaccard)
+            assert r.change == ("removed" if r.n_both is None else "changed" if key in table else "added") and table.get(key) != value
+            table.pop(key) if r.change == "removed" else table.update({key: value})
+        assert table == {(r.item_a, r.item_b): tuple(r)[2:] for r in window.item_jaccard(spark, d, as_of=day, min_users=6).collect()}
+    assert {r.change for r in rows} == {"added", "removed", "changed"}
+
+
+def test_changed_pairs_of_a_heavy_reader(spark):
+    edges = [("u", f"b{i:02}", i % 7 == 0) for i in range(40)] + [("v", "b00", False), ("v", "b01", True), ("w", "b00", False), ("w", "b03", False)]
+    got = sim.changed_co_occurrence(spark.createDataFrame(edges, "user_id string, item_id string, new boolean"), "new", chunk=5)
+    want = Counter()
+    for user in "uvw":
+        own = [(i, new) for u, i, new in edges if u == user]
+        want.update((a, b) for a, x in own for b, y in own if a < b and (x or y))
+    assert {(r.item_a, r.item_b): r.n_both for r in got.collect()} == want

@@ -1,14 +1,16 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from cooccur.operators import similarity as sim
 from cooccur.operators.interactions import reject_event_lines, valid_interactions
+from cooccur.operators.reading_order import reading_sessions
 from cooccur.plans.common import read_log
 from cooccur.sources.read_log import parse_event_log
 from cooccur.streaming import read_log_stream as st
 from tests.conftest import tables
-from tests.oracle import spark_rows
+from tests.oracle import duck, duck_rows, spark_rows
 
 
 def _split_log(spark, src_dir, dest):
@@ -110,3 +112,39 @@ def test_totals_replace_earlier_additions(spark, scratch, monkeypatch):
     assert state.finished("counts_total") == [1]
     got = {r.k: r.n for r in state.read("counts", "k string, n bigint", ["k"]).collect()}
     assert got == {"a": 3, "b0": 10, "b1": 10, "b2": 10}
+
+
+def test_late_days_are_published_again(spark, scratch):
+    split = _split_log(spark, tables("sf0.001"), scratch + "/tables")
+    os.makedirs(scratch + "/live/read_log.parquet")
+    # The newest days arrive first, then the ones before them.
+    for k in (2, 0, 1):
+        os.link(f"{split}/read_log.parquet/part{k}.parquet", f"{scratch}/live/read_log.parquet/part{k}.parquet")
+        got = st.stream_daily_item_readers(spark, scratch + "/live", run_dir=scratch + "/run")
+        assert spark_rows(st.completed_days(spark, scratch + "/run")) == spark_rows(got)
+
+
+def test_sessions_do_not_depend_on_batches(spark, scratch):
+    split = _split_log(spark, tables("sf0.001"), scratch + "/tables")
+    want = duck_rows(duck(tables("sf0.001")), st.STREAM_READING_SESSIONS_SQL)
+    assert spark_rows(st.stream_reading_sessions(spark, split, run_dir=scratch + "/one")) == want
+    os.makedirs(scratch + "/live/read_log.parquet")
+    for k in (1, 2, 0):
+        os.link(f"{split}/read_log.parquet/part{k}.parquet", f"{scratch}/live/read_log.parquet/part{k}.parquet")
+        got = st.stream_reading_sessions(spark, scratch + "/live", run_dir=scratch + "/run")
+    assert spark_rows(got) == want
+    left = st.reads_left_out(spark, scratch + "/run")
+    assert spark_rows(left) == spark_rows(st.reads_left_out(spark, scratch + "/one"))
+    n_left, n_placed = left.agg(F.sum("n_reads")).first()[0], got.agg(F.sum("n_reads")).first()[0]
+    assert n_left and n_left + n_placed == valid_interactions(read_log(spark, split)).count()
+    assert {r.reason for r in left.collect()} <= {"unreadable", "late", "future"}
+
+
+def test_sessions_join_through_reads_in_between(spark):
+    def at(day, hour, minute, second=0):
+        return dt.datetime(2026, 1, day, hour, minute, second)
+
+    times = [at(1, 23, 20), at(1, 23, 50), at(2, 0, 20), at(2, 0, 50, 1), at(4, 1, 0), at(4, 1, 0)]
+    reads = spark.createDataFrame([("u", t, f"b{i}", 2) for i, t in enumerate(times)], st.READ_SCHEMA)
+    got = [tuple(r) for r in reading_sessions(reads).orderBy("session_start").collect()]
+    assert got == [("u", times[0], times[2], 6, 3), ("u", times[3], times[3], 2, 1), ("u", times[4], times[4], 4, 2)]
