@@ -12,7 +12,9 @@ similarity of 0.85 is missed with a probability of 7 in 100,000.
 Candidates are confirmed on their full sets of shingles.  Groups of copies
 can be large, so the texts that share a table key are first compared with one
 hub, the text that shares most keys with others.  Only pairs that are still
-in different groups after that are compared directly.
+in different groups after that are compared directly, inside the task that
+holds their key.  Two texts mostly share many keys; they meet under the first
+one only, and a text's shingles go only to keys under which it meets another.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ from pyspark.sql import functions as F
 from cooccur.operators.graph import connected_components
 from cooccur.operators.lineage import materialize
 
+from .grouped import pairs_within, whole_groups
+
 #: Keys per collection, and MinHash values per key.
 KEYS, VALUES = 8, 2
-#: Texts of one table key that are paired in one piece.
-CHUNK = 1000
+#: Texts of one table key that are compared in one piece.
+CHUNK = 500
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,12 +74,14 @@ def _signed(batches: Iterator[pd.DataFrame], words: int, seed: int) -> Iterator[
     factors, offsets = rng.integers(0, 2**64, (2, 2 * KEYS * VALUES), dtype=np.uint64)
     factors |= np.uint64(1)
     for batch in batches:
-        sets = [shingles(t, words) for t in batch.text]
-        yield pd.DataFrame({
-            "doc_id": batch.doc_id, "n_shingles": [len(s) for s in sets],
-            "set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-            "keys": [key_values(s, factors, offsets) for s in sets],
-        })
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at : at + 500]
+            sets = [shingles(t, words) for t in part.text]
+            yield pd.DataFrame({
+                "doc_id": part.doc_id, "n_shingles": [len(s) for s in sets],
+                "set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                "keys": [key_values(s, factors, offsets) for s in sets],
+            })
 
 
 def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
@@ -86,8 +92,8 @@ def _sets(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]
 
 
 def _table_keys(signed: DataFrame) -> DataFrame:
-    """``doc_id, table_key`` for the keys that several texts share.  A table
-    key can only be shared where both of its halves are, so the halves that
+    """``doc_id, table, table_key`` for the keys that several texts share;
+    ``table`` is the number of the table.  A key can only be shared where both of its halves are, so the halves that
     occur once are left out before any pair of halves is formed."""
     halves = materialize(signed.select("doc_id", F.posexplode("keys").alias("half", "key")))
     shared = materialize(halves.groupBy("half", "key").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"))
@@ -95,7 +101,9 @@ def _table_keys(signed: DataFrame) -> DataFrame:
     first, second = F.filter("_h", lambda h: h["half"] < KEYS), F.filter("_h", lambda h: h["half"] >= KEYS)
     return kept.select("doc_id", F.explode(first).alias("a"), second.alias("_second")).select(
         "doc_id", "a", F.explode("_second").alias("b")
-    ).select("doc_id", F.xxhash64("a.half", "a.key", "b.half", "b.key").alias("table_key"))
+    ).select(
+        "doc_id", (F.col("a.half") * KEYS + F.col("b.half") - KEYS).alias("table"), F.xxhash64("a.half", "a.key", "b.half", "b.key").alias("table_key")
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,10 +125,11 @@ def _hub_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).distinct(), hubs
 
 
-def _open_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share a table key, were not compared through its hub
-    and are still in different groups, unless they cannot be similar enough:
-    a shingle that no other of these texts has is in no intersection."""
+def _open_blocks(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The texts that share a table key with texts of other groups and were
+    not compared through its hub, dealt into blocks; two texts of a large key
+    meet in one block.  Texts that cannot be similar enough to any other are
+    left out: a shingle that no other of these texts has is in no intersection."""
     grouped = materialize(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id"))
     split = materialize(
         grouped.groupBy("table_key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b").select("table_key")
@@ -132,23 +141,83 @@ def _open_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: Da
         .agg(F.count("*").alias("_n"), F.min("doc_id").alias("doc_id")).where("_n = 1")
         .groupBy("doc_id").agg(F.count("*").alias("_alone"))
     )
-    sizes = materialize(
+    sizes = (
         held.select("doc_id", F.size("shingles").alias("size")).join(materialize(alone), "doc_id", "left")
         .select("doc_id", "size", (F.col("size") - F.coalesce("_alone", F.lit(0))).alias("common"))
         .where(100 * F.col("common") >= percent * F.col("size"))
     )
+    known = materialize(sizes.join(signed.select("doc_id", "keys"), "doc_id"))
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
-    rows = left.join(sizes, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), chunks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), chunks - 1))
+    rows = left.join(known, "doc_id").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks).cast("int")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), chunks - 1))
+    )
+    return rows.select(
+        F.xxhash64("table_key", F.least("chunk", "_other"), F.greatest("chunk", "_other")).alias("block"),
+        "table", "doc_id", "component", "size", "common", "keys", "chunk", (F.col("chunk") != F.col("_other")).alias("chunks_differ"),
     )
-    a = rows.select("table_key", F.col("own").alias("x"), F.col("other").alias("y"), F.struct("doc_id", "component", "size", "common").alias("a"))
-    b = rows.select("table_key", F.col("other").alias("x"), F.col("own").alias("y"), F.struct("doc_id", "component", "size", "common").alias("b"))
-    most = F.least("a.common", "b.common")
-    possible = 100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)
-    apart = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, ["table_key", "x", "y"]).where(apart & possible).select(
-        F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")
-    ).distinct()
+
+
+def _meetings(frame: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs that a frame of whole blocks has to compare:
+    texts of different groups that can be similar enough, under the first
+    table that they share."""
+    component, size, common, chunk, table, two = (
+        frame[c].to_numpy() for c in ("component", "size", "common", "chunk", "table", "chunks_differ")
+    )
+    keys = np.stack(frame["keys"].to_numpy())
+    for a, b in pairs_within(frame.block.to_numpy()):
+        most = np.minimum(common[a], common[b])
+        keep = (component[a] != component[b]) & (100 * most >= percent * (size[a] + size[b] - most)) & ((chunk[a] != chunk[b]) == two[a])
+        a, b = a[keep], b[keep]
+        # A table is shared when both halves of its key are.
+        equal = keys[a] == keys[b]
+        first = equal[:, :KEYS].argmax(axis=1) * KEYS + equal[:, KEYS:].argmax(axis=1)
+        once = first == table[a]
+        yield a[once], b[once]
+
+
+def _needed(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """The rows that meet another one in their block."""
+    for frame in whole_groups(batches, "block", rows=5000):
+        met = np.zeros(len(frame), bool)
+        for a, b in _meetings(frame, percent):
+            met[a] = met[b] = True
+        yield frame[met]
+
+
+def _linked(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Links ``src, dst`` that join the groups of each block: pairs whose
+    groups are joined already are not compared again."""
+    for frame in whole_groups(batches, "block", rows=1000):
+        sets = [set(s.tolist()) for s in frame.shingles]
+        ids, component = frame.doc_id.tolist(), frame.component.tolist()
+        into: dict[int, int] = {}
+
+        def group(of: int) -> int:
+            while of in into:
+                of = into[of]
+            return of
+
+        links = []
+        for left, right in _meetings(frame, percent):
+            for a, b in zip(left.tolist(), right.tolist()):
+                one, other = group(component[a]), group(component[b])
+                if one == other:
+                    continue
+                both = len(sets[a] & sets[b])
+                if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                    into[max(one, other)] = min(one, other)
+                    links.append((ids[a], ids[b]))
+        yield pd.DataFrame(links, columns=["src", "dst"])
+
+
+def _remaining_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of different groups, from their full sets."""
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("block").sortWithinPartitions("block", "doc_id")
+
+    needed = materialize(dealt(blocks).mapInPandas(lambda it: _needed(it, percent), blocks.schema))
+    return dealt(needed.join(sets, "doc_id")).mapInPandas(lambda it: _linked(it, percent), "src long, dst long")
 
 
 def near_duplicates(
@@ -159,15 +228,16 @@ def near_duplicates(
     Texts are linked when their sets of ``words``-word shingles have at least
     ``percent`` of their union in common; ``component_id`` is the smallest ID
     reachable by links.  Null texts and texts without words link with
-    nothing, equal sets always link.  IDs must be unique and not null; an
-    empty table gives an empty result."""
+    nothing, equal sets always link.  Rows that repeat an ID and its text are
+    one document, listed as often as they come; an ID must not be null or
+    stand for different texts.  An empty table gives an empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = materialize(
         texts.mapInPandas(lambda it: _signed(it, words, seed), "doc_id long, n_shingles long, set_id binary, keys array<long>")
     )
     some = signed.where("n_shingles > 0")
     equal = materialize(some.groupBy("set_id").agg(F.min("doc_id").alias("rep")))
-    reps = some.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    reps = some.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     tables = materialize(_table_keys(reps))
     counts = materialize(tables.groupBy("table_key").agg(F.count("*").alias("n")).where("n > 1"))
     members = materialize(tables.join(counts, "table_key"))
@@ -179,7 +249,8 @@ def near_duplicates(
     links = materialize(_confirmed(materialize(to_hubs), sets, percent))
     vertices = candidates.withColumnRenamed("doc_id", "id")
     groups = materialize(connected_components(vertices, links))
-    rest = materialize(_confirmed(materialize(_open_pairs(members, hubs, groups, sets, percent)), sets, percent))
+    blocks = _open_blocks(members, hubs, groups, sets, reps, percent)
+    rest = materialize(_remaining_links(blocks, sets, percent))
     final = materialize(connected_components(vertices, links.unionByName(rest)).select(F.col("id").alias("rep"), "component"))
     of_set = materialize(equal.join(final, "rep", "left").select("set_id", F.coalesce("component", "rep").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))

@@ -153,8 +153,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them.  ``doc_id`` must
-    be unique."""
-    taken = mix_sources(docs, weights, seed).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    repeated = docs.join(materialize(taken), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_id", "_copies", "_copy")
+    """The rows of ``docs`` as often as the mix takes them, with all their
+    columns; see :func:`mix_sources` for nulls and repeated rows.
+
+    The draw is decided on the rows themselves from two small tables, so the
+    texts stay where they are."""
+    plan = sampling_plan(materialize(document_sizes(docs)), weights, seed)
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "source", size.alias("size"))
+    taken = with_copies(rows, plan, seed).where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

@@ -113,17 +113,30 @@ def _blanked(text: Column, items: Column) -> Column:
     return _replaced(text, items, lambda s, at: F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))))
 
 
-def revealing_words(found: DataFrame, share: float, support: int) -> DataFrame | None:
+def _words_outside(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, words``: the words of every text outside its items.  Only
+    texts with items are looked up; the others are read as they are."""
+    items = found.where(F.size("items") > 0).select(F.col("doc_id").alias("_found"), "items")
+    blanked = F.when(F.col("items").isNull(), F.col("text")).otherwise(_blanked(F.col("text"), F.col("items")))
+    held = texts.join(items, F.col("doc_id") == F.col("_found"), "left").select("doc_id", blanked.alias("text"))
+    return held.select("doc_id", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("words"))
+
+
+def revealing_words(texts: DataFrame, found: DataFrame, share: float, support: int) -> DataFrame | None:
     """``doc_id, forms``: the words, as written, whose mutual information with
     an item of the same text is at least ``share`` of the item's own
     information, in at least ``support`` different texts.  Equal texts count
-    once, under their least ID.  None if no item is in enough texts."""
+    once, under their least ID.  None if no item is in enough texts.
+
+    Words are counted straight from the texts, and kept only for texts that
+    hold an item of which there are enough."""
     repeated = found.groupBy("text_key").agg(F.min("doc_id").alias("_kept"), F.count("*").alias("_n")).where("_n > 1")
     copies = materialize(found.select("doc_id", "text_key").join(repeated, "text_key").where("doc_id > _kept").select("doc_id"))
     once = found.join(copies, "doc_id", "left_anti")
     n = once.count()
     places = materialize(
-        once.select("doc_id", F.explode("items").alias("i")).select("doc_id", F.concat_ws(":", "i.kind", F.lower("i.value")).alias("item")).distinct()
+        once.where(F.size("items") > 0).select("doc_id", F.explode("items").alias("i"))
+        .select("doc_id", F.concat_ws(":", "i.kind", F.lower("i.value")).alias("item")).distinct()
     )
     known = materialize(places.groupBy("item").agg(F.count("*").alias("n_item")).where((F.col("n_item") >= support) & (F.col("n_item") < n)))
     most = known.agg(F.max("n_item")).first()[0]
@@ -134,14 +147,15 @@ def revealing_words(found: DataFrame, share: float, support: int) -> DataFrame |
         """No word in more texts than this can reveal the item."""
         return n * F.pow(n_item / n, F.lit(share)) * (1 + 1e-9)
 
-    terms = once.select(F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
-    spread = materialize(
-        terms.groupBy("term").agg(F.count("*").alias("n_term")).where((F.col("n_term") >= support) & (F.col("n_term") <= reach(F.lit(most))))
-    )
-    held = places.join(known, "item")
-    words = once.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("words").alias("word"))
-    words = words.withColumn("term", F.lower("word")).join(spread, "term")
-    pairs = materialize(held.join(words, "doc_id").where(F.col("n_term") <= reach(F.col("n_item"))))
+    held = materialize(places.join(known, "item"))
+    with_items = _words_outside(texts.join(held.select("doc_id").distinct(), "doc_id", "left_semi"), found)
+    near = materialize(with_items.select("doc_id", F.explode(F.array_distinct("words")).alias("word")).withColumn("term", F.lower("word")))
+    # A word that is not in enough texts with items reveals none of them.
+    wanted = materialize(near.select("doc_id", "term").distinct().groupBy("term").agg(F.count("*").alias("_n")).where(F.col("_n") >= support).select("term"))
+    every = _words_outside(texts.join(copies, "doc_id", "left_anti"), found)
+    terms = every.select(F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term")).join(wanted, "term", "left_semi")
+    spread = materialize(terms.groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") <= reach(F.lit(most))))
+    pairs = materialize(held.join(near.join(spread, "term"), "doc_id").where(F.col("n_term") <= reach(F.col("n_item"))))
     key = ["item", "n_item", "term", "n_term"]
     together = pairs.select("doc_id", *key).distinct().groupBy(*key).agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
     mutual = F.ln(F.col("n_both") * F.lit(float(n)) / (F.col("n_item") * F.col("n_term")))
@@ -159,33 +173,31 @@ def personal_data(
     ``items`` are found by their form alone.  A null text is empty and an
     empty table gives an empty result.  IDs must be unique."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = F.array_distinct(F.regexp_extract_all(_blanked(F.col("text"), F.col("items")), F.lit(TERM), F.lit(0)))
-    found = materialize(
-        texts.withColumn("items", base_items(F.col("text"))).select("doc_id", F.md5("text").alias("text_key"), "items", words.alias("words"))
-    )
-    revealing = revealing_words(found, share, support)
-    spans = found.select("doc_id", "text_key", "items")
+    found = materialize(texts.select("doc_id", F.md5("text").alias("text_key"), base_items(F.col("text")).alias("items")))
+    revealing = revealing_words(texts, found, share, support)
     if revealing is None:
-        return spans.select("doc_id", "items", F.lit(None).cast(found.schema["items"].dataType).alias("terms"))
+        return found.select("doc_id", "items", F.lit(None).cast(found.schema["items"].dataType).alias("terms"))
     form = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("forms", "|"), F.lit(f")(?!{LETTER})"))
-    marked = texts.join(spans.join(revealing, "doc_id"), "doc_id").select(
+    marked = texts.join(found.join(revealing, "doc_id"), "doc_id").select(
         "text_key", form.alias("form"), _blanked(F.col("text"), F.col("items")).alias("text")
     )
     terms = F.transform(_found(F.col("text"), F.col("form")), lambda s: F.struct(
         s["start"].alias("start"), F.lit(len(FORMS)).alias("rank"), s["end"].alias("end"), F.lit("term").alias("kind"), F.lower(s["value"]).alias("value")
     ))
     per_text = materialize(marked.select("text_key", terms.alias("terms")))
-    return spans.join(per_text, "text_key", "left").select("doc_id", "items", "terms")
+    return found.join(per_text, "text_key", "left").select("doc_id", "items", "terms")
 
 
 def sanitized(docs: DataFrame, found: DataFrame, remove: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the spans that ``personal_data`` ``found`` in them
     replaced by their kind, such as ``[email]``, or removed."""
     none = F.array().cast(found.schema["items"].dataType)
-    spans = found.select(F.col("doc_id").alias("_id"), F.sort_array(F.concat("items", F.coalesce("terms", none))).alias("_spans"))
+    spans = found.select(F.col("doc_id").alias("_found"), F.sort_array(F.concat("items", F.coalesce("terms", none))).alias("_spans"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
 
     def label(span: Column, at: Column) -> Column:
         return F.lit("") if remove else F.when(span["start"] >= at, F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise("")
 
-    text = _replaced(F.col(text_col), F.col("_spans"), label)
-    return docs.join(spans, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, text).drop("_id", "_spans")
+    text = _replaced(F.col("_row")[text_col], F.col("_spans"), label)
+    joined = rows.join(spans, F.col("_row")[id_col] == F.col("_found"), "left")
+    return joined.select(F.col("_row").withField(f"`{text_col}`", text).alias("_row")).select("_row.*")

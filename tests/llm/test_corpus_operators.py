@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,20 +72,53 @@ def test_mix_meets_its_targets(spark):
     assert target["a"] / target["b"] == pytest.approx(2.5) and got.copies.max() <= 3
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
-    sets = {r[0]: set(minhash_dedup.shingles(r[1] or "", 5).tolist()) for r in rows}
+def test_mixed_rows_keep_their_columns(spark):
+    rng = random.Random(2)
+    table = [(i, words(rng, 10), "abc"[i % 3] if i % 4 else None, i, "x") for i in range(200)] + [(900, None, "a", 1, "x"), (901, "", None, 1, "x")]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string, _id long, copies string")
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    got = mixing.mixed_documents(docs)
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter({t: copies[t[0]] for t in table if copies[t[0]]})
+
+
+def groups_of(texts, percent=85):
+    """The smallest ID that every text reaches by links, from all pairs."""
+    sets = {i: set(minhash_dedup.shingles(t or "", 5).tolist()) for i, t in texts}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            both = len(sets[a] & sets[b]) if a < b and group[a] != group[b] else 0
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
+    sets, group = groups_of([r[:2] for r in rows])
     got = {r.doc_id: r for r in minhash_dedup.near_duplicates(docs).collect()}
     assert {i: r.component_id for i, r in got.items()} == group
     assert all(r.n_shingles == len(sets[i]) for i, r in got.items())
 
 
+def test_a_large_group_around_the_limit(spark, monkeypatch):
+    """Copies of one text that are 75 to 90 percent similar to each other, more
+    than are compared in one piece."""
+    monkeypatch.setattr(minhash_dedup, "CHUNK", 60)
+    rng = random.Random(12)
+    base = words(rng, 300).split(" ")
+    texts = []
+    for i in range(250):
+        copy = list(base)
+        for at in rng.sample(range(300), rng.choice([3, 4, 5, 6])):
+            copy[at] = f"changed{i}x{at}"
+        texts.append((i, " ".join(copy)))
+    _, group = groups_of(texts)
+    got = minhash_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == group and 20 < len(set(group.values())) < 240
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 24))
