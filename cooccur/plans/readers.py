@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import ITEM_PREFIX, item_key, reader_id
-from ..operators import accounts, evaluation, reading_order, recommend, segments, set_join
+from ..operators import accounts, bundles, erasure, evaluation, neighbors, reading_order, recommend, segments, set_join
 from ..operators import interactions as inter
 from ..operators import similarity as sim
 from ..operators.lineage import materialize
@@ -237,3 +237,49 @@ def daily_similarity_drift(spark: SparkSession, tables_dir: str, as_of=None, run
     dates = [end - dt.timedelta(days=i) for i in reversed(range(runs))]
     daily = inter.valid_interactions(scan_daily_window(log, end, days + runs - 1)).distinct()
     return evaluation.run_drift(materialize(sim.similarity_by_run(daily, dates, days, min_users)), dates)
+
+
+# --- complete_book_lists, frequent_book_sets ----------------------------------------
+
+
+def complete_book_lists(
+    spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, min_users: int = 10, length: int = 20
+) -> DataFrame:
+    """A full list to serve for every book read in the window or listed in the
+    catalog: similar books first, then popular ones of its genre, then others."""
+    catalog = parse_item_catalog(read_table(spark, tables_dir, "book_catalog"))
+    edges = materialize(sim.distinct_edges(window_interactions(spark, tables_dir, as_of, days)))
+    sizes = materialize(sim.item_sizes(edges))
+    similar = neighbors.top_k_neighbors(sim.pair_scores_from_edges(edges, min_users, self_pairs=False), length)
+    listed = catalog.select(item_key("item_id").alias("item_id")).where(F.col("item_id").isNotNull())
+    books = sizes.select("item_id").unionByName(listed)
+    return bundles.completed_lists(books, similar, materialize(item_genres(catalog)), sizes, length)
+
+
+def frequent_book_sets(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30, min_users: int = 10) -> DataFrame:
+    """All sets of two or more books that at least ``min_users`` readers have
+    all read in the window, to offer as bundles."""
+    return bundles.frequent_sets(materialize(sim.distinct_edges(window_interactions(spark, tables_dir, as_of, days))), min_users)
+
+
+# --- erase_readers ------------------------------------------------------------------
+
+
+def erase_readers(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """The read log without the readers who asked to be erased and without
+    guest reads on their devices.
+
+    ``requests(uid)`` defaults to the registered readers of shelf entries
+    without a date.  What remains is written under ``out_dir``, which must be
+    new: the log by day in ``read_log``, the shelves in ``shelf_entries``."""
+    out = work_dir(spark, "erased", out_dir)
+    log, shelves = read_log(spark, tables_dir).select("value", "ds"), read_table(spark, tables_dir, "shelf_entries")
+    if requests is None:
+        requests = shelves.where(F.col("added_at").isNull()).select("uid")
+    lines = erasure.line_ids(log)
+    seen = lines.select(F.col("_uid").alias("uid"), F.col("_appudid").alias("appudid")).unionByName(shelves.select("uid", "appudid"))
+    erased = materialize(erasure.erased_ids(requests, seen))
+    ids = ["_uid", "_appudid", *[f"_{n}" for n in erasure.DEVICE_FIELDS]]
+    erasure.without_ids(lines, ids, erased).select("value", "ds").write.partitionBy("ds").parquet(out + "/read_log")
+    erasure.without_ids(shelves, ["uid", "appudid"], erased).write.parquet(out + "/shelf_entries")
+    return spark.read.schema(log.schema).parquet(out + "/read_log").select("value", "ds")
