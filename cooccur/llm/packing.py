@@ -8,20 +8,26 @@ over the possible amounts of room finds that window in logarithmic time.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Ends every document.
 END = 0
 #: Word encodings kept per process; most words of a text repeat.
-CACHE = 400_000
+CACHE = 300_000
+#: Texts turned into Python strings at a time, and bytes of IDs sent at a time.
+TEXTS, SENT = 200, 1 << 22
 #: The faster tokenizer's stack overflows on about a million white-space
 #: characters in a row; texts with runs of this length don't go through it.
 LONG_RUN = 100_000
@@ -72,15 +78,22 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
-        self._special = list(special)
+        with open(path, encoding="utf-8") as file:
+            held = json.load(file)
+        self._path = path
+        self._special = [t["content"] for t in held["added_tokens"]]
         alphabet = _alphabet()
-        ranks = {bytes(alphabet[c] for c in t): i for t, i in self._tokenizer.get_vocab().items() if t not in special}
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in held["model"]["vocab"].items() if t not in self._special}
         self._known = Words(tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
 
+    @cached_property
+    def _tokenizer(self):
+        """Loaded when a text needs it; few do."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._path)
+
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self._special) or (len(text) >= LONG_RUN and LONG_SPACE.search(text)):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -106,21 +119,26 @@ def process_encoder(path: str) -> Encoder:
     return ENCODINGS[key]
 
 
-def _pieces(batches: Iterator[pd.DataFrame], path: str, window: int) -> Iterator[pd.DataFrame]:
+def _pieces(batches: Iterator[pa.RecordBatch], path: str, window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     encoder = process_encoder(path)
-    columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
     end = np.array([END], "<u4").tobytes()
+
+    def sent(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    rows, held = [], 0
     for batch in batches:
-        rows, held = [], 0
-        for doc_id, text in zip(batch.doc_id, batch.text):
-            ids = encoder.encode(text) + end
-            n = len(ids) // 4
-            rows += [(doc_id, s, min(window, n - s), n, ids[4 * s : 4 * (s + window)]) for s in range(0, n, window)]
-            held += len(ids)
-            if held > 1 << 24:
-                yield pd.DataFrame(rows, columns=columns)
-                rows, held = [], 0
-        yield pd.DataFrame(rows, columns=columns)
+        for at in range(0, len(batch), TEXTS):
+            some = batch.slice(at, TEXTS)
+            for doc_id, text in zip(some.column("doc_id").to_pylist(), some.column("text").to_pylist()):
+                ids = encoder.encode(text) + end
+                n = len(ids) // 4
+                rows += [(doc_id, s, min(window, n - s), n, ids[4 * s : 4 * (s + window)]) for s in range(0, n, window)]
+                held += len(ids)
+                if held > SENT:
+                    yield sent(rows)
+                    rows, held = [], 0
+    yield sent(rows)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,10 +147,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = 1024, id_col: st
     ``tokenizer`` is the path of a byte-level tokenizer file that executors
     can read; ``ids`` holds unsigned 32-bit little-endian numbers."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(
-        lambda it: _pieces(it, tokenizer, window),
-        f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary",
+    id_type = texts.schema["doc_id"].dataType
+    fields = {"doc_id": to_arrow_type(id_type), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
+    return texts.mapInArrow(
+        lambda it: _pieces(it, tokenizer, window, pa.schema(fields)),
+        f"doc_id {id_type.simpleString()}, start long, length long, doc_tokens long, ids binary",
     )
 
 
