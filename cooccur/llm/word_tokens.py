@@ -25,7 +25,7 @@ from cooccur.operators.lineage import materialize
 
 #: Rows of the word table, letters of its longest word, and words beyond the
 #: table that a task remembers.
-WORDS, LONGEST, REMEMBERED = 1 << 17, 64, 1 << 18
+WORDS, LONGEST, REMEMBERED = 1 << 17, 64, 3 << 16
 #: The white space of Unicode.  A word is a run of other characters with the
 #: single space before it; what other white space there is stays apart.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -116,7 +116,7 @@ def word_table(texts: DataFrame, tokenizer: str, most: int = WORDS) -> DataFrame
     return frequent.mapInPandas(lambda it: _encoded_words(it, tokenizer), "word string, ids binary")
 
 
-def _in_portions(rows: Iterator[tuple], columns: list[str], size: int = 1 << 24) -> Iterator[pd.DataFrame]:
+def _in_portions(rows: Iterator[tuple], columns: list[str], size: int = 1 << 22) -> Iterator[pd.DataFrame]:
     """Frames of rows whose last values hold about ``size`` characters."""
     held, total = [], 0
     for row in rows:
