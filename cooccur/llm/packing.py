@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -192,13 +191,14 @@ class OpenWindows:
         return self._windows[room].pop(), room
 
 
-def _placed(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
-    """Places pieces that arrive longest first; memory holds open windows."""
+def _placed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Places pieces that arrive longest first; memory holds open windows.
+    Only the lengths become Python numbers, the other columns pass through."""
     sequence = TaskContext.get().partitionId() << 40
     open_windows = OpenWindows(window)
     for batch in batches:
         at, offset = [], []
-        for length in batch.length.tolist():
+        for length in batch.column("length").to_pylist():
             found = open_windows.take(length)
             if found is None:
                 found = sequence, window
@@ -206,7 +206,8 @@ def _placed(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFra
             at.append(found[0])
             offset.append(window - found[1])
             open_windows.add(found[0], found[1] - length)
-        yield batch.assign(sequence_id=at, offset=offset)
+        columns = [*batch.columns, pa.array(at, pa.int64()), pa.array(offset, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "sequence_id", "offset"])
 
 
 def pack(pieces: DataFrame, window: int = 1024) -> DataFrame:
@@ -220,7 +221,7 @@ def pack(pieces: DataFrame, window: int = 1024) -> DataFrame:
     return (
         pieces.repartition(F.xxhash64("doc_id", "start"))
         .sortWithinPartitions(F.col("length").desc(), "doc_id", "start")
-        .mapInPandas(lambda it: _placed(it, window), schema)
+        .mapInArrow(lambda it: _placed(it, window), schema)
     )
 
 
