@@ -7,13 +7,14 @@ distinct pairs are sorted and numbered in turn, and so on until one number
 is left per text (Karp, Miller and Rosenberg, 1972).  Equal numbers at the
 same level mean equal texts: no hash decides that two texts are the same.
 
-A text whose length and 64-bit fingerprint occur once in the corpus differs
-from every other text, so only the remaining texts are cut and named.
+Blocks find their numbers by 128-bit fingerprints, so that only one copy of
+each distinct block is shuffled.  The fingerprints of all distinct blocks are
+compared first; should two blocks share one, others are taken.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,51 +23,64 @@ from cooccur.operators.lineage import materialize
 
 from .frames import SPACES, join_on
 
-KEY = ["doc_id", "n_chars", "print"]
-
 
 def normalised(text: Column) -> Column:
     """The text with each run of white space as one space; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
-def _named(units: DataFrame, content: list[str]) -> DataFrame:
-    """``units`` with ``name``, the number of their content among the sorted
-    distinct contents.  The numbers are written before they are used, so a
-    task that runs again cannot number differently."""
-    names = materialize(
-        units.select(*content).distinct().orderBy(*content).withColumn("name", F.monotonically_increasing_id())
+def _blocks(norm: Column, block_chars: int) -> Column:
+    """The text in blocks; an empty text is one empty block."""
+    return F.when(norm == "", F.array(F.lit(""))).otherwise(
+        F.regexp_extract_all(norm, F.lit("(?s).{1,%d}" % block_chars), F.lit(0))
     )
-    return join_on(units, names, content).drop(*content)
 
 
-def text_names(docs: DataFrame, block_chars: int) -> DataFrame:
-    """``doc_id, n_chars, print, level, name`` for ``docs`` with a ``norm``
-    text: equal ``(level, name)`` exactly for equal texts."""
-    blocks = F.when(F.col("n_chars") == 0, F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all("norm", F.lit("(?s).{1,%d}" % block_chars), F.lit(0))
-    )
-    units = materialize(
-        docs.select(*KEY, blocks.alias("_blocks"))
-        .select(*KEY, F.size("_blocks").alias("units"), F.posexplode("_blocks").alias("pos", "block"))
-    )
-    longest = units.agg(F.max("units")).first()[0] or 1
-    level = materialize(_named(units, ["block"]))
-    done = level.where("units = 1").select(*KEY, F.lit(0).alias("level"), "name")
-    for n in range(1, math.ceil(math.log2(longest)) + 1):
-        half = F.col("pos") % 2
-        pairs = (
+def fingerprint(block: Column, seed: int) -> Column:
+    """128 bits that stand for a block."""
+    return F.struct(F.xxhash64(F.lit(2 * seed), block).alias("a"), F.xxhash64(F.lit(2 * seed + 1), block).alias("b"))
+
+
+def _numbered(contents: DataFrame, *kept: Column | str) -> DataFrame:
+    """The distinct rows of ``contents``, sorted and numbered within their
+    partitions.  They are written before the numbers are used, so a task that
+    runs again cannot number differently."""
+    ordered = contents.distinct().sortWithinPartitions(*contents.columns)
+    return materialize(ordered.select(*kept, F.monotonically_increasing_id().alias("name")))
+
+
+def text_names(docs: DataFrame, block_chars: int) -> tuple[DataFrame, DataFrame]:
+    """For ``docs`` with a ``norm`` text: their rows by number (``row, doc_id,
+    text_sha256``) and ``row, level, name`` with equal ``(level, name)``
+    exactly for equal texts."""
+    blocks = docs.select(F.explode(_blocks(F.col("norm"), block_chars)).alias("block"))
+    for seed in itertools.count():
+        names = _numbered(blocks, fingerprint(F.col("block"), seed).alias("print"))
+        if names.groupBy("print").count().where("count > 1").isEmpty():
+            break
+    rows = materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2("norm", 256).alias("text_sha256"),
+        F.transform(_blocks(F.col("norm"), block_chars), lambda b: fingerprint(b, seed)).alias("prints"),
+    ))
+    units = rows.select("row", F.size("prints").alias("units"), F.posexplode("prints").alias("pos", "print"))
+    level = materialize(join_on(units, names, ["print"]).drop("print"))
+    done = level.where("units = 1").select("row", F.lit(0).alias("level"), "name")
+    longest = level.agg(F.max("units")).first()[0] or 1
+    for n in range(1, (longest - 1).bit_length() + 1):
+        second = F.col("pos") % 2 == 1
+        pairs = materialize(
             level.where("units > 1")
-            .groupBy(*KEY, ((F.col("units") + 1) / 2).cast("int").alias("units"), (F.col("pos") / 2).cast("int").alias("pos"))
-            .agg(F.max(F.when(half == 0, F.col("name"))).alias("first"), F.max(F.when(half == 1, F.col("name"))).alias("second"))
+            .groupBy("row", F.expr("(units + 1) div 2").cast("int").alias("units"), F.expr("pos div 2").cast("int").alias("pos"))
+            .agg(F.max(F.when(~second, F.col("name"))).alias("first"), F.max(F.when(second, F.col("name"))).alias("second"))
         )
-        level = materialize(_named(pairs, ["first", "second"]))
-        done = done.unionByName(level.where("units = 1").select(*KEY, F.lit(n).alias("level"), "name"))
-    return done
+        names = _numbered(pairs.select("first", "second"), "first", "second")
+        level = materialize(join_on(pairs, names, ["first", "second"]).drop("first", "second"))
+        done = done.unionByName(level.where("units = 1").select("row", F.lit(n).alias("level"), "name"))
+    return rows.drop("prints"), done
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = 16384
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = 1024
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id`` (smallest ID
     among the equal texts), ``group_size``, ``kept`` and ``text_sha256`` of
@@ -74,19 +88,12 @@ def exact_duplicates(
 
     A null text counts as empty, and all empty texts are equal; a null ID is
     an ID like any other but never the smallest beside another one.  Rows
-    that repeat both ID and text are one document in ``group_size``.  An
-    empty table gives an empty result."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("norm")).select(
-        "doc_id", "norm", F.length("norm").alias("n_chars"), F.xxhash64("norm").alias("print")
-    )
-    prints = materialize(texts.select(*KEY, F.sha2("norm", 256).alias("text_sha256")))
-    shared = materialize(prints.groupBy("n_chars", "print").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    names = materialize(text_names(join_on(texts, shared, ["n_chars", "print"]), block_chars))
-    groups = materialize(
-        names.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
-    )
-    members = join_on(names, groups, ["level", "name"]).select(*KEY, "keep_id", "group_size")
-    return join_on(prints, materialize(members), KEY, "left").select(
+    that repeat both ID and text count one by one in ``group_size`` and are
+    kept or not together.  An empty table gives an empty result."""
+    rows, names = text_names(docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("norm")), block_chars)
+    named = materialize(join_on(rows, names, ["row"]).drop("row"))
+    groups = named.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return join_on(named, materialize(groups.where("group_size > 1")), ["level", "name"], "left").select(
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -96,7 +103,19 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text equals that of a smaller ID."""
+    """``docs`` without the rows whose text equals that of a smaller ID.
+
+    Null texts are empty texts, and one of the empty ones stays.  Of rows that
+    repeat both ID and text one stays; rows that share only their ID are told
+    apart.  An empty table gives an empty result."""
     found = exact_duplicates(docs, id_col, text_col)
-    dropped = materialize(found.where("not kept").select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    key = ["_copy_id", "_copy_text"]
+    counted = materialize(
+        found.where("group_size > 1").groupBy(F.col("doc_id").alias(key[0]), F.col("text_sha256").alias(key[1]), "kept").agg(F.count("*").alias("rows"))
+    )
+    keyed = docs.withColumns({key[0]: F.col(id_col), key[1]: F.sha2(normalised(F.col(text_col)), 256)})
+    repeated = counted.where("kept and rows > 1").select(*key)
+    once = join_on(keyed, counted.where("not kept or rows > 1").select(*key), key, "left_anti")
+    if repeated.isEmpty():
+        return once.drop(*key)
+    return once.unionByName(join_on(keyed, repeated, key, "left_semi").dropDuplicates(key)).drop(*key)

@@ -45,7 +45,7 @@ def docs(spark, rows):
 
 def test_exact_groups(docs, rows):
     norm = {r[0]: re.sub(r"[\x20\x09-\x0D]+", " ", r[1] or "") for r in rows}
-    for block in (50, 16384):
+    for block in (50, 1024):
         got = exact_dedup.exact_duplicates(docs, block_chars=block).collect()
         assert len(got) == len(rows)
         for r in got:
@@ -53,6 +53,21 @@ def test_exact_groups(docs, rows):
             assert (r.keep_id, r.group_size, r.kept) == (min(same), len(same), min(same) == r.doc_id)
 
 
+def test_blocks_with_equal_fingerprints_stay_apart(docs, monkeypatch):
+    usual = exact_dedup.fingerprint
+    monkeypatch.setattr(exact_dedup, "fingerprint", lambda block, seed: usual(F.substring(block, 1, 2) if seed == 0 else block, seed))
+    got = exact_dedup.exact_duplicates(docs, block_chars=50).toPandas()
+    assert (got.groupby("keep_id").text_sha256.nunique() == 1).all() and got.keep_id.nunique() == got.text_sha256.nunique()
+
+
+def test_exact_copies_are_dropped_and_repeated_keys_told_apart(spark):
+    table = [(1, "a b"), (1, "a  b"), (2, "a\nb"), (2, "c"), (None, "d"), (None, "d"), (3, None), (4, ""), (None, "c")]
+    got = exact_dedup.drop_exact_duplicates(spark.createDataFrame([(*r, 5) for r in table], "doc_id long, text string, _row int"))
+    assert got.columns == ["doc_id", "text", "_row"]
+    left = [(r.doc_id, " ".join((r.text or "").split())) for r in got.collect()]
+    assert sorted(left, key=str) == [(1, "a b"), (2, "c"), (3, ""), (None, "d")]
+
+
 def test_shards_have_equal_counts_and_the_curve_has_no_jumps(spark, docs, rows):
     got = sharding.hilbert_shards(docs, shards=8).collect()
     by = {s: sorted(r.slot for r in got if r.shard == s) for s in range(8)}
