@@ -1,19 +1,21 @@
 """Scoring texts with a language model of the corpus.
 
-The model gives the probability of a word after the word before it: the
-counts of the pair, smoothed by the frequency of the word alone (MacKay and
-Peto, "A hierarchical Dirichlet language model", 1995),
+The model gives the probability of a word ``w`` after the two words ``t u``
+before it.  Counts after both words, after the last one and after none are
+merged, longer contexts with more weight (compare Bacchiani et al., "MAP
+adaptation of stochastic grammars", 2006):
 
-    p(w | u) = (c(u, w) + M p(w)) / (c(u) + M).
+    p(w | t u) = (c(t u w) + K (c(u w) + M p(w))) / (c(t u) + K (c(u) + M)).
 
 In the logarithm of a text's probability the numerators depend on a word and
-its predecessors, the denominators on a word alone.  So the word pairs of the
-corpus, counted by portion of documents, are shuffled once by word.  Each task
-adds up the pairs of its words, builds their trie and looks up in it what
-every portion asked for.  The answers, one per pair, go back to the portions,
-which know the documents that hold each pair.  No task holds the whole model,
-and no more rows or bytes move than there are pairs in the portions.  The most
-frequent words are spread over all tasks.
+its predecessors, the denominators on the word before and its predecessor.  So
+the word triples of the corpus, counted by portion of documents, are shuffled
+once by their last word.  Each task adds up the triples of its words, builds
+their trie and looks up in it what every portion asked for.  The answers, one
+per triple, go back to the portions, which know the documents that hold each
+triple.  No task holds the whole model, and no more rows or bytes move than
+there are triples in the portions.  The most frequent words are spread over all
+tasks by the word before, the most frequent pairs also by the one before that.
 """
 
 from __future__ import annotations
@@ -31,16 +33,22 @@ from pyspark.sql import functions as F
 
 from cooccur.operators.lineage import materialize
 
-from .ngram_trie import PairTrie
+from .ngram_trie import NgramTrie
 
 #: Hashes of the end of a text and of its start.
 END, START = np.uint64(1), np.uint64(2)
 #: The weight M of a word's own frequency, in observations.
-PRIOR = 200.0
+PRIOR = 1000.0
+#: The weight K of a count after one word, against 1 after two.
+SHORTER = 0.005
 #: Taken off every count for words never seen.
 DISCOUNT = 0.75
-#: Words with more than this share of all tokens are spread over all tasks.
+#: Words and pairs with more than this share of all tokens are spread over all
+#: tasks.
 FREQUENT = 1 / 500
+#: Documents in which frequent pairs are looked for.  The pairs found decide only
+#: how the work is spread, not the scores.
+SAMPLE = 5_000
 #: Tokens of a portion of documents.
 PORTION = 1_500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -60,12 +68,49 @@ def held_out(doc_id: str | None) -> bool:
     return doc_id is not None and zlib.crc32(doc_id.encode()) % 7 == 2
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _short(words: np.ndarray) -> np.ndarray:
+    """The 32-bit hashes by which words before another are told apart."""
+    return (words >> np.uint64(32)).astype(np.uint32) ^ words.astype(np.uint32)
+
+
+def _joined(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash for a word and the word before it."""
+    return (words ^ before * MIX) * MIX
+
+
+def _contexts(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the texts, the word before each and the one before that."""
+    word = np.concatenate(tokens)
+    starts = np.cumsum([0, *map(len, tokens)])[:-1]
+    before = np.r_[START, word[:-1]]
+    before[starts] = START
+    earlier = np.r_[START, before[:-1]]
+    earlier[starts] = START
+    return word, before, earlier
+
+
+def _learnt(batch: pd.DataFrame) -> list[np.ndarray]:
+    return [word_hashes(t) for i, t in zip(batch.doc_id, batch.text) if not held_out(i)]
+
+
+def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        kept = [word_hashes(t) for i, t in zip(batch.doc_id, batch.text) if not held_out(i)]
-        if kept:
-            words, n = np.unique(np.concatenate(kept), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+        if kept := _learnt(batch):
+            word, before, _ = _contexts(kept)
+            pair, first, n = np.unique(_joined(word, before), return_index=True, return_counts=True)
+            short = _short(before[first]).astype(np.int64)
+            yield pd.DataFrame({"pair": pair.view(np.int64), "word": word[first].view(np.int64), "before": short, "n": n})
+
+
+def _counts(batches: Iterator[pd.DataFrame], pairs: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Counts of all words and of the given pairs."""
+    for batch in batches:
+        if kept := _learnt(batch):
+            word, before, _ = _contexts(kept)
+            joined = _joined(word, before) if len(pairs) else pairs
+            for is_pair, values in ((False, word), (True, joined[np.isin(joined, pairs)])):
+                key, n = np.unique(values, return_counts=True)
+                yield pd.DataFrame({"is_pair": is_pair, "word": key.view(np.int64), "n": n})
 
 
 def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
@@ -101,105 +146,137 @@ def _index_type(n: int) -> type:
     return np.uint16 if n <= 1 << 16 else np.uint32
 
 
-def _dealt(batches: Iterator[pd.DataFrame], frequent: np.ndarray, shards: int) -> Iterator[pd.DataFrame]:
-    """The counted word pairs of each portion by shard, and one row without a
-    shard that tells which documents hold them."""
+def _dealt(batches: Iterator[pd.DataFrame], words: np.ndarray, pairs: np.ndarray, shards: int) -> Iterator[pd.DataFrame]:
+    """The counted word triples of each portion by shard, and one row without
+    a shard that tells which documents hold them.  The given frequent words and
+    pairs are spread over all shards."""
     for number, (ids, tokens) in enumerate(_portions(batches)):
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        word = np.concatenate(tokens)
-        before = np.r_[START, word[:-1]]
-        before[np.cumsum(lengths)[:-1]] = START
-        doc = np.repeat(np.arange(len(ids), dtype=_index_type(len(ids))), lengths)
-        spread = np.where(np.isin(word, frequent), word ^ before * MIX, word) * MIX
+        word, before, earlier = _contexts(tokens)
+        doc = np.repeat(np.arange(len(ids), dtype=_index_type(len(ids))), list(map(len, tokens)))
+        joined = _joined(word, before)
+        spread = np.where(np.isin(word, words), np.where(np.isin(joined, pairs), _joined(joined, earlier), joined), word * MIX)
         shard = ((spread >> np.uint64(33)) % np.uint64(shards)).astype(np.int16 if shards < 1 << 15 else np.int32)
-        before = (before >> np.uint64(32)).astype(np.uint32) ^ before.astype(np.uint32)
-        order = np.lexsort((before, word, shard))
-        shard, word, before, doc = shard[order], word[order], before[order], doc[order]
+        context = _short(before).astype(np.uint64) << np.uint64(32) | _short(earlier)
+        order = np.lexsort((context, word, shard))
+        shard, word, context, doc = shard[order], word[order], context[order], doc[order]
+        before = (context >> np.uint64(32)).astype(np.uint32)
 
         new_shard = np.r_[True, shard[1:] != shard[:-1]]
         new_word = new_shard | np.r_[True, word[1:] != word[:-1]]
-        pairs = np.flatnonzero(new_word | np.r_[True, before[1:] != before[:-1]])
-        words = np.flatnonzero(new_word)
-        word_pairs, pair_tokens = _lengths(np.searchsorted(pairs, words), len(pairs)), _lengths(pairs, len(word))
+        new_pair = new_word | np.r_[True, before[1:] != before[:-1]]
+        of_word, of_pair = np.flatnonzero(new_word), np.flatnonzero(new_pair)
+        of_triple = np.flatnonzero(new_pair | np.r_[True, context[1:] != context[:-1]])
+        pair_at, triple_at = np.searchsorted(of_pair, of_word), np.searchsorted(of_triple, of_pair)
+        word_pairs, pair_triples = _lengths(pair_at, len(of_pair)), _lengths(triple_at, len(of_triple))
+        word_triples = _lengths(np.searchsorted(of_triple, of_word), len(of_triple))
         learnt = np.array([not held_out(i) for i in ids], np.uint32)
-        seen = np.add.reduceat(learnt[doc], pairs)
+        seen = np.add.reduceat(learnt[doc], of_triple).astype(np.uint32)
+        earlier = context[of_triple].astype(np.uint32)
 
         # The same name when the task runs again.
         portion = f"{TaskContext.get().partitionId()}-{number}"
-        rows = [(portion, portion, None, None, _packed(word_pairs), None, None, ids, _packed(doc), _packed(pair_tokens))]
+        triple_tokens = _lengths(of_triple, len(word))
+        held = {"ids": ids, "docs": _packed(doc), "word_triples": _packed(word_triples), "triple_tokens": _packed(triple_tokens)}
+        empty = dict.fromkeys(DEALT)
+        rows = [empty | {"task": portion, "portion": portion} | held]
         cuts = np.r_[np.flatnonzero(new_shard), len(word)]
-        of_words, of_pairs = np.searchsorted(words, cuts), np.searchsorted(pairs, cuts)
+        w_cuts, p_cuts, t_cuts = (np.searchsorted(starts, cuts) for starts in (of_word, of_pair, of_triple))
         for i, first in enumerate(cuts[:-1]):
-            w, p = slice(of_words[i], of_words[i + 1]), slice(of_pairs[i], of_pairs[i + 1])
-            rows.append((
-                str(shard[first]), portion, shard[first], _packed(word[words[w]]), _packed(word_pairs[w]), _packed(before[pairs[p]]),
-                _packed(seen[p].astype(np.uint32)), None, None, None,
-            ))
+            w, p, t = (slice(c[i], c[i + 1]) for c in (w_cuts, p_cuts, t_cuts))
+            rows.append(empty | {
+                "task": str(shard[first]), "portion": portion, "shard": shard[first],
+                "words": _packed(word[of_word[w]]), "word_pairs": _packed(word_pairs[w]), "before": _packed(before[of_pair[p]]),
+                "pair_triples": _packed(pair_triples[p]), "earlier": _packed(earlier[t]), "seen": _packed(seen[t]),
+            })
         yield pd.DataFrame(rows, columns=DEALT).astype({"shard": "Int32"})
 
 
+#: What stays with a portion while its triples are looked up.
+HELD = "ids array<string>, docs binary, word_triples binary, triple_tokens binary"
 #: What is dealt out by ``task``, and what comes back for each portion.
-DEALT = ["task", "portion", "shard", "words", "word_pairs", "before", "seen", "ids", "docs", "pair_tokens"]
 DEALT_SCHEMA = (
-    "task string, portion string, shard int, words binary, word_pairs binary, before binary, seen binary, "
-    "ids array<string>, docs binary, pair_tokens binary"
-)
-BACK = ["portion", "shard", "counts", "logs", "word_pairs", "ids", "docs", "pair_tokens"]
-BACK_SCHEMA = (
-    "portion string, shard int, counts binary, logs binary, word_pairs binary, ids array<string>, docs binary, pair_tokens binary"
+    "task string, portion string, shard int, words binary, word_pairs binary, before binary, pair_triples binary, earlier binary, "
+    f"seen binary, {HELD}"
 )
+BACK_SCHEMA = f"portion string, shard int, counts binary, logs binary, {HELD}"
+DEALT, BACK = ([column.split()[0] for column in schema.split(", ")] for schema in (DEALT_SCHEMA, BACK_SCHEMA))
 
 
-def _answered(shard: pd.DataFrame, frequent: dict[int, int], total: int, distinct: int) -> pd.DataFrame:
+def _overridden(counts: np.ndarray, keys: np.ndarray, known: dict[int, int]) -> np.ndarray:
+    """Counts with those of the whole corpus for keys spread over all tasks."""
+    for i in np.flatnonzero(np.isin(keys, np.array(list(known), np.uint64))):
+        counts[i] = known[int(keys[i])]
+    return counts
+
+
+def _answered(
+    shard: pd.DataFrame, frequent: dict[int, int], frequent_pairs: dict[tuple[int, int], int], total: int, distinct: int
+) -> pd.DataFrame:
     """For each portion the counts of its words of this shard, and what each
-    of its pairs adds to the score of a text.  Rows without a shard go back to
-    their portion as they are."""
+    of its triples adds to the score of a text.  Rows without a shard go back
+    to their portion as they are."""
     if shard["shard"].isna().all():
         return shard.assign(counts=None, logs=None)[BACK]
-    asked, pairs = _unpacked(shard["words"], np.uint64), _unpacked(shard["before"], np.uint32)
-    words, at = np.unique(np.concatenate(asked), return_inverse=True)
-    word = np.repeat(at, np.concatenate(_unpacked(shard["word_pairs"], np.uint32)))
-    before, seen = np.concatenate(pairs), np.concatenate(_unpacked(shard["seen"], np.uint32))
-    entries, back = np.unique(word.astype(np.uint64) << np.uint64(32) | before, return_inverse=True)
-    count = np.bincount(back, seen)
-    alone = np.bincount(word, seen, len(words))
-    for i in np.flatnonzero(np.isin(words, np.array(list(frequent), np.uint64))):
-        alone[i] = frequent[int(words[i])]
-
-    known = np.flatnonzero(alone)
-    rank = np.cumsum(alone > 0) - 1
-    weight = PRIOR * (alone - DISCOUNT) / total
-    kept = count > 0
-    owner = (entries[kept] >> np.uint64(32)).astype(np.int64)
-    relative = rank[owner].astype(np.uint64) << np.uint64(32) | (entries[kept] & np.uint64(0xFFFFFFFF))
-    trie = PairTrie(words[known], np.log10(weight[known]), relative, np.log10(count[kept] + weight[owner]))
-
-    position = trie.position(words)[word]
-    is_known = position >= 0
-    logs = np.full(len(word), np.log10(PRIOR * DISCOUNT * max(distinct, 1) / max(total, 1)))
-    logs[is_known] = trie.log10(position[is_known], before[is_known])
-    # A word that is not the end is the word before exactly one other token.
-    logs -= np.where(words[word] == END, 0.0, np.log10(alone[word] + PRIOR))
+    asked, triples = _unpacked(shard["words"], np.uint64), _unpacked(shard["earlier"], np.uint32)
+    before, word_pairs, pair_triples, seen = (
+        np.concatenate(_unpacked(shard[c], np.uint32)) for c in ("before", "word_pairs", "pair_triples", "seen")
+    )
+    # Each level numbers its n-grams by the parent and the word before.
+    half = np.uint64(32)
+    words, word_at = np.unique(np.concatenate(asked), return_inverse=True)
+    pairs, pair_at = np.unique(np.repeat(word_at, word_pairs).astype(np.uint64) << half | before, return_inverse=True)
+    threes, back = np.unique(np.repeat(pair_at, pair_triples).astype(np.uint64) << half | np.concatenate(triples), return_inverse=True)
+    word, pair = (pairs >> half).astype(np.int64), (threes >> half).astype(np.int64)
+    before, earlier = pairs.astype(np.uint32), threes.astype(np.uint32)
+
+    after_two = np.bincount(back, seen, len(threes))
+    after_one = np.bincount(pair, after_two, len(pairs))
+    for (w, b), n in frequent_pairs.items():
+        at = np.searchsorted(words, np.uint64(w))
+        if at < len(words) and words[at] == w:
+            key = np.uint64(at) << half | np.uint64(b)
+            i = np.searchsorted(pairs, key)
+            if i < len(pairs) and pairs[i] == key:
+                after_one[i] = n
+    alone = _overridden(np.bincount(word, after_one, len(words)), words, frequent)
+
+    of_word = SHORTER * PRIOR * (alone - DISCOUNT) / max(total, 1)
+    of_pair = SHORTER * after_one + of_word[word]
+    known, known_pairs, known_threes = (np.flatnonzero(n) for n in (alone, after_one, after_two))
+    rank, pair_rank = np.cumsum(alone > 0) - 1, np.cumsum(after_one > 0) - 1
+    trie = NgramTrie(words[known], np.log10(of_word[known]), [
+        (rank[word[known_pairs]], before[known_pairs], np.log10(of_pair[known_pairs])),
+        (pair_rank[pair[known_threes]], earlier[known_threes], np.log10(after_two[known_threes] + of_pair[pair[known_threes]])),
+    ])
+
+    unknown = np.log10(SHORTER * PRIOR * DISCOUNT * max(distinct, 1) / max(total, 1))
+    at = trie.words(words)
+    logs = trie.log10(0, at, np.full(len(words), unknown))[word]
+    at = trie.children(0, at[word], before)
+    # A pair that does not end a text is what stands before exactly one token.
+    after = np.where(words[word] == END, 0.0, np.log10(after_one + SHORTER * (alone[word] + PRIOR)))
+    logs = trie.log10(1, at, logs)[pair]
+    logs = trie.log10(2, trie.children(1, at[pair], earlier), logs) - after[pair]
 
     def by_row(values: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
         return [_packed(part) for part in np.split(values, np.cumsum([len(x) for x in like])[:-1])]
 
-    back = {"counts": by_row(alone[at].astype(np.int64), asked), "logs": by_row(logs.astype(np.float32), pairs)}
-    return shard.assign(**back, word_pairs=None, ids=None, docs=None, pair_tokens=None)[BACK]
+    answers = {"counts": by_row(alone[word_at].astype(np.int64), asked), "logs": by_row(logs.astype(np.float32)[back], triples)}
+    return shard.assign(**answers)[BACK]
 
 
 def _summed(portion: pd.DataFrame) -> pd.DataFrame:
-    """The scores of a portion's documents from the answers for its pairs."""
+    """The scores of a portion's documents from the answers for its triples."""
     held = portion[portion["shard"].isna()].iloc[0]
     answers = portion.dropna(subset="shard").sort_values("shard")
     ids = held["ids"]
     (doc,) = _unpacked([held["docs"]], _index_type(len(ids)))
-    word_pairs, pair_tokens = _unpacked([held["word_pairs"], held["pair_tokens"]], np.uint32)
-    counts = np.repeat(np.concatenate(_unpacked(answers["counts"], np.int64)), word_pairs)
+    word_triples, triple_tokens = _unpacked([held["word_triples"], held["triple_tokens"]], np.uint32)
+    counts = np.repeat(np.concatenate(_unpacked(answers["counts"], np.int64)), word_triples)
     logs = np.concatenate(_unpacked(answers["logs"], np.float32))
 
-    def per_doc(of_pair: np.ndarray) -> np.ndarray:
-        return np.bincount(doc, np.repeat(of_pair, pair_tokens), len(ids))
+    def per_doc(of_triple: np.ndarray) -> np.ndarray:
+        return np.bincount(doc, np.repeat(of_triple, triple_tokens), len(ids))
 
     return pd.DataFrame({
         "doc_id": ids, "n_tokens": np.bincount(doc, minlength=len(ids)), "n_known": per_doc(counts > 0).astype(np.int64),
@@ -219,16 +296,24 @@ def score_texts(docs: DataFrame, tokens_per_task: int = 2_000_000) -> DataFrame:
     ``docs`` must be read from files or a checkpoint, so that a task that runs
     again meets its rows in the same order."""
     texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = materialize(texts.mapInPandas(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / FREQUENT words can be that frequent.
-    often = {r.word % 2**64: r.n for r in counts.where(F.col("n") > FREQUENT * total).collect()}
+    sample = texts.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=1)
+    sample = sample.mapInPandas(_pair_counts, "pair long, word long, before long, n long").groupBy("pair", "word", "before").agg(F.sum("n").alias("n"))
+    in_sample = sample.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # At most 1 / FREQUENT words or pairs can be that frequent.
+    pairs = {r.pair % 2**64: (r.word % 2**64, r.before) for r in sample.where(F.col("n") > FREQUENT * in_sample).collect()}
+    pair_hashes = np.array(list(pairs), np.uint64)
+    counts = texts.mapInPandas(lambda it: _counts(it, pair_hashes), "is_pair boolean, word long, n long")
+    counts = materialize(counts.groupBy("is_pair", "word").agg(F.sum("n").alias("n")))
+    words = counts.where(~F.col("is_pair"))
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    often = {r.word % 2**64: r.n for r in words.where(F.col("n") > FREQUENT * total).collect()}
+    often_pairs = {pairs[r.word % 2**64]: r.n for r in counts.where("is_pair").collect()}
     frequent, shards = np.array(list(often), np.uint64), total // tokens_per_task + 1
-    dealt = texts.mapInPandas(lambda it: _dealt(it, frequent, shards), DEALT_SCHEMA)
-    answers = dealt.groupBy("task").applyInPandas(lambda rows: _answered(rows, often, total, distinct), BACK_SCHEMA)
+    dealt = texts.mapInPandas(lambda it: _dealt(it, frequent, pair_hashes, shards), DEALT_SCHEMA)
+    answers = dealt.groupBy("task").applyInPandas(lambda rows: _answered(rows, often, often_pairs, total, distinct), BACK_SCHEMA)
+    learnt_docs = float(often.get(int(END), 0) or (words.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0))
+    base_total, first = float(np.log10(total + distinct + 1)), float(np.log10(learnt_docs + SHORTER * (learnt_docs + PRIOR)))
     scored = answers.groupBy("portion").applyInPandas(_summed, "doc_id string, n_tokens long, n_known long, base double, model double")
-    learnt_docs = float(often.get(int(END), 0) or (counts.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0))
-    base_total, first = float(np.log10(total + distinct + 1)), float(np.log10(learnt_docs + PRIOR))
     return scored.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.crc32(F.col("doc_id").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

@@ -1,10 +1,12 @@
-"""Compact tries of word pairs with quantised probabilities.
+"""Compact n-gram tries with quantised probabilities.
 
 After Pibiri and Venturini ("Efficient data structures for massive n-gram
-datasets", 2017): the first level holds the words, the second the words seen
-before each of them.  Second-level entries are numbered relative to the word
-they belong to, which makes the whole level one rising sequence, stored in
-Elias-Fano form and searched by successor queries.  All levels lie in one
+datasets", 2017).  The first level holds words, each further level the words
+seen before the n-grams of the level above.  Pointers lead from an n-gram to
+the range of its children.  The hashed words of a range are stored relative to
+the end of the range before it, which makes a whole level one rising sequence.
+Pointers and words are kept in Elias-Fano form; a child is found by a successor
+search that starts from its parent's range.  All levels lie in one
 memory-mapped file.
 """
 
@@ -21,7 +23,7 @@ LOOKUPS = 50_000
 
 
 class EliasFano:
-    """A strictly rising sequence of integers in about ``2 + log2(range /
+    """A sequence of integers that never falls, in about ``2 + log2(range /
     length)`` bits each: low bits side by side, high bits in unary code."""
 
     def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray, low_bits: int, length: int) -> None:
@@ -78,20 +80,31 @@ class EliasFano:
         return ((word * 64 + at - index).astype(np.uint64) << np.uint64(self.low_bits)) | self._low(index)
 
 
-class PairTrie:
-    """Log probabilities of words after a word, in a memory-mapped file.
+class NgramTrie:
+    """Log probabilities of n-grams, in a memory-mapped file.
 
-    ``words`` are sorted 64-bit hashes with their own ``floor`` values, used
-    for words before them that were never seen; ``entries`` are the sorted
-    numbers ``word position << 32 | hash of the word before``."""
+    ``words`` are sorted 64-bit hashes and ``logs`` their values.  Each of
+    ``levels`` is ``(parent, before, logs)``: the position of the parent in the
+    level above, the 32-bit hash of the word before it, and the value, sorted
+    by parent and hash."""
 
-    def __init__(self, words: np.ndarray, floor: np.ndarray, entries: np.ndarray, logs: np.ndarray) -> None:
-        both = np.r_[floor, logs]
-        self._least, spread = (both.min(), np.ptp(both)) if len(both) else (0.0, 0.0)
+    def __init__(self, words: np.ndarray, logs: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        everything = np.concatenate([logs, *(level[2] for level in levels)])
+        self._least, spread = (everything.min(), np.ptp(everything)) if len(everything) else (0.0, 0.0)
         self._step = max(spread, 1e-9) / (CODES - 1)
-        codes = np.round((both - self._least) / self._step).astype(np.uint16)
-        sequence, low_bits = EliasFano.arrays(entries)
-        parts = [words, codes[: len(words)], codes[len(words) :], *sequence]
+        parts, sequences, above = [words, self._codes(logs)], [], len(words)
+        for parent, before, values in levels:
+            starts = np.searchsorted(parent, np.arange(above + 1)).astype(np.uint64)
+            last = np.zeros(above, np.uint64)
+            last[parent] = before.astype(np.uint64) + np.uint64(1)
+            ends = np.cumsum(last)
+            relative = before + np.uint64(1) + (ends - last)[parent]
+            parts.append(self._codes(values))
+            for sequence in (starts, relative):
+                arrays, low_bits = EliasFano.arrays(sequence)
+                parts += arrays
+                sequences.append((low_bits, len(sequence)))
+            above = len(parent)
         with tempfile.TemporaryFile() as file:
             places = []
             for part in parts:
@@ -100,30 +113,51 @@ class PairTrie:
                 file.write(part.tobytes())
             file.write(bytes(8))
             file.flush()
-            level = np.memmap(file, np.uint8, "r")
-        mapped = [level[p : p + a.nbytes].view(a.dtype) for p, a in zip(places, parts)]
-        self._words, self._floor, self._logs = mapped[:3]
-        self._entries = EliasFano(*mapped[3:], low_bits, len(entries))
-
-    def log10(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """For known words, given by position, after the hashed words."""
-        out = np.empty(len(word))
-        for at in range(0, len(word), LOOKUPS):
-            part = slice(at, at + LOOKUPS)
-            out[part] = self._log10(word[part], before[part])
-        return out
-
-    def _log10(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        entry = word.astype(np.uint64) << np.uint64(32) | before
-        code = self._floor[word]
-        if self._entries.length:
-            at = np.minimum(self._entries.find(entry), self._entries.length - 1)
-            code = np.where(self._entries[at] == entry, self._logs[at], code)
-        return self._least + self._step * code
-
-    def position(self, words: np.ndarray) -> np.ndarray:
+            whole = np.memmap(file, np.uint8, "r")
+        mapped = iter([whole[p : p + a.nbytes].view(a.dtype) for p, a in zip(places, parts)])
+        held = iter(sequences)
+        self._words, self._logs = next(mapped), [next(mapped)]
+        self._pointers, self._before = [], []
+        for _ in levels:
+            self._logs.append(next(mapped))
+            for kind in (self._pointers, self._before):
+                kind.append(EliasFano(next(mapped), next(mapped), next(mapped), *next(held)))
+
+    def _codes(self, logs: np.ndarray) -> np.ndarray:
+        return np.round((logs - self._least) / self._step).astype(np.uint16)
+
+    def words(self, words: np.ndarray) -> np.ndarray:
         """Positions of words in the first level, -1 for unknown ones."""
         if not len(self._words):
             return np.full(len(words), -1)
         at = np.minimum(np.searchsorted(self._words, words), len(self._words) - 1)
         return np.where(self._words[at] == words, at, -1)
+
+    def children(self, level: int, parent: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Positions in the level below ``level`` (from 0) of the n-grams that
+        put a word before a parent, -1 for unknown ones.  It is fastest when
+        equal parents follow each other."""
+        out = np.full(len(parent), -1)
+        if self._before[level].length:
+            known = np.flatnonzero(parent >= 0)
+            for at in range(0, len(known), LOOKUPS):
+                part = known[at : at + LOOKUPS]
+                out[part] = self._children(level, parent[part], before[part])
+        return out
+
+    def _children(self, level: int, parent: np.ndarray, before: np.ndarray) -> np.ndarray:
+        pointers, sequence = self._pointers[level], self._before[level]
+        groups = np.flatnonzero(np.r_[True, parent[1:] != parent[:-1]])
+        sizes = np.diff(np.r_[groups, len(parent)])
+        start, end = (pointers[parent[groups] + i].astype(np.int64) for i in (0, 1))
+        offset = np.where(start > 0, sequence[np.maximum(start - 1, 0)], np.uint64(0))
+        wanted = np.repeat(offset, sizes) + before + np.uint64(1)
+        at = sequence.find(wanted)
+        inside = at < np.repeat(end, sizes)
+        return np.where(inside & (sequence[np.minimum(at, sequence.length - 1)] == wanted), at, -1)
+
+    def log10(self, level: int, position: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """Values by position, those of ``otherwise`` where it is -1."""
+        if not len(self._logs[level]):
+            return otherwise
+        return np.where(position >= 0, self._least + self._step * self._logs[level][np.maximum(position, 0)], otherwise)

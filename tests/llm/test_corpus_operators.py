@@ -1,9 +1,11 @@
 """The corpus operators against brute force, round trips and held-out text."""
 
 import base64
+import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -286,6 +288,51 @@ def test_held_out_texts_score_better_than_single_words(spark):
     assert got.set_index("doc_id").loc[400, ["n_tokens", "n_known"]].tolist() == [1, 1]
 
 
+def test_language_model_equals_counted_words(spark):
+    rng = random.Random(8)
+    # "of the" is frequent enough to be spread over tasks.
+    table = [(i, " ".join(rng.choice(["of the", "of", "a", "B", f"w{int(rng.paretovariate(0.7))}"]) for _ in range(rng.randrange(90)))) for i in range(300)]
+    table += [(300, None), (301, ""), (302, "of  the\nnever seen"), (303, table[5][1]), (303, table[5][1])]
+    tokens = [(i, ["<", "<", *(t or "").lower().split(), ">"]) for i, t in table]
+    seen = Counter()
+    for i, t in tokens:
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            seen.update(tuple(t[j - n + 1 : j + 1]) for j in range(2, len(t)) for n in (1, 2, 3))
+            seen.update([("<",), ("<", "<")])
+    words = {k[0]: n for k, n in seen.items() if len(k) == 1 and k != ("<",)}
+    total, k, m = sum(words.values()), lm_scoring.SHORTER, lm_scoring.PRIOR
+
+    def log(t, j):
+        alone = (words[t[j]] - 0.75 if t[j] in words else 0.75 * len(words)) / total
+        above = seen[tuple(t[j - 2 : j + 1])] + k * (seen[tuple(t[j - 1 : j + 1])] + m * alone)
+        return math.log10(above / (seen[tuple(t[j - 2 : j])] + k * (seen[(t[j - 1],)] + m)))
+
+    want = sorted((i, len(t) - 2, sum(log(t, j) for j in range(2, len(t)))) for i, t in tokens)
+    for tokens_per_task in (500, 10**6):
+        got = lm_scoring.score_texts(spark.createDataFrame(table, "doc_id long, text string"), tokens_per_task)
+        rows = sorted((r.doc_id, r.n_tokens, r.score) for r in got.collect())
+        assert [r[:2] for r in rows] == [r[:2] for r in want]
+        assert all(abs(a[2] - b[2]) < 2e-4 * a[1] for a, b in zip(rows, want))
+
+
+def test_trie_finds_every_sequence_it_holds():
+    rng = np.random.default_rng(4)
+    words = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64))
+    levels, above = [], len(words)
+    for n in (2000, 9000):
+        keys = np.unique(rng.integers(0, above, n).astype(np.uint64) << np.uint64(32) | rng.choice([0, 1, 7, 2**32 - 1, *range(50, 90)], n).astype(np.uint64))
+        levels.append(((keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32), -rng.random(len(keys))))
+        above = len(keys)
+    trie = ngram_trie.NgramTrie(words, -rng.random(len(words)), levels)
+    assert trie.words(np.r_[words, np.uint64(2**63 + 5)]).tolist() == [*range(len(words)), -1]
+    for level, (parent, before, logs) in enumerate(levels):
+        held = {(int(p), int(b)): i for i, (p, b) in enumerate(zip(parent, before))}
+        asked = [(p, b) for p in range(-1, int(parent.max()) + 1) for b in (0, 1, 2, 7, 60, 2**32 - 1)]
+        got = trie.children(level, np.array([p for p, _ in asked]), np.array([b for _, b in asked], np.uint32))
+        assert got.tolist() == [held.get(a, -1) for a in asked]
+        assert np.abs(trie.log10(level + 1, np.arange(len(logs)), np.zeros(len(logs))) - logs).max() < 1e-4
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
