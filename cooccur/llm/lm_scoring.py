@@ -141,6 +141,17 @@ def _unpacked(packed: Iterable[bytes], kind: type) -> list[np.ndarray]:
     return [np.frombuffer(zstandard.decompress(p), kind) for p in packed]
 
 
+def _coded(values: np.ndarray) -> bytes:
+    """Numbers as evenly spaced 16-bit codes, after the least and the step."""
+    least, step = values.min(), max(np.ptp(values), 1e-9) / (2**16 - 1)
+    return np.array([least, step]).tobytes() + _packed(np.round((values - least) / step).astype(np.uint16))
+
+
+def _decoded(coded: Iterable[bytes]) -> np.ndarray:
+    scales = [np.frombuffer(c[:16]) for c in coded]
+    return np.concatenate([least + step * codes for (least, step), codes in zip(scales, _unpacked((c[16:] for c in coded), np.uint16))])
+
+
 def _index_type(n: int) -> type:
     """The smallest type that numbers ``n`` documents."""
     return np.uint16 if n <= 1 << 16 else np.uint32
@@ -258,11 +269,11 @@ def _answered(
     logs = trie.log10(1, at, logs)[pair]
     logs = trie.log10(2, trie.children(1, at[pair], earlier), logs) - after[pair]
 
-    def by_row(values: np.ndarray, like: list[np.ndarray]) -> list[bytes]:
-        return [_packed(part) for part in np.split(values, np.cumsum([len(x) for x in like])[:-1])]
+    def by_row(values: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+        return np.split(values, np.cumsum([len(x) for x in like])[:-1])
 
-    answers = {"counts": by_row(alone[word_at].astype(np.int64), asked), "logs": by_row(logs.astype(np.float32)[back], triples)}
-    return shard.assign(**answers)[BACK]
+    counts, logs = by_row(alone[word_at].astype(np.int64), asked), by_row(logs[back], triples)
+    return shard.assign(counts=[_packed(c) for c in counts], logs=[_coded(x) for x in logs])[BACK]
 
 
 def _summed(portion: pd.DataFrame) -> pd.DataFrame:
@@ -273,7 +284,7 @@ def _summed(portion: pd.DataFrame) -> pd.DataFrame:
     (doc,) = _unpacked([held["docs"]], _index_type(len(ids)))
     word_triples, triple_tokens = _unpacked([held["word_triples"], held["triple_tokens"]], np.uint32)
     counts = np.repeat(np.concatenate(_unpacked(answers["counts"], np.int64)), word_triples)
-    logs = np.concatenate(_unpacked(answers["logs"], np.float32))
+    logs = _decoded(answers["logs"])
 
     def per_doc(of_triple: np.ndarray) -> np.ndarray:
         return np.bincount(doc, np.repeat(of_triple, triple_tokens), len(ids))
