@@ -134,11 +134,13 @@ def _lengths(starts: np.ndarray, end: int) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    """All first bytes, then all second bytes and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(packed: Iterable[bytes], kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(zstandard.decompress(p), kind) for p in packed]
+    planes = (np.frombuffer(zstandard.decompress(p), np.uint8).reshape(np.dtype(kind).itemsize, -1) for p in packed)
+    return [np.ascontiguousarray(p.T).view(kind).ravel() for p in planes]
 
 
 def _coded(values: np.ndarray) -> bytes:
