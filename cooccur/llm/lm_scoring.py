@@ -297,7 +297,7 @@ def _summed(portion: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def score_texts(docs: DataFrame, tokens_per_task: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, tokens_per_task: int = 1_000_000) -> DataFrame:
     """One row per document: ``doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score``.
 
