@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lineage import materialize
-from .similarity import eligible_edges
+from .similarity import books_read_together, eligible_edges
 
 
 def frequent_sets(edges: DataFrame, min_users: int = 10) -> DataFrame:
@@ -15,16 +16,22 @@ def frequent_sets(edges: DataFrame, min_users: int = 10) -> DataFrame:
     ``min_users`` readers have all read, from distinct ``(user_id, item_id)``
     edges; ``items`` are sorted.
 
-    Books with fewer readers are in no such set and are left out first.
-    Spark's parallel FP-growth then mines the sets book by book."""
-    held = eligible_edges(edges, min_users).groupBy("user_id").agg(F.collect_list("item_id").alias("items")).where(F.size("items") > 1)
-    baskets = materialize(held.select("items"))
-    n = baskets.count()
-    if n < min_users:
-        return edges.sparkSession.createDataFrame([], "items array<string>, n_readers bigint")
-    # Half a reader less than the limit, as a share, rounds up to the limit.
-    model = FPGrowth(itemsCol="items", minSupport=(min_users - 0.5) / n).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), F.col("freq").alias("n_readers"))
+    Sets grow by one book at a time.  Each reader's sets are rows of their
+    first books and the last one; two that differ only in the last book make
+    the next larger set.  Only sets with enough readers are kept and grow on,
+    so the rows are bounded by what is found, and no task holds more than its
+    share of them."""
+    read = materialize(eligible_edges(edges, min_users).select("user_id", "item_id"))
+    held = books_read_together(read).select(F.col("_u").alias("user_id"), F.array("item_a").alias("first"), F.col("item_b").alias("last"))
+    found = []
+    while not found or not found[-1].isEmpty():
+        counts = held.groupBy("first", "last").agg(F.count(F.lit(1)).alias("n_readers"))
+        found.append(materialize(counts.where(F.col("n_readers") >= min_users)))
+        kept = materialize(held.join(found[-1], ["first", "last"], "left_semi"))
+        pairs = kept.join(kept.withColumnRenamed("last", "_next"), ["user_id", "first"]).where(F.col("last") < F.col("_next"))
+        held = pairs.select("user_id", F.array_append("first", F.col("last")).alias("first"), F.col("_next").alias("last"))
+    sets = reduce(DataFrame.unionByName, found)
+    return sets.select(F.array_append("first", F.col("last")).alias("items"), "n_readers")
 
 
 def completed_lists(books: DataFrame, similar: DataFrame, genres: DataFrame, sizes: DataFrame, length: int = 20) -> DataFrame:

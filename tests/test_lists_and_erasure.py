@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 from cooccur.operators import bundles
+from cooccur.operators.similarity import books_read_together
 from cooccur.plans import readers, window
 from cooccur.sources.catalog import item_genres, parse_item_catalog
 from cooccur.sources.tables import read_table
@@ -46,6 +47,17 @@ def test_all_frequent_sets_are_found(spark):
     assert bundles.frequent_sets(edges.limit(0)).count() == 0
 
 
+def test_sets_grow_from_what_each_reader_read_together(spark):
+    books = {"u1": "abcdefg", "u2": "ab", "u3": "c"}
+    edges = spark.createDataFrame([(u, b) for u, own in books.items() for b in own], "user_id string, item_id string")
+    want = sorted((u, a, b) for u, own in books.items() for a, b in itertools.combinations(own, 2))
+    # Readers of more than two books are split, and still have every pair once.
+    for chunk in (2, 1000):
+        assert sorted(tuple(r) for r in books_read_together(edges, chunk=chunk).select("_u", "item_a", "item_b").collect()) == want
+    got = {tuple(r["items"]): r.n_readers for r in bundles.frequent_sets(edges, 1).collect()}
+    assert got == {s: 1 + (s == ("a", "b")) for n in range(2, 8) for s in itertools.combinations("abcdefg", n)}
+
+
 def test_readers_and_their_devices_are_erased(spark, scratch):
     # Made-up IDs: r1 asks to be erased; d1 is r1's alone, d2 is shared with r2.
     keep = [log_line("uid=r2;appudid=d2;gid=1"), log_line("appudid=d2;gid=1"), log_line("uid=R1;gid=1"), "short", "", log_line("uid=r2;appudid=d3;gid=1")]
