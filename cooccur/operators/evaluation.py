@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def relevant_books(read: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, item_id)`` of ``read`` that are not on the reader's
+    shelf, for readers who have a shelf."""
+    owners = shelves.select("user_id").distinct()
+    return read.select("user_id", "item_id").distinct().join(owners, "user_id", "left_semi").join(shelves, ["user_id", "item_id"], "left_anti")
+
+
 def recommendation_hits(recommended: DataFrame, read: DataFrame, shelves: DataFrame, n: int = 10) -> DataFrame:
     """``(k, n_readers, n_relevant, n_recommended, n_hits, precision,
     recall)`` for the cut-offs 1 to ``n``.
@@ -17,8 +24,7 @@ def recommendation_hits(recommended: DataFrame, read: DataFrame, shelves: DataFr
     and a relevant book are evaluated, whether or not
     ``recommended(user_id, item_id, rank)`` has anything for them.  A ratio
     without a divisor is null."""
-    owners = shelves.select("user_id").distinct()
-    relevant = read.select("user_id", "item_id").distinct().join(owners, "user_id", "left_semi").join(shelves, ["user_id", "item_id"], "left_anti")
+    relevant = relevant_books(read, shelves)
     # One row per reader and book: which rank it had, and whether it was read.
     merged = relevant.withColumn("relevant", F.lit(1)).join(recommended.where(F.col("rank") <= n), ["user_id", "item_id"], "full")
     judged = merged.join(relevant.select("user_id").distinct(), "user_id", "left_semi")

@@ -114,9 +114,11 @@ def evaluate_recommendations(
     cut = end - dt.timedelta(days=ahead)
     entries = read_table(spark, tables_dir, "shelf_entries").where(F.col("added_at") < F.lit(cut + dt.timedelta(days=1)).cast("timestamp_ntz"))
     shelves = materialize(shelf_edges(entries))
-    scored = sim.item_jaccard(inter.window_interactions(log, cut, days), min_users, self_pairs=False)
-    recommended = materialize(recommend.recommend_from_pairs(shelves, recommend.count_weights(scored), n))
     read = materialize(sim.distinct_edges(inter.window_interactions(log, end, ahead)))
+    # Lists of readers who opened nothing new can't be judged.
+    judged = shelves.join(evaluation.relevant_books(read, shelves).select("user_id").distinct(), "user_id", "left_semi")
+    scored = sim.item_jaccard(inter.window_interactions(log, cut, days), min_users, self_pairs=False)
+    recommended = materialize(recommend.recommend_from_pairs(judged, recommend.count_weights(scored), n))
     return evaluation.recommendation_hits(recommended, read, shelves, n)
 
 

@@ -87,6 +87,18 @@ def test_hits_by_cutoff(spark):
     assert nothing == [(1, 0, 0, 0, 0, None, None), (2, 0, 0, 0, 0, None, None)]
 
 
+def test_only_readers_of_new_books_get_lists_to_judge(spark, scratch, monkeypatch):
+    # v reads only the shelf's book again, w reads nothing, z has no shelf.
+    lines = [(log_line(f"uid={u};gid={b}"), dt.date(2026, 1, 30)) for u, b in (("u11", "5"), ("v11", "1"), ("z11", "5"))]
+    lines_df(spark, lines).write.parquet(scratch + "/read_log.parquet")
+    entries = [(u, None, "1", dt.datetime(2025, 1, 1)) for u in ("u11", "v11", "w11")]
+    spark.createDataFrame(entries, "uid string, appudid string, gid string, added_at timestamp_ntz").write.parquet(scratch + "/shelf_entries.parquet")
+    given, recommend = [], readers.recommend.recommend_from_pairs
+    monkeypatch.setattr(readers.recommend, "recommend_from_pairs", lambda shelves, *rest: given.append(shelves) or recommend(shelves, *rest))
+    counts = {(r.n_readers, r.n_relevant) for r in readers.evaluate_recommendations(spark, scratch).collect()}
+    assert counts == {(1, 1)} and [tuple(r) for r in given[0].collect()] == [("u11", "i_1")]
+
+
 def test_probes_without_readers_score_zero(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PROBE_BLOCK", 1)
     probes = spark.createDataFrame([("p",), ("q",), ("empty",), ("p",), (None,)], "probe_id string")
