@@ -21,25 +21,23 @@ def parse_item_catalog(lines: DataFrame, sep: str = "\t") -> DataFrame:
     key is dropped, a repeated key keeps its last value, and nothing is
     unescaped."""
     pattern = "\\t" if sep == "\t" else sep
-    f = F.split(F.col("value"), pattern, -1)
-    n_pairs = F.floor((F.size(f) - 1) / 2).cast("int")
-    # Indices 0..n_pairs-1 without sequence(), which counts down when empty.
-    idx = F.filter(F.transform(f, lambda _, i: i), lambda i: i < n_pairs)
-    pairs = F.transform(
-        idx,
-        lambda i: F.struct(
-            control_trim(F.get(f, 2 * i + 1)).alias("key"),
-            F.get(f, 2 * i + 2).alias("value"),
-        ),
+    fields = lines.select(F.split(F.col("value"), pattern, -1).alias("_f"))
+    n_pairs = F.floor((F.size("_f") - 1) / 2).cast("int")
+    # The odd fields before a dangling key are keys, each followed by its value.
+    keys = F.filter("_f", lambda _, i: (i % 2 == 1) & (i <= 2 * n_pairs))
+    values = F.filter("_f", lambda _, i: (i % 2 == 0) & (i > 0) & (i <= 2 * n_pairs))
+    # Last pairs come first, so a key's first place is the one that counts.
+    pairs = fields.select(
+        F.get("_f", F.lit(0)).alias("item_id"), F.reverse(F.transform(keys, control_trim)).alias("_keys"), F.reverse(values).alias("_values")
     )
-    rev = F.reverse(pairs)
-    latest = F.filter(rev, lambda x, i: ~F.exists(F.slice(rev, 1, i), lambda y: y["key"] == x["key"]))
-    attrs = F.map_from_entries(latest)
-    empty = F.create_map().cast("map<string,string>")
-    return lines.select(
-        F.get(f, 0).alias("item_id"),
-        F.when(F.size(latest) > 0, attrs).otherwise(empty).alias("attrs"),
+    latest = F.map_from_arrays(
+        F.filter("_keys", lambda key, i: F.array_position("_keys", key) == i + 1),
+        F.filter("_values", lambda _, i: F.array_position("_keys", F.get("_keys", i)) == i + 1),
     )
+    attrs = F.when(F.size("_keys") > 0, latest).otherwise(F.create_map().cast("map<string,string>"))
+    # One row from a generator: a later filter on an attribute reads the map
+    # instead of being pushed down with a copy of all this for every pair.
+    return pairs.select(F.inline(F.array(F.struct("item_id", attrs.alias("attrs")))))
 
 
 def select_item_attributes(catalog: DataFrame, names=DEFAULT_ATTRIBUTES) -> DataFrame:

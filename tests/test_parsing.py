@@ -119,6 +119,12 @@ def test_catalog_projection_and_titles(spark):
     assert keys == [("7", "author"), ("7", "name"), ("8", "author"), ("9", "name")]
 
 
+def test_catalog_lines_are_split_once_whatever_is_asked_of_them(spark):
+    df = cat.parse_item_catalog(spark.createDataFrame([("7\tname\tA\tcategory\tB",)], "value string"))
+    for report in (cat.item_titles(df), cat.item_genres(df), cat.select_item_attributes(df, ["category"]).where("category != ''")):
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_control_trim_matches_rule(spark):
     from cooccur.functions.text import control_trim
 
