@@ -166,6 +166,18 @@ def test_sequences_hold_every_token_once(docs, rows):
         assert s.offset.tolist() == [0, *np.cumsum(s.length)[:-1]] and s.length.sum() <= 256
 
 
+def test_token_ids_stay_out_of_placing(spark, capsys):
+    # Whole batches of IDs, sent to Python and back, filled the memory of executors.
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0L AS start", "id % 64 + 1 AS length", "repeat('x', 4096) AS ids")
+    placed = packing.pack(pieces, window=64)
+    placed.explain()
+    (step,) = [line for line in capsys.readouterr().out.splitlines() if "place(" in line and "Python" in line]
+    assert "ArrowEvalPython" in step and "place(length" in step
+    sums = placed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert sums.where("n <> end OR n > 64").count() == 0
+    assert placed.agg(F.sum("length")).first()[0] == pieces.agg(F.sum("length")).first()[0]
+
+
 def test_very_long_white_space_is_encoded():
     tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(TOKENIZER)
     encoder = packing.Encoder(TOKENIZER)
