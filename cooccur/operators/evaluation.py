@@ -45,13 +45,14 @@ def run_drift(runs: DataFrame, run_dates: list[dt.date]) -> DataFrame:
     one before it in ``run_dates``.
 
     ``runs(as_of, item_a, item_b, jaccard)`` holds every run's scored pairs
-    with self pairs, which stand for the eligible books.  A run's rows meet
-    those of the next run under the same key, in one aggregation."""
-    following = F.create_map(*[F.lit(d) for pair in zip(run_dates, run_dates[1:]) for d in pair])
+    with self pairs, which stand for the eligible books.  A pair's scores of
+    all runs meet in one row."""
     others = runs.where(F.col("item_a") != F.col("item_b"))
-    now = others.select("as_of", "item_a", "item_b", F.col("jaccard").alias("now"), F.lit(None).cast("double").alias("before"))
-    then = others.select(F.try_element_at(following, F.col("as_of")).alias("as_of"), "item_a", "item_b", F.lit(None).cast("double").alias("now"), F.col("jaccard").alias("before"))
-    pairs = now.unionByName(then.where(F.col("as_of").isNotNull())).groupBy("as_of", "item_a", "item_b").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    scores = [F.max(F.when(F.col("as_of") == F.lit(d), F.col("jaccard"))).alias(f"_{i}") for i, d in enumerate(run_dates)]
+    steps = F.array(*[
+        F.struct(F.lit(d).alias("as_of"), F.col(f"_{i}").alias("now"), F.col(f"_{i - 1}").alias("before")) for i, d in enumerate(run_dates) if i
+    ])
+    pairs = others.groupBy("item_a", "item_b").agg(*scores).select(F.inline(steps)).where(F.coalesce("now", "before").isNotNull())
     change = F.abs(F.col("now") - F.col("before"))
     counts = pairs.groupBy("as_of").agg(
         F.count("now").alias("n_pairs"), F.count_if(F.col("before").isNull()).alias("n_added"),

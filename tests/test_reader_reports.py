@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cooccur.operators import evaluation, reading_order, segments, set_join, similarity
 from cooccur.plans import readers, window
@@ -123,6 +124,22 @@ def test_drift_compares_each_run_with_the_one_before(spark):
     assert got == want and any(w[5] for w in want)
 
 
+def test_runs_share_the_pairs_of_a_reader(spark, monkeypatch):
+    days = [dt.date(2026, 4, d) for d in range(1, 8)]
+    rows = [(day, f"u{u}", f"i_{b}") for day in days for u in range(4) for b in range(3) if (u + b + day.day) % 3]
+    edges = spark.createDataFrame(rows, "ds date, user_id string, item_id string")
+    paired, together = [], similarity.books_read_together
+    monkeypatch.setattr(similarity, "books_read_together", lambda e, *a, **k: paired.append(e.count()) or together(e, *a, **k))
+    got = {(r.as_of, r.item_a, r.item_b): (r.n_both, r.n_union) for r in similarity.similarity_by_run(edges, days[2:], days=3, min_users=2).collect()}
+    assert paired == [12]
+    monkeypatch.undo()
+    wanted = {}
+    for end in days[2:]:
+        window = edges.where(F.col("ds").between(end - dt.timedelta(days=2), end))
+        wanted |= {(end, r.item_a, r.item_b): (r.n_both, r.n_union) for r in similarity.item_jaccard(window, min_users=2).collect()}
+    assert got == wanted
+
+
 def test_drift_ignores_equal_ratios_and_empty_runs(spark):
     days = [dt.date(2026, 1, i) for i in (1, 2, 3)]
     runs = spark.createDataFrame([(days[0], "a", "b", 1 / 2), (days[1], "a", "b", 2 / 4), (days[1], "a", "a", 1.0)],
