@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -229,3 +230,24 @@ def test_changed_pairs_of_a_heavy_reader(spark):
         own = [(i, new) for u, i, new in edges if u == user]
         want.update((a, b) for a, x in own for b, y in own if a < b and (x or y))
     assert {(r.item_a, r.item_b): r.n_both for r in got.collect()} == want
+
+
+def test_pairs_follow_books_that_gain_and_lose_readers(spark):
+    start = dt.date(2026, 4, 2)
+    rng = random.Random(0)
+    # Made-up edges: (book, reader, in the previous window, in the new one).
+    rows = [(b, f"u{u}", rng.random() < 0.6, rng.random() < 0.6) for b in "abcdef" for u in range(9)]
+
+    def state(edges):
+        readers = {b: {u for x, u in edges if x == b} for b in "abcdef"}
+        books = {b for b, us in readers.items() if len(us) >= 5}
+        return books, {(a, b): len(readers[a] & readers[b]) for a in books for b in books if a < b and readers[a] & readers[b]}
+
+    (before, old), (now, new) = (state([r[:2] for r in rows if r[i]]) for i in (2, 3))
+    assert before - now and now - before and before & now
+    edges = [(b, u, start if stays else start - dt.timedelta(days=1), was) for b, u, was, stays in rows if was or stays]
+    merged = spark.createDataFrame(edges, "item_id string, user_id string, last_ds date, old boolean")
+    pairs = spark.createDataFrame([(*k, n) for k, n in old.items()], "item_a string, item_b string, n_both bigint")
+    books = [spark.createDataFrame([(b,) for b in x], "item_id string") for x in (before, now)]
+    got = incremental.slide_pairs(merged, pairs, *books, start)
+    assert {(r.item_a, r.item_b): r.n_both for r in got.collect()} == new
