@@ -170,3 +170,15 @@ def test_neighbour_lists_refuse_line_breaks(spark):
     lists = spark.createDataFrame([("i_1\r", [("i_2", 0.5)])], "item_id string, neighbors array<struct<item_id:string,jaccard:double>>")
     with pytest.raises(Exception, match="separator"):
         ex.neighbor_list_lines(lists).collect()
+
+
+def test_parameter_search_agrees_with_the_full_rule(spark):
+    # Made-up parameter texts with repeated, padded, bare and missing keys.
+    texts = [
+        "uid=1;gid=2", "gid=2;uid=1;uid=3", "uid=1;uid", "uid;uid=1", " uid=1", "uid =1;gid=2", "uid=5;\tuid\n=1", "uid=1;uid ", "xuid=1;uidx=2",
+        "uid=1=2;gid==3", "uid= 1 ;gid=2", "", "uid", "uid=", "=uid;gid=uid", "gid=uid;uid", "a=b c;uid=é 1", ";;uid=1;", None,
+    ]
+    raw = spark.createDataFrame([(t and t.replace("=", "\x03").replace(";", "\x02"),) for t in texts], "p string")
+    got = rl.with_param_texts(raw, {"uid": "u", "gid": "g"}, "p")
+    want = raw.select("p", rl.param_text("p", "uid").alias("u"), rl.param_text("p", "gid").alias("g"))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
