@@ -34,7 +34,12 @@ def parse_item_catalog(lines: DataFrame, sep: str = "\t") -> DataFrame:
         F.filter("_keys", lambda key, i: F.array_position("_keys", key) == i + 1),
         F.filter("_values", lambda _, i: F.array_position("_keys", F.get("_keys", i)) == i + 1),
     )
-    attrs = F.when(F.size("_keys") > 0, latest).otherwise(F.create_map().cast("map<string,string>"))
+    # Few lines repeat a key; the others need no search for the last ones.
+    distinct = F.size(F.array_distinct("_keys")) == F.size("_keys")
+    attrs = (
+        F.when(F.size("_keys") == 0, F.create_map().cast("map<string,string>"))
+        .when(distinct, F.map_from_arrays("_keys", "_values")).otherwise(latest)
+    )
     # One row from a generator: a later filter on an attribute reads the map
     # instead of being pushed down with a copy of all this for every pair.
     return pairs.select(F.inline(F.array(F.struct("item_id", attrs.alias("attrs")))))
