@@ -70,6 +70,19 @@ def test_exact_copies_are_dropped_and_repeated_keys_told_apart(spark):
     assert sorted(left, key=str) == [(1, "a b"), (2, "c"), (3, ""), (None, "d")]
 
 
+def test_dropping_copies_leaves_the_texts_in_place(spark):
+    table = [(i, f"text {i % 3000}") for i in range(6000)]
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        got = exact_dedup.drop_exact_duplicates(spark.createDataFrame(table, "doc_id long, text string"))
+        assert sorted(r.doc_id for r in got.collect()) == list(range(3000))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_shards_have_equal_counts_and_the_curve_has_no_jumps(spark, docs, rows):
     got = sharding.hilbert_shards(docs, shards=8).collect()
     by = {s: sorted(r.slot for r in got if r.shard == s) for s in range(8)}
